@@ -132,7 +132,7 @@ def parse_relation_a(lines: DataFrame) -> Parsed:
         id_v.alias("id"),
         _field(parts, 1).alias("name"),
         age_v.alias("age"),
-        _field(parts, 3).cast("double").alias("weight"),
+        _field(parts, 3).try_cast("double").alias("weight"),
     ]
     return _split(lines, _all(checks), _first_failure(checks), typed)
 
@@ -154,7 +154,7 @@ def parse_relation_b(lines: DataFrame) -> Parsed:
         F.col("line_no"),
         id_v.alias("id"),
         g_v.alias("gender"),
-        _field(parts, 2).cast("double").alias("height"),
+        _field(parts, 2).try_cast("double").alias("height"),
     ]
     return _split(lines, _all(checks), _first_failure(checks), typed)
 
@@ -193,11 +193,12 @@ def parse_matrix(lines: DataFrame) -> Parsed:
     return _split(staged, _all(checks), _first_failure(checks), [F.col(t) for t in typed])
 
 
-def parse_points(lines: DataFrame) -> Parsed:
+def parse_points(lines: DataFrame, keep_line: bool = False) -> Parsed:
     """Point lines: comma-separated decimal numbers of any length.
 
     One trailing carriage return and any trailing empty fields are dropped
     (``1,2,`` is ``[1, 2]``); every remaining field must be a decimal number.
+    ``keep_line`` also keeps the raw line next to the parsed features.
     """
     body = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), ",+$", "")
     parts = F.split(body, ",", -1)
@@ -206,8 +207,8 @@ def parse_points(lines: DataFrame) -> Parsed:
     typed = [
         F.col("path"),
         F.col("line_no"),
-        F.transform(F.col("_p"), lambda x: x.cast("double")).alias("features"),
-    ]
+        F.transform(F.col("_p"), lambda x: x.try_cast("double")).alias("features"),
+    ] + ([F.col("line")] if keep_line else [])
     staged = lines.withColumn("_p", parts)
     return _split(staged, _all(checks), _first_failure(checks), typed)
 
