@@ -15,7 +15,7 @@ from quarry.functions import vectors as V
 from quarry.functions.text import double_text
 from quarry.operators import clustering as K
 from quarry.operators.ranking import head
-from quarry.plans.common import log, materialize, output_or_scratch
+from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
 from quarry.sources.text import lines_under, parse_points
@@ -73,6 +73,15 @@ FROM start_centres c LEFT JOIN ({NEAREST_CENTRE_SQL}) a USING (cluster_id)
 GROUP BY c.cluster_id
 """
 
+POINT_LINES_SQL = r"""
+WITH l AS (SELECT path, line_no, regexp_replace(regexp_replace(line, '\r$', ''), ',+$', '') AS c
+           FROM text_files WHERE starts_with(path, 'points/'))
+SELECT path, line_no, list_transform(string_split(c, ','), lambda x: CAST(x AS DOUBLE)) AS features
+FROM l
+WHERE length(c) > 0
+  AND list_bool_and(list_transform(string_split(c, ','), lambda x: regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?')))
+"""
+
 FIRST_TEN_POINTS_SQL = "SELECT point_id, features FROM cluster_points ORDER BY point_id LIMIT 10"
 
 
@@ -273,10 +282,7 @@ def point_text_scan(spark: SparkSession, tables: str, output: str | None = None)
     """Points parsed from raw ``points/`` text files; malformed lines quarantined."""
     out = output_or_scratch(spark, output, "point-scan")
     parsed = parse_points(lines_under(read_table(spark, tables, "text_files"), "points/"))
-    valid = materialize(parsed.valid, f"{out}/rows")
-    rejected = materialize(parsed.rejected, f"{out}/quarantine")
-    log.info("point scan: %d malformed lines set aside", rejected.count())
-    return valid
+    return save_parsed(parsed, out, "point scan").valid
 
 
 def kmeans_from_text_points(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

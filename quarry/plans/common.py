@@ -26,3 +26,17 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def output_or_scratch(spark: SparkSession, output: str | None, purpose: str) -> str:
     """Use the caller's output folder, or a new one in shared scratch space."""
     return output if output else scratch_dir(spark, purpose)
+
+
+def save_parsed(parsed, output: str, what: str):
+    """Store a parse (valid rows and quarantined lines) in one pass; log the counts.
+
+    Returns the stored ``Parsed``: ``valid`` and ``rejected`` read back from
+    ``output/lines``. The counts come from one small aggregation over the
+    stored table.
+    """
+    stored = parsed.save(f"{output}/lines")
+    counts = {r[0]: r[1] for r in stored.flagged.groupBy("is_valid").count().collect()}
+    log.info("%s: %d valid lines, %d malformed lines set aside", what,
+             counts.get(True, 0), counts.get(False, 0))
+    return stored

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import matrix as mx
-from quarry.plans.common import log, materialize, output_or_scratch
+from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
 from quarry.sources.text import lines_under, parse_matrix
@@ -40,6 +40,22 @@ FROM q a JOIN q b ON a.matrix = b.matrix AND a.j = b.i
 GROUP BY a.matrix, a.i, b.j HAVING sum(a.v * b.v) <> 0
 """
 
+MATRIX_LINES_SQL = r"""
+WITH l AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS matrix, line_no,
+                  regexp_replace(line, '\r$', '') AS c
+           FROM text_files WHERE starts_with(path, 'matrices/')),
+p AS (SELECT matrix, line_no,
+             TRY_CAST(regexp_extract(matrix, '^(.*)_([0-9]+)_([0-9]+)$', 2) AS INTEGER) AS n_rows,
+             TRY_CAST(regexp_extract(matrix, '^(.*)_([0-9]+)_([0-9]+)$', 3) AS INTEGER) AS n_cols,
+             regexp_full_match(c, '([0-9]+),([0-9]+)\t(-?[0-9]+)') AS ok,
+             TRY_CAST(regexp_extract(c, '^([0-9]+),([0-9]+)\t(-?[0-9]+)$', 1) AS INTEGER) AS i,
+             TRY_CAST(regexp_extract(c, '^([0-9]+),([0-9]+)\t(-?[0-9]+)$', 2) AS INTEGER) AS j,
+             TRY_CAST(regexp_extract(c, '^([0-9]+),([0-9]+)\t(-?[0-9]+)$', 3) AS BIGINT) AS v
+      FROM l)
+SELECT matrix, line_no, n_rows, n_cols, i, j, v FROM p
+WHERE ok AND i BETWEEN 1 AND n_rows AND j BETWEEN 1 AND n_cols AND v IS NOT NULL
+"""
+
 DENSE_PRODUCT_SQL = f"""
 WITH names AS (
   SELECT DISTINCT matrix,
@@ -127,7 +143,4 @@ def matrix_text_scan(spark: SparkSession, tables: str, output: str | None = None
     """Cells parsed from raw ``matrices/`` text files; malformed lines quarantined."""
     out = output_or_scratch(spark, output, "matrix-scan")
     parsed = parse_matrix(lines_under(read_table(spark, tables, "text_files"), "matrices/"))
-    valid = materialize(parsed.valid, f"{out}/rows")
-    rejected = materialize(parsed.rejected, f"{out}/quarantine")
-    log.info("matrix scan: %d malformed lines set aside", rejected.count())
-    return valid
+    return save_parsed(parsed, out, "matrix scan").valid

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
-from quarry.plans.common import log, materialize, output_or_scratch
+from quarry.plans.common import materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
 from quarry.sources.text import base_name, lines_under, parse_relation_a, parse_relation_b
@@ -48,6 +48,45 @@ SELECT id, name, age, weight FROM roster_rows WHERE file_name = 'R'
 EXCEPT
 SELECT id, name, age, weight FROM roster_rows WHERE file_name <> 'R'
 """
+RELATION_A_LINES_SQL = r"""
+WITH l AS (SELECT path, line_no,
+                  string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), ''), ',') AS f
+           FROM text_files WHERE starts_with(path, 'relations/A-'))
+SELECT path, line_no, CAST(f[1] AS BIGINT) AS id, f[2] AS name, CAST(f[3] AS INTEGER) AS age,
+       CAST(f[4] AS DOUBLE) AS weight
+FROM l
+WHERE len(f) = 4
+  AND regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[4], '-?[0-9]+(\.[0-9]+)?')
+"""
+RELATION_B_LINES_SQL = r"""
+WITH l AS (SELECT path, line_no,
+                  string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), ''), ',') AS f
+           FROM text_files WHERE starts_with(path, 'relations/B-'))
+SELECT path, line_no, CAST(f[1] AS BIGINT) AS id, CAST(f[2] AS INTEGER) AS gender,
+       CAST(f[3] AS DOUBLE) AS height
+FROM l
+WHERE len(f) = 3
+  AND regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?')
+"""
+RELATION_A_PROVENANCE_SQL = f"""
+SELECT regexp_extract(path, '([^/]*)$', 1) AS file_name, line_no, id, name, age, weight
+FROM ({RELATION_A_LINES_SQL}) a
+"""
+TEXT_JOIN_SQL = f"""
+SELECT a.id, a.name, a.age, b.gender, a.weight, b.height
+FROM ({RELATION_A_LINES_SQL}) a JOIN ({RELATION_B_LINES_SQL}) b ON a.id = b.id
+"""
+TEXT_DIFFERENCE_SQL = f"""
+WITH a AS ({RELATION_A_LINES_SQL}),
+r AS (SELECT min(path) AS p FROM text_files WHERE starts_with(path, 'relations/A-'))
+SELECT id, name, age, weight FROM a WHERE path = (SELECT p FROM r)
+EXCEPT
+SELECT id, name, age, weight FROM a WHERE path <> (SELECT p FROM r)
+"""
 OVER_SIXTY_WITH_MEASUREMENTS_SQL = """
 SELECT DISTINCT a.id, a.name, b.gender, b.height
 FROM roster_rows a JOIN body_stats b ON a.id = b.id WHERE a.age > 60
@@ -216,10 +255,7 @@ def relation_b_lines(lines: DataFrame):
 
 def scan_with_quarantine(parsed, output: str, what: str) -> DataFrame:
     """Store valid rows and set-aside lines, report their numbers, return the rows."""
-    valid = materialize(parsed.valid, f"{output}/rows")
-    rejected = materialize(parsed.rejected, f"{output}/quarantine")
-    log.info("%s: %d malformed lines set aside in %s/quarantine", what, rejected.count(), output)
-    return valid
+    return save_parsed(parsed, output, what).valid
 
 
 def relation_text_scan_strict(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

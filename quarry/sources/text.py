@@ -27,10 +27,37 @@ from quarry.sources.tables import LOG_FIELDS
 
 @dataclass
 class Parsed:
-    """Valid rows and set-aside lines of one parse."""
+    """Valid rows and set-aside lines of one parse.
+
+    ``flagged`` holds every input line once, with an ``is_valid`` flag, the
+    typed columns and the source line and reason; ``save`` writes it in a
+    single pass and splits it by the flag.
+    """
 
     valid: DataFrame
     rejected: DataFrame
+    flagged: DataFrame
+    typed_names: list[str]
+
+    def save(self, path: str) -> "Parsed":
+        """Write all lines once under ``path`` (by validity); read both parts back."""
+        self.flagged.write.mode("overwrite").partitionBy("is_valid").parquet(path)
+        stored = self.flagged.sparkSession.read.schema(self.flagged.schema).parquet(path)
+        return Parsed(
+            stored.where(F.col("is_valid")).select(*self.typed_names),
+            stored.where(~F.col("is_valid")).select(*_reject_columns()),
+            stored,
+            self.typed_names,
+        )
+
+
+def _reject_columns() -> list[Column]:
+    return [
+        F.col("_src_path").alias("path"),
+        F.col("_src_line_no").alias("line_no"),
+        F.col("_src_line").alias("line"),
+        F.col("_reason").alias("reason"),
+    ]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -60,10 +87,18 @@ def base_name(path: Column) -> Column:
 
 
 def _split(lines: DataFrame, valid: Column, reason: Column, typed: list[Column]) -> Parsed:
-    flagged = lines.withColumn("_ok", valid)
-    good = flagged.where(F.col("_ok")).select(*typed)
-    bad = flagged.where(~F.col("_ok")).select("path", "line_no", "line", reason.alias("reason"))
-    return Parsed(good, bad)
+    names = lines.select(*typed).columns
+    flagged = lines.select(
+        F.col("path").alias("_src_path"),
+        F.col("line_no").alias("_src_line_no"),
+        F.col("line").alias("_src_line"),
+        reason.alias("_reason"),
+        valid.alias("is_valid"),
+        *typed,
+    )
+    good = flagged.where(F.col("is_valid")).select(*names)
+    bad = flagged.where(~F.col("is_valid")).select(*_reject_columns())
+    return Parsed(good, bad, flagged, names)
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
