@@ -113,7 +113,7 @@ def class_report(df: DataFrame, label: str = "label", prediction: str = "predict
     )
 
 
-def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ranges: int = 1024) -> DataFrame:
+def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ranges: int | None = None) -> DataFrame:
     """Exact areas under the ROC and precision-recall curves, one row.
 
     Rows with equal scores form one threshold. ROC area is the chance that
@@ -121,6 +121,9 @@ def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ran
     starts at recall 0 with the first threshold's precision and is
     integrated by trapezoids. Also returns ``n_pos`` and ``n_neg``.
     """
+    if n_ranges is None:
+        # One score range per shuffle partition: each range is one window task.
+        n_ranges = min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8), 4096)
     y = F.col(label).cast("double") == 1.0
     groups = df.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")

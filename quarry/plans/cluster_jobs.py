@@ -43,14 +43,6 @@ SELECT p.point_id, c.cluster_id, sqrt({_SQ_DIST}) AS distance
 FROM ({_VALID_POINTS}) p, start_centres c
 """
 
-HAMMING_BANDS_SQL = """
-SELECT p.point_id, c.cluster_id,
-       CAST(list_sum(list_transform(range(1, 7),
-            lambda d: CASE WHEN floor(p.features[d] / 10) <> floor(c.center[d] / 10) THEN 1 ELSE 0 END))
-            AS DOUBLE) AS distance
-FROM ({valid}) p, start_centres c
-""".format(valid=_VALID_POINTS)
-
 NEAREST_CENTRE_SQL = f"""
 SELECT point_id, cluster_id, sqrt(d2) AS distance FROM (
   SELECT p.point_id, c.cluster_id, {_SQ_DIST} AS d2,
