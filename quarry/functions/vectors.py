@@ -19,9 +19,19 @@ from pyspark.sql import functions as F
 
 
 def is_valid(features: Column, dim: int) -> Column:
-    """Non-null, exactly ``dim`` elements, none NULL or NaN (never NULL)."""
-    ok = F.forall(features, lambda x: x.isNotNull() & ~F.isnan(x))
-    return F.coalesce(features.isNotNull() & (F.size(features) == dim) & ok, F.lit(False))
+    """Non-null, exactly ``dim`` elements, none NULL or NaN (never NULL).
+
+    ``array_contains(v, NaN)`` is false only when no element is NaN (NaN
+    equals NaN in Spark) and none is NULL (a NULL element makes it NULL),
+    so one compact, code-generated test covers both.
+    """
+    no_bad = F.array_contains(features, F.lit(float("nan"))) == F.lit(False)
+    return F.coalesce((F.size(features) == dim) & no_bad, F.lit(False))
+
+
+def coordinates(features: Column, dim: int) -> list[Column]:
+    """The first ``dim`` elements of a vector column, as separate columns."""
+    return [F.get(features, d) for d in range(dim)]
 
 
 def scale(v: Column, factor: float) -> Column:
@@ -54,19 +64,44 @@ def element(v: Column, d: int) -> Column:
     return F.get(v, d)
 
 
-def squared_distance_to(v: Column, point: Sequence[float]) -> Column:
-    """Squared Euclidean distance from ``v`` to a literal point, unrolled."""
-    total = None
-    for d, c in enumerate(point):
-        diff = element(v, d) - F.lit(float(c))
-        term = diff * diff
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
+def double_sql(x: float) -> str:
+    """SQL text of a double literal that parses back to exactly ``x``."""
+    return repr(float(x)).upper() + "D"
+
+
+def element_sql(features: str, d: int) -> str:
+    """SQL text of element ``d`` (0-based) of an array column; NULL if absent."""
+    return f"get(`{features}`, {int(d)})"
+
+
+def _coords_sql(v: str | Sequence[str], dim: int) -> list[str]:
+    return [element_sql(v, d) for d in range(dim)] if isinstance(v, str) else list(v)
+
 
+def squared_distance_sql(v: str | Sequence[str], point: Sequence[float]) -> str:
+    """SQL text of the squared Euclidean distance from ``v`` to a literal point.
 
-def euclidean_to(v: Column, point: Sequence[float]) -> Column:
+    ``v`` names an array column, or is a list of SQL coordinate expressions.
+    Expressions with many literals are built as SQL text and parsed once,
+    which plans far faster than assembling thousands of column objects.
+    """
+    coords = _coords_sql(v, len(point))
+    terms = [f"({coords[d]} - {double_sql(c)}) * ({coords[d]} - {double_sql(c)})" for d, c in enumerate(point)]
+    return " + ".join(terms) if terms else "0.0D"
+
+
+def squared_distance_to(v: str | Sequence[str], point: Sequence[float]) -> Column:
+    """Squared Euclidean distance from ``v`` to a literal point."""
+    return F.expr(squared_distance_sql(v, point))
+
+
+def euclidean_sql(v: str | Sequence[str], point: Sequence[float]) -> str:
+    return f"sqrt({squared_distance_sql(v, point)})"
+
+
+def euclidean_to(v: str | Sequence[str], point: Sequence[float]) -> Column:
     """Euclidean (not squared) distance from ``v`` to a literal point."""
-    return F.sqrt(squared_distance_to(v, point))
+    return F.expr(euclidean_sql(v, point))
 
 
 def band(x: Column, width: float = 10.0) -> Column:
@@ -74,13 +109,16 @@ def band(x: Column, width: float = 10.0) -> Column:
     return F.floor(x / F.lit(float(width)))
 
 
-def hamming_to(v: Column, point: Sequence[float]) -> Column:
+def hamming_sql(v: str | Sequence[str], point: Sequence[float]) -> str:
+    """SQL text of the number of positions where ``v`` differs from a literal point."""
+    coords = _coords_sql(v, len(point))
+    terms = [f"CASE WHEN {coords[d]} <> {double_sql(c)} THEN 1.0D ELSE 0.0D END" for d, c in enumerate(point)]
+    return " + ".join(terms) if terms else "0.0D"
+
+
+def hamming_to(v: str | Sequence[str], point: Sequence[float]) -> Column:
     """Number of positions where ``v`` differs from a literal point, as a double."""
-    total = None
-    for d, c in enumerate(point):
-        term = F.when(element(v, d) != F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0))
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
+    return F.expr(hamming_sql(v, point))
 
 
 def euclidean(v: Column, w: Column) -> Column:

@@ -63,30 +63,48 @@ def valid_points(points: DataFrame, dim: int, features: str = "features") -> Dat
     return points.where(V.is_valid(F.col(features), dim))
 
 
-def nearest(features: Column, centres: list[Centre]) -> Column:
-    """``struct(d2, cluster_id)`` of the nearest centre (squared distance).
-
-    ``least`` over structs compares the squared distance first and the id
-    second, so equal distances resolve to the lowest id.
+def with_nearest(df: DataFrame, coords, centres: list[Centre], id_col: str = "cluster_id",
+                 d2_col: str = "_d2") -> DataFrame:
+    """Add the nearest centre's id and squared distance.
+
+    ``coords`` names an array column or lists SQL coordinate expressions.
+    Distances to every centre are computed once in one projection; the
+    smallest is taken with ``least`` and the id is the first centre (in id
+    order) at that distance, so ties go to the lowest id. The expressions
+    are built as SQL text: plain arithmetic that compiles into generated
+    code and plans quickly however many literals the centres bring.
     """
     if not centres:
         raise ValueError("no centres")
-    options = [
-        F.struct(V.squared_distance_to(features, c.center).alias("d2"), F.lit(c.cluster_id).alias("cluster_id"))
-        for c in sorted(centres, key=lambda c: c.cluster_id)
-    ]
-    return options[0] if len(options) == 1 else F.least(*options)
+    ordered = sorted(centres, key=lambda c: c.cluster_id)
+    dim = len(ordered[0].center)
+    tmp = [f"_dist_{i}" for i in range(len(ordered))]
+    extra: list[str] = []
+    if isinstance(coords, str):
+        # Read each element once into its own column; the distance terms
+        # then refer to plain doubles.
+        # Multiplying by one keeps the optimizer from inlining the element
+        # lookup into every distance term, which would bloat generated code.
+        extra = [f"_coord_{d}" for d in range(dim)]
+        df = df.select(
+            "*", *[F.expr(f"{V.element_sql(coords, d)} * 1.0D").alias(c) for d, c in enumerate(extra)]
+        )
+        coords = extra
+    staged = df.select(
+        "*", *[F.expr(V.squared_distance_sql(coords, c.center)).alias(t) for c, t in zip(ordered, tmp)]
+    )
+    best = tmp[0] if len(tmp) == 1 else "least(" + ", ".join(tmp) + ")"
+    staged = staged.select("*", F.expr(best).alias(d2_col))
+    winner = "coalesce(" + ", ".join(
+        f"CASE WHEN {t} = {d2_col} THEN {int(c.cluster_id)} END" for c, t in zip(ordered, tmp)
+    ) + ")"
+    return staged.select("*", F.expr(winner).cast("int").alias(id_col)).drop(*tmp, *extra)
 
 
 def assign(points: DataFrame, centres: list[Centre], features: str = "features") -> DataFrame:
     """Add ``cluster_id`` (nearest centre) and ``distance`` (Euclidean)."""
-    best = nearest(F.col(features), centres)
-    return (
-        points.withColumn("_best", best)
-        .withColumn("cluster_id", F.col("_best.cluster_id").cast("int"))
-        .withColumn("distance", F.sqrt(F.col("_best.d2")))
-        .drop("_best")
-    )
+    out = with_nearest(points, features, centres, "cluster_id", "_d2")
+    return out.withColumn("distance", F.sqrt("_d2")).drop("_d2")
 
 
 def distance_table(
@@ -98,18 +116,14 @@ def distance_table(
     The probes are a bounded literal list, so each point row expands into
     ``len(probes)`` rows in a narrow projection instead of a join.
     """
-    metrics = {"euclidean": V.euclidean_to, "hamming": V.hamming_to}
+    metrics = {"euclidean": V.euclidean_sql, "hamming": V.hamming_sql}
     if metric not in metrics:
         raise ValueError(f"unknown metric {metric!r}")
-    f = F.col(features)
-
-    def dist(c: Centre) -> Column:
-        return metrics[metric](f, c.center)
-
-    pairs = F.array(
-        *[F.struct(F.lit(c.cluster_id).alias("cluster_id"), dist(c).alias("distance")) for c in probes]
-    )
-    return points.select(id_col, F.explode(pairs).alias("_p")).select(
+    pairs = "array(" + ", ".join(
+        f"named_struct('cluster_id', {int(c.cluster_id)}, 'distance', {metrics[metric](features, c.center)})"
+        for c in probes
+    ) + ")"
+    return points.select(id_col, F.explode(F.expr(pairs)).alias("_p")).select(
         id_col, F.col("_p.cluster_id").cast("int").alias("cluster_id"), F.col("_p.distance").alias("distance")
     )
 
@@ -145,6 +159,17 @@ def weighted_mean(df: DataFrame, key: str, vector: str, weight: str, dim: int) -
     return sums.select(key, "total_weight", mean.alias("mean"))
 
 
+def _attach(centres: DataFrame, stats: DataFrame) -> DataFrame:
+    """Left-join per-cluster statistics onto the centre table by id.
+
+    The null-safe comparison keeps the optimizer from inferring a not-null
+    filter on the id and pushing the whole nearest-centre expression down
+    into the scan's filter a second time.
+    """
+    s = stats.withColumnRenamed("cluster_id", "_sid")
+    return centres.join(s, centres["cluster_id"].eqNullSafe(s["_sid"]), "left").drop("_sid")
+
+
 def fold_in(centres: DataFrame, assigned: DataFrame, dim: int, features: str = "features") -> DataFrame:
     """Fold assigned points into centres of known size.
 
@@ -153,7 +178,7 @@ def fold_in(centres: DataFrame, assigned: DataFrame, dim: int, features: str = "
     receiving nothing are returned unchanged.
     """
     sums = _member_sums(assigned, dim, features).withColumnRenamed("n_points", "_m")
-    joined = centres.join(sums, "cluster_id", "left")
+    joined = _attach(centres, sums)
     n = F.col("n_points").cast("double")
     m = F.coalesce(F.col("_m"), F.lit(0)).cast("double")
     new_center = F.array(
@@ -169,13 +194,12 @@ def fold_in(centres: DataFrame, assigned: DataFrame, dim: int, features: str = "
 def within_ss(points: DataFrame, centres: list[Centre], centre_ids: DataFrame,
               features: str = "features") -> DataFrame:
     """Per centre: members and the sum of squared distances to it (0 if none)."""
-    best = nearest(F.col(features), centres)
     stats = (
-        points.select(best.alias("_b"))
-        .groupBy(F.col("_b.cluster_id").cast("int").alias("cluster_id"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_b.d2").alias("_w"))
+        with_nearest(points.select(features), features, centres, "cluster_id", "_d2")
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_d2").alias("_w"))
     )
-    return centre_ids.select("cluster_id").join(stats, "cluster_id", "left").select(
+    return _attach(centre_ids.select("cluster_id"), stats).select(
         F.col("cluster_id").cast("int"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_points"),
         F.coalesce(F.col("_w"), F.lit(0.0)).alias("wss"),
@@ -215,19 +239,24 @@ class KMeansResult:
         return self.history[-1] if self.history else []
 
 
-def _round(points: DataFrame, current: list[Centre], previous: list[Centre] | None, dim: int,
-           features: str) -> tuple[list[Centre], int, float]:
-    """One round: new centres, number of changed assignments, cost."""
-    best = nearest(F.col(features), current)
-    assigned = points.select(F.col(features), best.alias("_b")).select(
-        F.col(features), F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.d2").alias("_d2"),
-        (
-            F.lit(True) if previous is None
-            else (F.col("_b.cluster_id") != nearest(F.col(features), previous)["cluster_id"])
-        ).alias("_changed"),
-    )
-    extra = [F.sum("_d2").alias("_cost"), F.count_if("_changed").alias("_chg")]
-    rows = _member_sums(assigned, dim, features, extra).collect()
+def _round(points: DataFrame, current: list[Centre], previous: list[Centre] | None, dim: int
+           ) -> tuple[list[Centre], int, float]:
+    """One round over flattened points (``_x0.._x{dim-1}``).
+
+    Returns the new centres, the number of changed assignments and the cost.
+    """
+    coords = [f"_x{d}" for d in range(dim)]
+    assigned = with_nearest(points, coords, current, "cluster_id", "_d2")
+    if previous is None:
+        assigned = assigned.withColumn("_changed", F.lit(True))
+    else:
+        assigned = with_nearest(assigned, coords, previous, "_prev_id", "_prev_d2").withColumn(
+            "_changed", F.col("cluster_id") != F.col("_prev_id")
+        )
+    aggs = [F.count(F.lit(1)).alias("n_points")]
+    aggs += [F.sum(f"_x{d}").alias(f"_s{d}") for d in range(dim)]
+    aggs += [F.sum("_d2").alias("_cost"), F.count_if("_changed").alias("_chg")]
+    rows = assigned.groupBy("cluster_id").agg(*aggs).collect()
     new = [
         Centre(int(r["cluster_id"]), int(r["n_points"]),
                tuple(float(r[f"_s{d}"]) / int(r["n_points"]) for d in range(dim)))
@@ -263,7 +292,10 @@ def kmeans(
     """
     if label_with not in ("previous", "final"):
         raise ValueError("label_with is 'previous' or 'final'")
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    # Flatten the vectors into plain double columns once: the cached copy
+    # scans as primitive columns and every round is code-generated arithmetic.
+    flat = points.select(*[F.get(F.col(features), d).alias(f"_x{d}") for d in range(dim)])
+    cached = flat.persist(StorageLevel.MEMORY_AND_DISK)
     history: list[list[Centre]] = []
     costs: list[float] = []
     start = list(centres)
@@ -271,9 +303,7 @@ def kmeans(
     done = 0
     try:
         for _ in range(rounds):
-            new, changed, cost = _round(
-                cached, current, previous if until_stable else None, dim, features
-            )
+            new, changed, cost = _round(cached, current, previous if until_stable else None, dim)
             done += 1
             history.append(new)
             costs.append(cost)

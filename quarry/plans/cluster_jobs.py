@@ -74,6 +74,47 @@ WHERE length(c) > 0
   AND list_bool_and(list_transform(string_split(c, ','), lambda x: regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?')))
 """
 
+FOLD_POINTS_SQL = f"""
+WITH a AS ({NEAREST_CENTRE_SQL}),
+m AS (SELECT cluster_id, count(*) AS m,
+             sum(features[1]) AS s1, sum(features[2]) AS s2, sum(features[3]) AS s3,
+             sum(features[4]) AS s4, sum(features[5]) AS s5, sum(features[6]) AS s6
+      FROM a JOIN cluster_points USING (point_id) GROUP BY cluster_id)
+SELECT c.cluster_id, c.n_points + coalesce(m.m, 0) AS n_points,
+       CASE WHEN m.m IS NULL THEN c.center ELSE
+         [(c.n_points * c.center[1] + s1) / (c.n_points + m.m), (c.n_points * c.center[2] + s2) / (c.n_points + m.m),
+          (c.n_points * c.center[3] + s3) / (c.n_points + m.m), (c.n_points * c.center[4] + s4) / (c.n_points + m.m),
+          (c.n_points * c.center[5] + s5) / (c.n_points + m.m), (c.n_points * c.center[6] + s6) / (c.n_points + m.m)]
+       END AS center
+FROM start_centres c LEFT JOIN m USING (cluster_id)
+"""
+
+
+def _kmeans_rounds_sql(rounds: int) -> str:
+    """CTEs ``c0..c<rounds>`` (centres) and ``a1..a<rounds+1>`` (assignments), DuckDB."""
+    dist = " + ".join(f"(p.features[{d}] - c.center[{d}]) * (p.features[{d}] - c.center[{d}])" for d in range(1, 7))
+    ctes = [f"v AS ({_VALID_POINTS})",
+            "c0 AS (SELECT cluster_id, n_points, center FROM start_centres)"]
+    for r in range(1, rounds + 2):
+        ctes.append(
+            f"a{r} AS (SELECT point_id, cluster_id FROM (SELECT p.point_id, c.cluster_id, row_number() OVER "
+            f"(PARTITION BY p.point_id ORDER BY {dist}, c.cluster_id) AS rn FROM v p, c{r - 1} c) WHERE rn = 1)"
+        )
+        if r <= rounds:
+            mean = ", ".join(f"avg(v.features[{d}])" for d in range(1, 7))
+            ctes.append(
+                f"c{r} AS (SELECT cluster_id, count(*) AS n_points, [{mean}] AS center "
+                f"FROM a{r} JOIN v USING (point_id) GROUP BY cluster_id)"
+            )
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+KMEANS_LABELS_SQL = _kmeans_rounds_sql(ROUNDS) + f"SELECT point_id, cluster_id FROM a{ROUNDS}"
+KMEANS_FINAL_LABELS_SQL = _kmeans_rounds_sql(ROUNDS) + f"SELECT point_id, cluster_id FROM a{ROUNDS + 1}"
+KMEANS_HISTORY_SQL = _kmeans_rounds_sql(ROUNDS) + "\nUNION ALL\n".join(
+    f"SELECT {r} AS round, cluster_id, n_points, center FROM c{r}" for r in range(1, ROUNDS + 1)
+)
+
 FIRST_TEN_POINTS_SQL = "SELECT point_id, features FROM cluster_points ORDER BY point_id LIMIT 10"
 
 
