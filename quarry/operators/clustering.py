@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import vectors as V
+from quarry.sources.tables import local_frame
 
 MAX_CENTRES = 4096
 
@@ -53,7 +54,8 @@ def collect_centres(centres: DataFrame, max_centres: int = MAX_CENTRES) -> list[
 
 
 def centres_frame(spark: SparkSession, centres: list[Centre]) -> DataFrame:
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         [(c.cluster_id, c.n_points, list(c.center)) for c in centres], CENTRE_SCHEMA
     )
 

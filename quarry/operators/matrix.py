@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import local_frame
+
 # Names "<letter><tag>_<rows>_<cols>", e.g. "M3_3000_4000".
 MATRIX_NAME = r"^([A-Za-z])(.*)_([0-9]+)_([0-9]+)$"
 
@@ -93,45 +95,74 @@ def multiply(
     )
     cond = [F.col(c) == F.col("_r_" + c) for c in g] + [F.col("_inner") == F.col("_r_inner")]
     products = left.join(right, cond, "inner").select(
-        *g, "i", "k", _checked_product(F.col("_a"), F.col("_b")).alias("_p")
+        *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"),
+        _checked_product(F.col("_a"), F.col("_b")).alias("_p"),
     )
-    sparse = exact_sum(products, g + ["i", "k"], F.col("_p"))
     if dense_shape is None:
-        return sparse.where(F.col("v") != 0)
-    return _densify(sparse, dense_shape, g)
+        return exact_sum(products, g + ["i", "k"], F.col("_p")).where(F.col("v") != 0)
+    # Every cell of the grid enters the same aggregation as a zero term, so
+    # the dense result needs no join against the sparse one.
+    return exact_sum(products.unionByName(_grid(dense_shape, g)), g + ["i", "k"], F.col("_p"))
 
 
-def _densify(sparse: DataFrame, shapes: DataFrame, g: list[str]) -> DataFrame:
-    """Every cell of each product's grid, absent cells as 0.
+def _grid(shapes: DataFrame, g: list[str]) -> DataFrame:
+    """Zero terms for every cell ``(i, k)`` of each product's shape.
 
     Rows of the grid are spread over tasks before columns are generated, so
     no single task produces a whole large grid.
     """
     rows = shapes.select(*g, F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("i"), "n_cols")
     spread = rows.repartition(*[F.col(c) for c in g], F.col("i"))
-    grid = spread.select(*g, "i", F.explode(F.sequence(F.lit(1), F.col("n_cols"))).alias("k"))
-    return grid.join(sparse, g + ["i", "k"], "left").select(
-        *g, F.col("i").cast("int"), F.col("k").cast("int"), F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("v")
+    cells = spread.select(*g, "i", F.explode(F.sequence(F.lit(1), F.col("n_cols"))).alias("k"))
+    return cells.select(
+        *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"),
+        F.lit(0).cast("bigint").alias("_p"),
     )
 
 
+MAX_LISTED_MATRICES = 100_000
+
+
 def product_pairs(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split shaped cells into left (``M``) and right (``N``) operands per tag.
 
     Returns ``(m, n, shapes)``: the cells of every tag that has both an
     ``M<tag>`` and an ``N<tag>`` with equal inner size, and one row per such
     tag with the product's shape (``n_rows`` of M, ``n_cols`` of N).
+
+    The matrix names are a small catalogue (one row per matrix). When it
+    holds at most ``MAX_LISTED_MATRICES`` names it is read to the driver and
+    the operands are selected with a name filter that reaches the parquet
+    scan; a larger catalogue is matched with joins instead.
     """
     names = cells.select("matrix", "letter", "tag", "n_rows", "n_cols").distinct()
-    lefts = names.where(F.col("letter") == "M").select(
+    listed = names.limit(MAX_LISTED_MATRICES + 1).collect()
+    spark = cells.sparkSession
+    if len(listed) <= MAX_LISTED_MATRICES:
+        lefts = {(r["tag"], r["n_cols"]): r for r in listed if r["letter"] == "M"}
+        pairs = [
+            (r["tag"], lefts[(r["tag"], r["n_rows"])]["matrix"], r["matrix"],
+             lefts[(r["tag"], r["n_rows"])]["n_rows"], r["n_cols"])
+            for r in listed
+            if r["letter"] == "N" and (r["tag"], r["n_rows"]) in lefts
+        ]
+        shapes = local_frame(
+            spark,
+            [(t, a, c) for t, _, _, a, c in pairs], "tag string, n_rows int, n_cols int"
+        )
+        m = cells.where(F.col("matrix").isin([p[1] for p in pairs]))
+        n = cells.where(F.col("matrix").isin([p[2] for p in pairs]))
+        return m, n, shapes
+    lefts_df = names.where(F.col("letter") == "M").select(
         "tag", F.col("matrix").alias("m_name"), F.col("n_rows"), F.col("n_cols").alias("_inner")
     )
-    rights = names.where(F.col("letter") == "N").select(
+    rights_df = names.where(F.col("letter") == "N").select(
         F.col("tag").alias("_t"), F.col("matrix").alias("n_name"), F.col("n_rows").alias("_rinner"),
         F.col("n_cols"),
     )
-    pairs = lefts.join(rights, (F.col("tag") == F.col("_t")) & (F.col("_inner") == F.col("_rinner")))
-    pairs = pairs.select("tag", "m_name", "n_name", "n_rows", "n_cols")
-    m = cells.join(pairs.select(F.col("m_name").alias("matrix"), "tag"), ["matrix", "tag"], "left_semi")
-    n = cells.join(pairs.select(F.col("n_name").alias("matrix"), "tag"), ["matrix", "tag"], "left_semi")
-    return m, n, pairs.select("tag", "n_rows", "n_cols")
+    pairs_df = lefts_df.join(
+        rights_df, (F.col("tag") == F.col("_t")) & (F.col("_inner") == F.col("_rinner"))
+    ).select("tag", "m_name", "n_name", "n_rows", "n_cols")
+    m = cells.join(pairs_df.select(F.col("m_name").alias("matrix"), "tag"), ["matrix", "tag"], "left_semi")
+    n = cells.join(pairs_df.select(F.col("n_name").alias("matrix"), "tag"), ["matrix", "tag"], "left_semi")
+    return m, n, pairs_df.select("tag", "n_rows", "n_cols")

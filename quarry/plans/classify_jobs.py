@@ -15,7 +15,7 @@ from quarry.operators import classify as C
 from quarry.operators import metrics as M
 from quarry.operators.profile import missing_profile
 from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
-from quarry.sources.tables import read_table
+from quarry.sources.tables import local_frame, read_table
 from quarry.sources.text import lines_under, parse_examples, read_lines
 
 FEATURES = ("age_range", "gender", "merchant_id")
@@ -145,7 +145,8 @@ def compare_models(train: DataFrame, test: DataFrame | None, models=COMPARISON_M
     finally:
         for data in splits.values():
             data.unpersist()
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         rows,
         "model string, split string, area_roc double, area_pr double, accuracy double, "
         "weighted_precision double, weighted_recall double",
@@ -170,7 +171,8 @@ def report_models(train: DataFrame, test: DataFrame | None, models=REPORT_MODELS
     finally:
         for data in splits.values():
             data.unpersist()
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         rows,
         "model string, split string, precision_1 double, precision_0 double, recall_1 double, "
         "recall_0 double, area_roc double, area_pr double, accuracy double",

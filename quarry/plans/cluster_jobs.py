@@ -17,7 +17,7 @@ from quarry.operators import clustering as K
 from quarry.operators.ranking import head
 from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
-from quarry.sources.tables import read_table
+from quarry.sources.tables import local_frame, read_table
 from quarry.sources.text import lines_under, parse_points
 
 DIM = 6
@@ -155,6 +155,13 @@ def save_centres(spark: SparkSession, centres: list[K.Centre], folder: str) -> N
     sinks.write_lines(centre_lines(K.centres_frame(spark, centres)), folder)
 
 
+def save_round_centres(spark: SparkSession, history: list[list[K.Centre]], folder: str) -> None:
+    """Write every round's centres in one job, one sub-folder per round (``round=<r>``)."""
+    rows = [(r, c.cluster_id, c.n_points, list(c.center)) for r, cs in enumerate(history) for c in cs]
+    table = local_frame(spark, rows, "round int, cluster_id int, n_points bigint, center array<double>")
+    sinks.write_lines(centre_lines(table), folder, partition_by="round")
+
+
 def load_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file of a centre folder."""
     return parse_centre_lines(spark.read.text(folder))
@@ -178,8 +185,8 @@ def run_kmeans(
     """Whole k-means job.
 
     Starts from ``centres`` (or ``k`` seeded points), runs ``rounds`` rounds,
-    writes round r's centres to ``output/cluster-<r>`` (``cluster-0`` holds
-    the start) and the labelled points to ``output/labelled`` as
+    writes round r's centres to ``output/centres/round=<r>`` (``round=0``
+    holds the start) and the labelled points to ``output/labelled`` as
     ``<input line><TAB><cluster id>``. Points of the wrong length or holding
     NULL or NaN are skipped and counted in the log.
     """
@@ -193,13 +200,11 @@ def run_kmeans(
     start = K.collect_centres(centres)
     dim = len(start[0].center)
     valid = K.valid_points(points, dim)
-    counts = points.agg(F.count_if(~V.is_valid(F.col("features"), dim))).first()
-    skipped = counts[0]
-    log.info("k-means: skipped %d points of the wrong length or holding NULL/NaN", skipped)
-    save_centres(spark, start, f"{output}/cluster-0")
     result = K.kmeans(valid, start, rounds, dim, label_with=label_with)
-    for r, cs in enumerate(result.history, start=1):
-        save_centres(spark, cs, f"{output}/cluster-{r}")
+    if result.history:
+        skipped = points.count() - sum(c.n_points for c in result.history[0])
+        log.info("k-means: skipped %d points of the wrong length or holding NULL/NaN", skipped)
+    save_round_centres(spark, [start] + result.history, f"{output}/centres")
     text = F.col(line) if line else F.array_join(F.transform("features", lambda x: double_text(x)), ",")
     labelled = result.labels.select(*id_cols, "cluster_id", text.alias("_text"))
     saved = materialize(labelled, f"{output}/labels")
@@ -234,7 +239,7 @@ def kmeans_round_history(spark: SparkSession, tables: str) -> DataFrame:
         for r, cs in enumerate(result.history, start=1)
         for c in cs
     ]
-    return spark.createDataFrame(rows, "round int, cluster_id int, n_points bigint, center array<double>")
+    return local_frame(spark, rows, "round int, cluster_id int, n_points bigint, center array<double>")
 
 
 def kmeans_converge(spark: SparkSession, tables: str, max_rounds: int = 100) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import matrix as mx
 from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
-from quarry.sources.tables import read_table
+from quarry.sources.tables import local_frame, read_table
 from quarry.sources.text import lines_under, parse_matrix
 
 # Reference SQL (DuckDB dialect): non-zero cells of M<t> x N<t> per tag.
@@ -105,7 +105,8 @@ def run_matrix_product(
     n = cells.where(F.col("matrix") == right)
     dense_shape = None
     if dense:
-        dense_shape = spark.createDataFrame(
+        dense_shape = local_frame(
+            spark,
             [(shapes[left][0], shapes[right][1])], "n_rows int, n_cols int"
         )
     product = mx.multiply(m, n, [], dense_shape)

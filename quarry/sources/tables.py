@@ -80,3 +80,20 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
             .csv(path)
         )
     raise ValueError(f"unknown log format {fmt!r}")
+
+
+def local_frame(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
+    """A small DataFrame from driver-side rows, built as an inline literal table.
+
+    Unlike ``createDataFrame`` on a Python list, the rows become a literal
+    plan node, so no Python worker is needed to read them. Meant for small,
+    bounded tables such as centres or metric rows.
+    """
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    entries = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*entries)))

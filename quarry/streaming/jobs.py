@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from quarry.operators import clustering as K
 from quarry.operators import ranking
 from quarry.plans.common import log, output_or_scratch
-from quarry.sources.tables import ACTION_PURCHASE, LOG_FIELDS, log_fields
+from quarry.sources.tables import ACTION_PURCHASE, LOG_FIELDS, local_frame, log_fields
 from quarry.sources.text import parse_log
 from quarry.streaming import versioned
 
@@ -277,7 +277,7 @@ def merge_purchase_counts(spark: SparkSession, log_df: DataFrame, table_root: st
             merged.write.mode("overwrite").parquet(target)
         current = spark.read.schema(COUNT_TABLE_SCHEMA).parquet(target)
     if current is None:
-        return spark.createDataFrame([], COUNT_TABLE_SCHEMA)
+        return local_frame(spark, [], COUNT_TABLE_SCHEMA)
     return current
 
 
