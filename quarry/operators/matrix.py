@@ -40,6 +40,17 @@ def with_shape(cells: DataFrame, name: str = "matrix") -> DataFrame:
     )
 
 
+def within_shape(cells: DataFrame) -> DataFrame:
+    """Cells whose 1-based indices lie inside the shape named by their matrix.
+
+    A cell outside the declared shape is not part of the matrix; it is left
+    out, as the text scan rejects such lines.
+    """
+    return cells.where(
+        F.col("i").between(F.lit(1), F.col("n_rows")) & F.col("j").between(F.lit(1), F.col("n_cols"))
+    )
+
+
 def combine_repeats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up repeated cells of one position (exactly)."""
     return exact_sum(cells, list(keys), F.col("v"))

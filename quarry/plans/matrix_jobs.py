@@ -20,9 +20,10 @@ WITH cells AS (
          CAST(regexp_extract(matrix, '^([A-Za-z])(.*)_([0-9]+)_([0-9]+)$', 4) AS INTEGER) AS n_cols,
          i, j, v
   FROM matrix_cells),
-m AS (SELECT tag, n_cols AS inner_size, i, j, CAST(sum(v) AS HUGEINT) AS v FROM cells
+shaped AS (SELECT * FROM cells WHERE i BETWEEN 1 AND n_rows AND j BETWEEN 1 AND n_cols),
+m AS (SELECT tag, n_cols AS inner_size, i, j, CAST(sum(v) AS HUGEINT) AS v FROM shaped
       WHERE letter = 'M' GROUP BY ALL),
-n AS (SELECT tag, n_rows AS inner_size, i, j, CAST(sum(v) AS HUGEINT) AS v FROM cells
+n AS (SELECT tag, n_rows AS inner_size, i, j, CAST(sum(v) AS HUGEINT) AS v FROM shaped
       WHERE letter = 'N' GROUP BY ALL)
 SELECT m.tag, CAST(m.i AS INTEGER) AS i, CAST(n.j AS INTEGER) AS k, CAST(sum(m.v * n.v) AS BIGINT) AS v
 FROM m JOIN n ON m.tag = n.tag AND m.inner_size = n.inner_size AND m.j = n.i
@@ -34,6 +35,8 @@ WITH q AS (SELECT matrix, i, j, CAST(sum(v) AS HUGEINT) AS v FROM matrix_cells
            WHERE regexp_full_match(matrix, 'Q.*_([0-9]+)_([0-9]+)')
              AND regexp_extract(matrix, '_([0-9]+)_([0-9]+)$', 1)
                = regexp_extract(matrix, '_([0-9]+)_([0-9]+)$', 2)
+             AND i BETWEEN 1 AND CAST(regexp_extract(matrix, '_([0-9]+)_([0-9]+)$', 1) AS INTEGER)
+             AND j BETWEEN 1 AND CAST(regexp_extract(matrix, '_([0-9]+)_([0-9]+)$', 2) AS INTEGER)
            GROUP BY ALL)
 SELECT a.matrix, CAST(a.i AS INTEGER) AS i, CAST(b.j AS INTEGER) AS k, CAST(sum(a.v * b.v) AS BIGINT) AS v
 FROM q a JOIN q b ON a.matrix = b.matrix AND a.j = b.i
@@ -75,7 +78,7 @@ FROM grid g LEFT JOIN sparse s ON g.tag = s.tag AND g.i = s.i AND g.k = s.k
 
 
 def _shaped_cells(spark: SparkSession, tables: str) -> DataFrame:
-    return mx.with_shape(read_table(spark, tables, "matrix_cells"))
+    return mx.within_shape(mx.with_shape(read_table(spark, tables, "matrix_cells")))
 
 
 def tag_products(cells: DataFrame, dense: bool) -> DataFrame:
@@ -94,7 +97,7 @@ def run_matrix_product(
     The names carry the shapes (``<name>_<rows>_<cols>``); the inner sizes
     must agree.
     """
-    cells = mx.with_shape(spark.read.parquet(cells_path))
+    cells = mx.within_shape(mx.with_shape(spark.read.parquet(cells_path)))
     shape_rows = cells.where(F.col("matrix").isin(left, right)).select("matrix", "n_rows", "n_cols").distinct()
     shapes = {r["matrix"]: (r["n_rows"], r["n_cols"]) for r in shape_rows.collect()}
     if left not in shapes or right not in shapes:

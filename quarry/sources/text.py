@@ -67,7 +67,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     collectors rotate files at bounded sizes, so a task stays small. A final
     line feed does not start an extra empty line.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value")
     )
     body = F.regexp_replace("value", "\n$", "")
