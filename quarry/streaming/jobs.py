@@ -168,6 +168,17 @@ def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool
     return valid.select("path", "line_no", *LOG_FIELDS)
 
 
+def log_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Lines ``(path, line_no, line)`` of collector files landing in ``folder``.
+
+    Each new file is read whole, so line numbers are exact.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return text_file_lines(reader.load(folder))
+
+
 def text_file_lines(stream: DataFrame) -> DataFrame:
     """Lines ``(path, line_no, line)`` of a whole-text file stream (``wholetext``)."""
     files = stream.select(F.col("_metadata.file_path").alias("path"), F.col("value"))

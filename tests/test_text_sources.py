@@ -13,7 +13,7 @@ from quarry.plans import classify_jobs, cluster_jobs, ingest_jobs, matrix_jobs
 from quarry.sources import text as T
 from quarry.sources.tables import LOG_FIELDS
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def _lines(spark, path, lines):
