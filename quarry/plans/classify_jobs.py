@@ -50,6 +50,35 @@ WHERE len(f) = 5 AND list_bool_and(list_transform(f, lambda x: regexp_full_match
   AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL
 """
 
+_NAIVE_BAYES_LOG_ODDS = """
+WITH p AS (SELECT * FROM buyer_examples
+           WHERE age_range IS NOT NULL AND gender IS NOT NULL AND merchant_id IS NOT NULL),
+t AS (SELECT label, count(*) AS n_c, sum(age_range) AS x1, sum(gender) AS x2, sum(merchant_id) AS x3
+      FROM p WHERE split = 'train' GROUP BY label),
+m AS (SELECT a.n_c AS n0, a.x1 AS a1, a.x2 AS a2, a.x3 AS a3, b.n_c AS n1, b.x1 AS b1, b.x2 AS b2, b.x3 AS b3
+      FROM t a, t b WHERE a.label = 0 AND b.label = 1),
+s AS (SELECT p.*,
+             ln((n0 + 1.0) / (n0 + n1 + 2.0)) + age_range * ln((a1 + 1.0) / (a1 + a2 + a3 + 3.0))
+               + gender * ln((a2 + 1.0) / (a1 + a2 + a3 + 3.0)) + merchant_id * ln((a3 + 1.0) / (a1 + a2 + a3 + 3.0))
+               AS s0,
+             ln((n1 + 1.0) / (n0 + n1 + 2.0)) + age_range * ln((b1 + 1.0) / (b1 + b2 + b3 + 3.0))
+               + gender * ln((b2 + 1.0) / (b1 + b2 + b3 + 3.0)) + merchant_id * ln((b3 + 1.0) / (b1 + b2 + b3 + 3.0))
+               AS s1
+      FROM p, m)
+"""
+
+NAIVE_BAYES_TEST_SCORES_SQL = _NAIVE_BAYES_LOG_ODDS + """
+SELECT user_id, merchant_id, CAST(label AS DOUBLE) AS label,
+       CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction, 1.0 / (1.0 + exp(s0 - s1)) AS score
+FROM s WHERE split = 'test'
+"""
+
+NAIVE_BAYES_ALL_SCORES_SQL = _NAIVE_BAYES_LOG_ODDS + """
+SELECT user_id, age_range, gender, merchant_id, label, split,
+       CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction, 1.0 / (1.0 + exp(s0 - s1)) AS score
+FROM s
+"""
+
 ASSEMBLED_EXAMPLES_SQL = """
 SELECT user_id, split, CAST(label AS DOUBLE) AS label,
        [CAST(age_range AS DOUBLE), CAST(gender AS DOUBLE), CAST(merchant_id AS DOUBLE)] AS features

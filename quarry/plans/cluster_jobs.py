@@ -90,21 +90,27 @@ FROM start_centres c LEFT JOIN m USING (cluster_id)
 """
 
 
-def _kmeans_rounds_sql(rounds: int) -> str:
-    """CTEs ``c0..c<rounds>`` (centres) and ``a1..a<rounds+1>`` (assignments), DuckDB."""
+def _kmeans_rounds_sql(rounds: int, points_sql: str = _VALID_POINTS, key: str = "point_id") -> str:
+    """CTEs ``c0..c<rounds>`` (centres) and ``a1..a<rounds+1>`` (assignments), DuckDB.
+
+    ``points_sql`` selects the points (``features`` plus the key columns in
+    ``key``, comma-separated).
+    """
+    keys = [k.strip() for k in key.split(",")]
+    pk = ", ".join(f"p.{k}" for k in keys)
     dist = " + ".join(f"(p.features[{d}] - c.center[{d}]) * (p.features[{d}] - c.center[{d}])" for d in range(1, 7))
-    ctes = [f"v AS ({_VALID_POINTS})",
+    ctes = [f"v AS ({points_sql})",
             "c0 AS (SELECT cluster_id, n_points, center FROM start_centres)"]
     for r in range(1, rounds + 2):
         ctes.append(
-            f"a{r} AS (SELECT point_id, cluster_id FROM (SELECT p.point_id, c.cluster_id, row_number() OVER "
-            f"(PARTITION BY p.point_id ORDER BY {dist}, c.cluster_id) AS rn FROM v p, c{r - 1} c) WHERE rn = 1)"
+            f"a{r} AS (SELECT {key}, cluster_id FROM (SELECT {pk}, c.cluster_id, row_number() OVER "
+            f"(PARTITION BY {pk} ORDER BY {dist}, c.cluster_id) AS rn FROM v p, c{r - 1} c) WHERE rn = 1)"
         )
         if r <= rounds:
             mean = ", ".join(f"avg(v.features[{d}])" for d in range(1, 7))
             ctes.append(
                 f"c{r} AS (SELECT cluster_id, count(*) AS n_points, [{mean}] AS center "
-                f"FROM a{r} JOIN v USING (point_id) GROUP BY cluster_id)"
+                f"FROM a{r} JOIN v USING ({key}) GROUP BY cluster_id)"
             )
     return "WITH " + ",\n".join(ctes) + "\n"
 
@@ -115,6 +121,29 @@ KMEANS_HISTORY_SQL = _kmeans_rounds_sql(ROUNDS) + "\nUNION ALL\n".join(
     f"SELECT {r} AS round, cluster_id, n_points, center FROM c{r}" for r in range(1, ROUNDS + 1)
 )
 
+TEXT_POINTS_KMEANS_SQL = _kmeans_rounds_sql(
+    ROUNDS, f"SELECT path, line_no, features FROM ({POINT_LINES_SQL}) t WHERE len(features) = 6", "path, line_no"
+) + f"SELECT path, line_no, cluster_id FROM a{ROUNDS}"
+
+CENTRE_LINES_SQL = """
+SELECT cluster_id, n_points, center,
+       CAST(cluster_id AS VARCHAR) || ',' || CAST(n_points AS VARCHAR) || ','
+       || array_to_string(list_transform(center, lambda x: CAST(x AS VARCHAR)), ',') AS line
+FROM start_centres
+"""
+
+VECTOR_ARITHMETIC_SQL = """
+WITH c AS (SELECT center FROM start_centres WHERE cluster_id = 1)
+SELECT point_id,
+       list_transform(features, lambda x: x * 2.5) AS scaled,
+       list_transform(features, lambda x: x / 2.0) AS halved,
+       CASE WHEN features IS NULL THEN NULL
+            WHEN len(features) = 0 THEN c.center
+            WHEN len(features) <> len(c.center) THEN NULL
+            ELSE list_transform(range(1, len(features) + 1), lambda i: features[i] + c.center[i]) END AS shifted
+FROM cluster_points, c
+"""
+
 FIRST_TEN_POINTS_SQL = "SELECT point_id, features FROM cluster_points ORDER BY point_id LIMIT 10"
 
 

@@ -104,6 +104,30 @@ SELECT rnk, '(' || coalesce(brand_id, 'null') || ',' || CAST(cnt AS VARCHAR) ||
 FROM ({BRAND_CLICK_RANKING_SQL}) t
 """
 
+_PACKED_RANKS = """
+SELECT province, {key}, cnt,
+       CAST(row_number() OVER (PARTITION BY province ORDER BY cnt DESC, {key} ASC NULLS LAST) AS INTEGER) AS rnk
+FROM (SELECT province, {key}, CAST(count_if(action IS NOT DISTINCT FROM '2') AS BIGINT) AS cnt
+      FROM user_actions GROUP BY province, {key}) c
+"""
+
+TOP_BOUGHT_PACKED_SQL = f"""
+SELECT province, list({{'rnk': rnk, 'item_id': item_id, 'cnt': cnt}} ORDER BY rnk) AS top
+FROM ({_PACKED_RANKS.format(key="item_id")}) r WHERE rnk <= 10 GROUP BY province
+"""
+
+TOP_CATEGORIES_PACKED_SQL = f"""
+SELECT province, list({{'rnk': rnk, 'cat_id': cat_id, 'cnt': cnt}} ORDER BY rnk) AS top
+FROM ({_PACKED_RANKS.format(key="cat_id")}) r WHERE rnk <= 10 GROUP BY province
+"""
+
+PACKED_LINES_SQL = f"""
+SELECT province,
+       '(' || coalesce(province, '') || ','
+       || string_agg(coalesce(item_id, '') || ',' || CAST(cnt AS VARCHAR) || ' ', '' ORDER BY rnk) || ')' AS line
+FROM ({_PACKED_RANKS.format(key="item_id")}) r WHERE rnk <= 10 GROUP BY province
+"""
+
 LOG_PROFILE_SQL = """
 SELECT column_name, n_rows, n_null, n_null > 0 AS has_missing
 FROM (SELECT count(*) AS n_rows,

@@ -87,6 +87,12 @@ SELECT id, name, age, weight FROM a WHERE path = (SELECT p FROM r)
 EXCEPT
 SELECT id, name, age, weight FROM a WHERE path <> (SELECT p FROM r)
 """
+DELIMITED_LINES_SQL = """
+SELECT file_name,
+       coalesce(CAST(id AS VARCHAR), '') || ',' || coalesce(name, '') || ','
+       || coalesce(CAST(age AS VARCHAR), '') || ',' || coalesce(CAST(weight AS VARCHAR), '') AS line
+FROM roster_rows
+"""
 OVER_SIXTY_WITH_MEASUREMENTS_SQL = """
 SELECT DISTINCT a.id, a.name, b.gender, b.height
 FROM roster_rows a JOIN body_stats b ON a.id = b.id WHERE a.age > 60

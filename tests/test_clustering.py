@@ -23,6 +23,9 @@ SQL_CASES = [
     ("kmeans_final_labels", CJ.KMEANS_FINAL_LABELS_SQL),
     ("kmeans_round_history", CJ.KMEANS_HISTORY_SQL),
     ("point_text_scan", CJ.POINT_LINES_SQL),
+    ("kmeans_from_text_points", CJ.TEXT_POINTS_KMEANS_SQL),
+    ("centre_table_round_trip", CJ.CENTRE_LINES_SQL),
+    ("vector_arithmetic", CJ.VECTOR_ARITHMETIC_SQL),
 ]
 
 

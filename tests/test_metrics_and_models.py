@@ -91,6 +91,14 @@ def test_profile_and_assembly_match_reference_sql(spark, odd_tables):
     assert_matches_sql(CJ.assemble_features(spark, odd_tables), odd_tables, CJ.ASSEMBLED_EXAMPLES_SQL)
 
 
+@pytest.mark.parametrize("query,sql", [
+    (CJ.fit_naive_bayes, CJ.NAIVE_BAYES_TEST_SCORES_SQL),
+    (CJ.score_table, CJ.NAIVE_BAYES_ALL_SCORES_SQL),
+], ids=["fit_naive_bayes", "score_table"])
+def test_naive_bayes_matches_its_closed_form_sql(spark, odd_tables, query, sql):
+    assert_matches_sql(query(spark, odd_tables), odd_tables, sql)
+
+
 def test_presets_are_seeded_with_the_documented_parameters():
     tree = C.estimator("decision_tree")
     assert (tree.getMaxDepth(), tree.getMaxBins(), tree.getImpurity()) == (5, 1600, "gini")

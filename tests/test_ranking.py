@@ -25,6 +25,9 @@ SQL_CASES = [
     ("ranking_long_text_export", R.LONG_RANKING_LINES_SQL),
     ("brand_ranking_tuple_export", R.BRAND_TUPLE_LINES_SQL),
     ("behaviour_log_profile", R.LOG_PROFILE_SQL),
+    ("province_top_bought_packed", R.TOP_BOUGHT_PACKED_SQL),
+    ("province_top_categories_packed", R.TOP_CATEGORIES_PACKED_SQL),
+    ("ranking_packed_text_export", R.PACKED_LINES_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ SQL_CASES = [
     ("relation_scan_with_provenance", J.RELATION_A_PROVENANCE_SQL),
     ("text_natural_join", J.TEXT_JOIN_SQL),
     ("text_relation_difference", J.TEXT_DIFFERENCE_SQL),
+    ("delimited_text_export", J.DELIMITED_LINES_SQL),
 ]
 
 
