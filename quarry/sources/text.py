@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
@@ -61,19 +61,46 @@ def _reject_columns() -> list[Column]:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(path, line_no, line)``.
+    """Read text files as ``(path, line_no, line)`` with exact line numbers.
+
+    Files are read splittably (large files spread over many tasks). Lines
+    split on line feeds only, so a carriage return stays part of its line.
+    Line numbers come from each row's position inside its input split plus
+    the number of lines of the same file in earlier splits: one small
+    aggregation per split and a running total per file, joined back, so no
+    task ever holds a whole file.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
+    )
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add 1-based ``line_no`` to ``(path, line)`` rows straight from a text scan.
 
-    Each file is read whole by one task so that line numbers are exact;
-    collectors rotate files at bounded sizes, so a task stays small. A final
-    line feed does not start an extra empty line.
+    The rows must still be in scan order (no shuffle since the read), which
+    holds for a text read and for a micro-batch of a text file stream.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value")
+    raw = raw.select("path", "line", F.monotonically_increasing_id().alias("_rid"))
+    # monotonically_increasing_id puts the split index in the upper 31 bits
+    # and the row position within the split in the lower 33 bits.
+    staged = raw.select(
+        "path", "line",
+        F.shiftright("_rid", 33).alias("_split"),
+        F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
+    )
+    splits = staged.groupBy("path", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    line_no = F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)
+    return staged.join(offsets, ["path", "_split"]).select(
+        "path", line_no.cast("bigint").alias("line_no"), "line"
     )
-    body = F.regexp_replace("value", "\n$", "")
-    return files.select(
-        "path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def lines_under(lines: DataFrame, prefix: str) -> DataFrame:
@@ -248,6 +275,8 @@ def parse_points(lines: DataFrame, keep_line: bool = False) -> Parsed:
     return _split(staged, _all(checks), _first_failure(checks), typed)
 
 
+MAX_BROADCAST_FILES = 100_000
+
 EXAMPLE_COLUMNS = (("user_id", "bigint"), ("age_range", "int"), ("gender", "int"),
                    ("merchant_id", "int"), ("label", "int"))
 
@@ -261,6 +290,10 @@ def parse_examples(lines: DataFrame, columns=EXAMPLE_COLUMNS) -> Parsed:
     """
     clean = lines.withColumn("_c", clean_line(F.col("line")))
     headers = clean.where(F.col("line_no") == 1).select(F.col("path").alias("_hp"), F.col("_c").alias("_h"))
+    # One header per file: broadcast it when the file count is proven small,
+    # so the data lines are matched without being shuffled.
+    if headers.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     joined = clean.join(headers, clean["path"] == headers["_hp"], "left")
     data = joined.where(~F.coalesce(F.col("_c") == F.col("_h"), F.lit(False)))
     parts = split_fields(F.col("_c"))

@@ -25,7 +25,7 @@ from quarry.operators import clustering as K
 from quarry.operators import ranking
 from quarry.plans.common import log, output_or_scratch
 from quarry.sources.tables import ACTION_PURCHASE, LOG_FIELDS, local_frame, log_fields
-from quarry.sources.text import parse_log
+from quarry.sources.text import number_lines, parse_log
 from quarry.streaming import versioned
 
 # Reference SQL (DuckDB dialect): what the incremental jobs converge to.
@@ -144,6 +144,9 @@ def stream_daily_purchases(log_stream: DataFrame, output: str, available_now: bo
 def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool = True) -> DataFrame:
     """Validate streamed log lines; append valid rows and quarantine broken ones.
 
+    ``lines_stream`` holds ``(path, line_no, line)``, or ``(path, line)``
+    straight from a text file stream, numbered per micro-batch.
+
     Each batch's rows are written under its own ``batch_id`` partition of
     ``output/log`` and ``output/quarantine`` (replaced on replay), so no
     line is lost or written twice. Returns the whole log table.
@@ -151,6 +154,8 @@ def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool
     spark = lines_stream.sparkSession
 
     def handle(lines: DataFrame, batch_id: int) -> None:
+        if "line_no" not in lines.columns:
+            lines = number_lines(lines)
         parsed = parse_log(lines)
         flagged = parsed.flagged.withColumn("batch_id", F.lit(int(batch_id)))
         (
@@ -169,23 +174,16 @@ def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool
 
 
 def log_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Lines ``(path, line_no, line)`` of collector files landing in ``folder``.
+    """Lines ``(path, line)`` of collector files landing in ``folder``.
 
-    Each new file is read whole, so line numbers are exact.
+    Files are read splittably, split on line feeds only; line numbers are
+    added per micro-batch by ``stream_log_ingest`` (each batch holds whole
+    files).
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return text_file_lines(reader.load(folder))
-
-
-def text_file_lines(stream: DataFrame) -> DataFrame:
-    """Lines ``(path, line_no, line)`` of a whole-text file stream (``wholetext``)."""
-    files = stream.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    body = F.regexp_replace("value", "\n$", "")
-    return files.select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
 # ------------------------------------------------------ centre fold, streamed

@@ -121,6 +121,24 @@ def test_whole_files_join_lines_in_order(spark):
     assert got["b"] == (1, b"\n")
 
 
+def test_line_numbers_survive_file_splits(spark, workdir):
+    folder = os.path.join(workdir, "big")
+    os.makedirs(folder)
+    expected = []
+    for f in range(3):
+        lines = [f"{f},{i}," + "x" * (i % 7) + ("\r" if i % 11 == 0 else "") for i in range(4000)]
+        with open(os.path.join(folder, f"part-{f}.txt"), "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+        expected += [(f"part-{f}.txt", i + 1, line) for i, line in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = [(os.path.basename(r["path"]), r["line_no"], r["line"]) for r in T.read_lines(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got) == sorted(expected)
+
+
 def test_reading_real_files_keeps_line_numbers(spark, workdir):
     folder = os.path.join(workdir, "logs")
     os.makedirs(folder)
