@@ -24,7 +24,7 @@ COMPARISON_MODELS = (
 )
 REPORT_MODELS = ("entropy_tree", "forest_20", "boosted_100")
 
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 EXAMPLE_PROFILE_SQL = """
 SELECT column_name, n_rows, n_null, n_null > 0 AS has_missing
 FROM (SELECT count(*) AS n_rows,

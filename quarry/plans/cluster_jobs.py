@@ -23,7 +23,7 @@ from quarry.sources.text import lines_under, parse_points
 DIM = 6
 ROUNDS = 5
 
-# Reference SQL (DuckDB dialect) for the single-pass clustering queries.
+# Expected results as SQL (DuckDB dialect) for the single-pass clustering queries.
 _VALID_POINTS = """
 SELECT point_id, features FROM cluster_points
 WHERE features IS NOT NULL AND len(features) = 6
@@ -325,11 +325,11 @@ def euclidean_distances(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vector_arithmetic(spark: SparkSession, tables: str, factor: float = 2.5, divisor: float = 2.0,
-                      reference_id: int = 1) -> DataFrame:
+                      centre_id: int = 1) -> DataFrame:
     """Scaled, halved and centre-shifted features of every point."""
-    ref = [c for c in K.collect_centres(_centres(spark, tables)) if c.cluster_id == reference_id]
+    ref = [c for c in K.collect_centres(_centres(spark, tables)) if c.cluster_id == centre_id]
     if not ref:
-        raise ValueError(f"no centre {reference_id}")
+        raise ValueError(f"no centre {centre_id}")
     c = F.array(*[F.lit(x) for x in ref[0].center])
     f = F.col("features")
     return _points(spark, tables).select(

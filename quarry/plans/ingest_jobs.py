@@ -17,7 +17,7 @@ from quarry.sources.text import Parsed, lines_under, parse_log, read_lines, whol
 
 LOG_FOLDER = "logs/"
 
-# Reference SQL (DuckDB dialect) over the raw text table.
+# Expected results as SQL (DuckDB dialect) over the raw text table.
 VALID_LOG_LINES_SQL = r"""
 WITH l AS (SELECT path, line_no,
                   string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), ''), ',') AS f

@@ -11,7 +11,7 @@ from quarry.sources import sinks
 from quarry.sources.tables import local_frame, read_table
 from quarry.sources.text import lines_under, parse_matrix
 
-# Reference SQL (DuckDB dialect): non-zero cells of M<t> x N<t> per tag.
+# Expected results as SQL (DuckDB dialect): non-zero cells of M<t> x N<t> per tag.
 SPARSE_PRODUCT_SQL = """
 WITH cells AS (
   SELECT regexp_extract(matrix, '^([A-Za-z])(.*)_([0-9]+)_([0-9]+)$', 1) AS letter,

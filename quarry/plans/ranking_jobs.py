@@ -31,7 +31,7 @@ from quarry.sources.tables import (
 
 LOG_TABLE = "user_actions"
 
-# Reference SQL of the reports (DuckDB dialect), over the log table.
+# Expected results of the reports as SQL (DuckDB dialect), over the log table.
 TOP_BOUGHT_ITEMS_SQL = """
 SELECT province, item_id, cnt, CAST(rnk AS INTEGER) AS rnk
 FROM (SELECT province, item_id, cnt,

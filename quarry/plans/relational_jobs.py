@@ -22,7 +22,7 @@ A_COLUMNS = ["id", "name", "age", "weight"]
 B_COLUMNS = ["id", "gender", "height"]
 JOIN_COLUMNS = ["id", "name", "age", "gender", "weight", "height"]
 
-# Reference SQL (DuckDB dialect) over roster_rows and body_stats.
+# Expected results as SQL (DuckDB dialect) over roster_rows and body_stats.
 SELECT_AGE_EQUAL_30_SQL = "SELECT id, name, age, weight FROM roster_rows WHERE age = 30"
 SELECT_WEIGHT_BELOW_50_SQL = "SELECT id, name, age, weight FROM roster_rows WHERE weight < 50.0"
 SELECT_AGE_ABOVE_60_SQL = "SELECT id, name, age, weight FROM roster_rows WHERE age > 60"

@@ -28,7 +28,7 @@ from quarry.sources.tables import ACTION_PURCHASE, LOG_FIELDS, local_frame, log_
 from quarry.sources.text import number_lines, parse_log
 from quarry.streaming import versioned
 
-# Reference SQL (DuckDB dialect): what the incremental jobs converge to.
+# Expected results as SQL (DuckDB dialect): what the incremental jobs converge to.
 DAILY_PURCHASES_SQL = """
 SELECT CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day, province, count(*) AS cnt
 FROM user_actions WHERE action = '2' GROUP BY 1, 2, 3

@@ -1,4 +1,4 @@
-"""Vector operators and k-means: reference SQL, hand-made cases, properties."""
+"""Vector operators and k-means: expected SQL, hand-made cases, properties."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_tables, name, sql):
     assert_matches_sql(getattr(CJ, name)(spark, odd_tables), odd_tables, sql)
 
 

@@ -1,4 +1,4 @@
-"""Matrix products: reference SQL, hand-made cases, NumPy as a brute-force check."""
+"""Matrix products: expected SQL, hand-made cases, NumPy as a brute-force check."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from quarry.sources.tables import local_frame
     (MJ.matrix_product_dense, MJ.DENSE_PRODUCT_SQL),
     (MJ.matrix_square, MJ.SQUARE_PRODUCT_SQL),
 ], ids=["sparse", "dense", "square"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_tables, query, sql):
     assert_matches_sql(query(spark, odd_tables), odd_tables, sql)
 
 

@@ -86,7 +86,7 @@ def test_binned_areas_stay_close_to_exact(spark):
     assert (binned["n_pos"], binned["n_neg"]) == (exact["n_pos"], exact["n_neg"])
 
 
-def test_profile_and_assembly_match_reference_sql(spark, odd_tables):
+def test_profile_and_assembly_match_expected_sql(spark, odd_tables):
     assert_matches_sql(CJ.example_table_profile(spark, odd_tables), odd_tables, CJ.EXAMPLE_PROFILE_SQL)
     assert_matches_sql(CJ.assemble_features(spark, odd_tables), odd_tables, CJ.ASSEMBLED_EXAMPLES_SQL)
 

@@ -1,4 +1,4 @@
-"""Ranking reports: results against reference SQL, hand-made edge cases, plans."""
+"""Ranking reports: results against expected SQL, hand-made edge cases, plans."""
 
 from __future__ import annotations
 
@@ -32,12 +32,12 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, small_tables, name, sql):
+def test_matches_expected_sql(spark, small_tables, name, sql):
     assert_matches_sql(getattr(R, name)(spark, small_tables), small_tables, sql)
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES[:4], ids=[c[0] for c in SQL_CASES[:4]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_tables, name, sql):
     assert_matches_sql(getattr(R, name)(spark, odd_tables), odd_tables, sql)
 
 

@@ -1,4 +1,4 @@
-"""Relational jobs: reference SQL, hand-made cases, set identities."""
+"""Relational jobs: expected SQL, hand-made cases, set identities."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_tables, name, sql):
     assert_matches_sql(getattr(J, name)(spark, odd_tables), odd_tables, sql)
 
 

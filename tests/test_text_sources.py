@@ -1,4 +1,4 @@
-"""Raw text parsers and sinks: hand-made odd lines, reference SQL, round trips."""
+"""Raw text parsers and sinks: hand-made odd lines, expected SQL, round trips."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[q.__name__ for q, _ in SQL_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_tables, query, sql):
     assert_matches_sql(query(spark, odd_tables), odd_tables, sql)
 
 
