@@ -252,6 +252,14 @@ def kmeans_job(spark: SparkSession, tables: str, output: str | None = None) -> D
     return result.labels.select("point_id", "cluster_id")
 
 
+def kmeans_seeded_job(spark: SparkSession, tables: str, output: str | None = None, k: int = 10,
+                      seed: int = 42) -> DataFrame:
+    """Five rounds from ``k`` centres drawn from the valid points by a seeded hash."""
+    out = output_or_scratch(spark, output, "kmeans-seeded")
+    result = run_kmeans(spark, _points(spark, tables), out, ROUNDS, k=k, seed=seed)
+    return result.labels.select("point_id", "cluster_id")
+
+
 def kmeans_final_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Five rounds; label = nearest centre among round 5's centres."""
     start = K.collect_centres(_centres(spark, tables))

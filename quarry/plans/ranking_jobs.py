@@ -52,6 +52,16 @@ FROM (SELECT province, item_id, cnt,
 WHERE rnk <= 10
 """
 
+TOP_BOUGHT_CATEGORIES_SQL = """
+SELECT province, cat_id, cnt, CAST(rnk AS INTEGER) AS rnk
+FROM (SELECT province, cat_id, cnt,
+             row_number() OVER (PARTITION BY province
+                                ORDER BY cnt DESC, cat_id ASC NULLS LAST) AS rnk
+      FROM (SELECT province, cat_id, count(*) AS cnt
+            FROM user_actions WHERE action = '2' GROUP BY province, cat_id) c) r
+WHERE rnk <= 10
+"""
+
 ACTIVITY_COUNTS_SQL = """
 SELECT item_id, province, count(*) AS cnt FROM user_actions GROUP BY item_id, province
 """
@@ -318,6 +328,14 @@ def brand_top_by_key(spark: SparkSession, tables: str, output: str | None = None
     return run_brand_ranking(spark, table_path(tables, LOG_TABLE), out, "key")
 
 
+def province_top_bought_categories(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Per province, the ten categories bought most often, as a long ranking."""
+    out = output_or_scratch(spark, output, "top-bought-categories")
+    ranked = materialize(top_bought(_table_log(spark, tables), "cat_id"), f"{out}/table")
+    sinks.write_lines(long_ranking_lines(ranked, "cat_id"), f"{out}/text")
+    return ranked
+
+
 def item_province_activity_counts(spark: SparkSession, tables: str) -> DataFrame:
     return activity_counts(_table_log(spark, tables)).select("item_id", "province", "cnt")
 

@@ -90,8 +90,12 @@ def _upsert(previous: DataFrame | None, updated: DataFrame, keys: list[str]) ->
 # ------------------------------------------------------- top bought, streamed
 
 
-def stream_top_bought(log_stream: DataFrame, output: str, k: int = 10, available_now: bool = True) -> DataFrame:
-    """Keep the per-province top ``k`` purchased items current over a log stream.
+def stream_top_bought(log_stream: DataFrame, output: str, k: int = 10, available_now: bool = True,
+                      action: str | None = ACTION_PURCHASE) -> DataFrame:
+    """Keep the per-province top ``k`` items current over a log stream.
+
+    Items are counted over rows of ``action`` (purchases by default), or over
+    every row when ``action`` is None.
 
     Running counts per (province, item) live in the state store; each batch
     emits only the counts it changed. Counts never fall, so a key outside
@@ -100,8 +104,10 @@ def stream_top_bought(log_stream: DataFrame, output: str, k: int = 10, available
     counts, which keeps every batch small.
     """
     spark = log_stream.sparkSession
-    purchases = log_fields(log_stream).where(F.col("action") == F.lit(ACTION_PURCHASE))
-    counts = purchases.groupBy("province", "item_id").agg(F.count(F.lit(1)).alias("cnt"))
+    rows = log_fields(log_stream)
+    if action is not None:
+        rows = rows.where(F.col("action") == F.lit(action))
+    counts = rows.groupBy("province", "item_id").agg(F.count(F.lit(1)).alias("cnt"))
     root = f"{output}/ranking"
 
     def handle(updated: DataFrame, batch_id: int) -> None:
@@ -317,6 +323,12 @@ def streaming_province_top_bought(spark: SparkSession, tables: str, output: str
     return stream_top_bought(_table_stream(spark, tables, LOG_TABLE_FILE), out)
 
 
+def streaming_province_top_active(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Per-province top ten items by logged actions of any kind, over the streamed log."""
+    out = output_or_scratch(spark, output, "stream-top-active")
+    return stream_top_bought(_table_stream(spark, tables, LOG_TABLE_FILE), out, action=None)
+
+
 def streaming_daily_purchase_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Purchases per event day and province over the streamed log."""
     out = output_or_scratch(spark, output, "stream-daily")

@@ -146,3 +146,12 @@ def test_assignment_plan_has_no_shuffle_before_the_aggregate(spark, tiny_tables)
     start = K.collect_centres(CJ._centres(spark, tiny_tables))
     plan = K.assign(CJ._valid(CJ._points(spark, tiny_tables)), start)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan
+
+
+def test_seeded_job_runs_from_the_seeded_centres(spark, small_tables, workdir):
+    labels = CJ.kmeans_seeded_job(spark, small_tables, output=workdir, k=10, seed=42)
+    seeded = K.collect_centres(CJ.kmeans_seed(spark, small_tables, k=10, seed=42))
+    assert [c.center for c in K.collect_centres(CJ.load_centres(spark, f"{workdir}/centres/round=0"))] == [
+        c.center for c in seeded]
+    direct = K.kmeans(CJ._valid(CJ._points(spark, small_tables)), seeded, CJ.ROUNDS, CJ.DIM)
+    assert rows_of(labels) == rows_of(direct.labels.select("point_id", "cluster_id"))

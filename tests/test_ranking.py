@@ -28,6 +28,7 @@ SQL_CASES = [
     ("province_top_bought_packed", R.TOP_BOUGHT_PACKED_SQL),
     ("province_top_categories_packed", R.TOP_CATEGORIES_PACKED_SQL),
     ("ranking_packed_text_export", R.PACKED_LINES_SQL),
+    ("province_top_bought_categories", R.TOP_BOUGHT_CATEGORIES_SQL),
 ]
 
 

@@ -95,3 +95,7 @@ def test_daily_merge_resumes_without_double_counting(spark, tiny_tables, workdir
     S.merge_purchase_counts(spark, early, root)  # a run that stopped half way
     result = S.merge_purchase_counts(spark, log, root)
     assert_matches_sql(result, tiny_tables, S.PURCHASE_COUNTS_LAST_SEEN_SQL)
+
+
+def test_streamed_activity_ranking_of_the_table(spark, odd_tables):
+    assert_matches_sql(S.streaming_province_top_active(spark, odd_tables), odd_tables, ranking_jobs.TOP_ACTIVE_ITEMS_SQL)
