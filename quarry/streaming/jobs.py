@@ -4,7 +4,7 @@ The streaming jobs read files landing in a folder with Structured
 Streaming, keep running totals in Spark's state store (checkpointed under
 the job's output folder, so a restarted job resumes without losing or
 double-counting rows), and publish the full current result after every
-micro-batch (see ``quarry.streaming.versioned``). No watermark is set:
+micro-batch to its own folder (see ``quarry.streaming.versioned``). No watermark is set:
 late rows count however late they arrive, and the state is bounded by the
 number of keys, not by time.
 
@@ -108,18 +108,18 @@ def stream_top_bought(log_stream: DataFrame, output: str, k: int = 10, available
     if action is not None:
         rows = rows.where(F.col("action") == F.lit(action))
     counts = rows.groupBy("province", "item_id").agg(F.count(F.lit(1)).alias("cnt"))
-    root = f"{output}/ranking"
+    ranking_table = versioned.Publisher(spark, f"{output}/ranking")
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        previous = versioned.latest(spark, root, before=batch_id)
+        previous = ranking_table.latest(before=batch_id)
         if previous is not None:
             previous = previous.select("province", "item_id", "cnt")
         candidates = _upsert(previous, updated.select("province", "item_id", "cnt"), ["province", "item_id"])
         ranked = ranking.top_k_per_group(candidates, "province", "cnt", "item_id", k)
-        versioned.publish(ranked.select("province", "item_id", "cnt", "rnk"), root, batch_id)
+        ranking_table.publish(ranked.select("province", "item_id", "cnt", "rnk"), batch_id)
 
     _run(counts, output, handle, available_now=available_now)
-    return versioned.latest(spark, root)
+    return ranking_table.latest()
 
 
 # ------------------------------------------------- daily purchases, streamed
@@ -132,16 +132,16 @@ def stream_daily_purchases(log_stream: DataFrame, output: str, available_now: bo
         F.col("month").cast("int").alias("month"), F.col("day").cast("int").alias("day"), "province"
     )
     counts = purchases.groupBy("month", "day", "province").agg(F.count(F.lit(1)).alias("cnt"))
-    root = f"{output}/counts"
+    count_table = versioned.Publisher(spark, f"{output}/counts")
     keys = ["month", "day", "province"]
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        previous = versioned.latest(spark, root, before=batch_id)
+        previous = count_table.latest(before=batch_id)
         table = _upsert(previous, updated.select(*keys, "cnt"), keys)
-        versioned.publish(table, root, batch_id)
+        count_table.publish(table, batch_id)
 
     _run(counts, output, handle, available_now=available_now)
-    return versioned.latest(spark, root)
+    return count_table.latest()
 
 
 # ------------------------------------------------------- log ingest, streamed
@@ -212,14 +212,15 @@ def stream_centre_fold(points_stream: DataFrame, centres: DataFrame, output: str
         F.count(F.lit(1)).alias("m"),
         *[F.sum(F.get(F.col("features"), d)).alias(f"s{d}") for d in range(dim)],
     )
-    totals_root, centres_root = f"{output}/totals", f"{output}/centres"
+    totals_table = versioned.Publisher(spark, f"{output}/totals")
+    centres_table = versioned.Publisher(spark, f"{output}/centres")
     cols = ["cluster_id", "m"] + [f"s{d}" for d in range(dim)]
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        previous = versioned.latest(spark, totals_root, before=batch_id)
+        previous = totals_table.latest(before=batch_id)
         totals = _upsert(previous, updated.select(*cols), ["cluster_id"])
-        versioned.publish(totals, totals_root, batch_id)
-        current = versioned.latest(spark, totals_root)
+        totals_table.publish(totals, batch_id)
+        current = totals_table.latest()
         n = F.col("n_points").cast("double")
         m = F.coalesce(F.col("m"), F.lit(0)).cast("double")
         center = F.array(*[
@@ -230,10 +231,10 @@ def stream_centre_fold(points_stream: DataFrame, centres: DataFrame, output: str
             (F.col("n_points") + F.coalesce(F.col("m"), F.lit(0))).cast("bigint").alias("n_points"),
             F.when(F.col("m").isNull(), F.col("center")).otherwise(center).alias("center"),
         )
-        versioned.publish(folded, centres_root, batch_id)
+        centres_table.publish(folded, batch_id)
 
     _run(sums, output, handle, available_now=available_now)
-    result = versioned.latest(spark, centres_root)
+    result = centres_table.latest()
     return result if result is not None else centres.select("cluster_id", "n_points", "center")
 
 

@@ -1,9 +1,13 @@
 """Result tables published once per micro-batch.
 
-Each batch writes its full result as partition ``batch_id=<n>`` of one
-parquet folder, with dynamic partition overwrite. A batch that is replayed
-after a failure rewrites its own partition with the same rows, so
-publishing is idempotent, and readers take the newest complete batch.
+Each batch writes its full result to its own folder ``batch_id=<n>`` under
+one root, replacing that folder only. A batch replayed after a failure
+rewrites its own folder with the same rows, so publishing is idempotent,
+and readers take the newest complete batch.
+
+A ``Publisher`` remembers the batch it wrote last, so a running stream
+reads its previous result straight from that folder; only the first batch
+after a restart lists the root to find where the stream left off.
 """
 
 from __future__ import annotations
@@ -11,35 +15,47 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-
-def publish(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write ``df`` as the result of batch ``batch_id`` (replacing that batch only)."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(root)
-    )
-
-
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
-def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest published result (older than batch ``before`` if given)."""
-    versions = _versions(spark, root)
-    if versions is None:
-        return None
-    ids = versions.select("batch_id").distinct()
-    if before is not None:
-        ids = ids.where(F.col("batch_id") < F.lit(int(before)))
-    newest = ids.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+from pyspark.sql import types as T
+
+
+class Publisher:
+    """Writes and reads the per-batch results kept under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._last: int | None = None
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch_id={int(batch_id)}"
+
+    def publish(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as the complete result of batch ``batch_id``."""
+        df.write.mode("overwrite").parquet(self._folder(batch_id))
+        self.schema = df.schema
+        self._last = int(batch_id)
+
+    def _listed_ids(self, before: int | None) -> list[int]:
+        try:
+            versions = self.spark.read.parquet(self.root)
+        except AnalysisException:
+            return []
+        ids = versions.select("batch_id").distinct()
+        if before is not None:
+            ids = ids.where(F.col("batch_id") < F.lit(int(before)))
+        return [r[0] for r in ids.collect()]
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """The newest published result (older than batch ``before`` if given)."""
+        if self._last is not None and (before is None or self._last < before):
+            newest = self._last
+        else:
+            ids = self._listed_ids(before)
+            if not ids:
+                return None
+            newest = max(ids)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(self._folder(newest))
