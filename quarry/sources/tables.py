@@ -76,6 +76,7 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
             .option("escape", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            # No field text reads as NULL: an empty field stays an empty string.
             .option("nullValue", "\u0000")
             .csv(path)
         )
