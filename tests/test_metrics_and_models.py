@@ -157,3 +157,30 @@ def test_score_table_keeps_every_input_column(spark, tiny_tables):
     examples = CJ._examples(spark, tiny_tables)
     assert scored.columns == examples.columns + ["prediction", "score"]
     assert scored.count() == examples.dropna(subset=list(CJ.FEATURES)).count()
+
+
+def test_model_comparison_job_laws(spark, small_tables, workdir):
+    table = {(r["model"], r["split"]): r for r in CJ.classifier_comparison_job(spark, small_tables, output=workdir).collect()}
+    assert set(table) == {(m, s) for m in CJ.COMPARISON_MODELS for s in ("train", "test")}
+    for r in table.values():
+        assert r["weighted_recall"] == pytest.approx(r["accuracy"])
+        for c in ("area_roc", "area_pr", "accuracy", "weighted_precision", "weighted_recall"):
+            assert 0.0 <= r[c] <= 1.0
+    n_test = CJ.prepared(CJ._examples(spark, small_tables)).where("split = 'test'").count()
+    if n_test >= 1000:
+        for m in ("decision_tree", "boosted_trees", "random_forest"):
+            assert table[(m, "test")]["area_roc"] >= 0.64
+        assert table[("logistic_regression", "test")]["area_roc"] >= 0.58
+
+
+def test_three_model_report_laws(spark, small_tables, workdir):
+    rows = CJ.three_model_report_job(spark, small_tables, output=workdir).collect()
+    assert {(r["model"], r["split"]) for r in rows} == {(m, s) for m in CJ.REPORT_MODELS for s in ("train", "test")}
+    test = CJ.prepared(CJ._examples(spark, small_tables)).where("split = 'test'")
+    n_test, n_zero = test.count(), test.where("label = 0").count()
+    for r in rows:
+        assert r["area_roc"] == pytest.approx((r["recall_1"] + r["recall_0"]) / 2)
+        for c in ("precision_1", "precision_0", "recall_1", "recall_0", "area_roc", "area_pr", "accuracy"):
+            assert 0.0 <= r[c] <= 1.0
+        if r["split"] == "test" and n_test >= 1000:
+            assert r["accuracy"] >= n_zero / n_test - 0.01
