@@ -129,7 +129,7 @@ def stream_daily_purchases(log_stream: DataFrame, output: str, available_now: bo
     """Purchases per event day and province, updated as (late) rows arrive."""
     spark = log_stream.sparkSession
     purchases = log_stream.where(F.col("action") == F.lit(ACTION_PURCHASE)).select(
-        F.col("month").cast("int").alias("month"), F.col("day").cast("int").alias("day"), "province"
+        F.col("month").try_cast("int").alias("month"), F.col("day").try_cast("int").alias("day"), "province"
     )
     counts = purchases.groupBy("month", "day", "province").agg(F.count(F.lit(1)).alias("cnt"))
     count_table = versioned.Publisher(spark, f"{output}/counts")
