@@ -159,3 +159,23 @@ def test_double_text_is_plain_and_reads_back(spark, value, text):
     got = spark.range(1).select(double_text(F.lit(value)).alias("t")).first()["t"]
     assert got == text
     assert float(got) == value
+
+
+def test_delimited_lines_read_back_unchanged(spark, workdir):
+    from quarry.plans import relational_jobs as J
+
+    rows = [(1, "ann", 20, 55.5), (-2, "jo-an", 31, -12.0), (3, "Zoë 李", 40, 1e7), (4, " pad ", 0, 0.00015)]
+    df = spark.createDataFrame(rows, "id bigint, name string, age int, weight double")
+    out = os.path.join(workdir, "rel")
+    J.write_rows(df, out, J.A_COLUMNS)
+    back = T.parse_relation_a(T.read_lines(spark, f"{out}/text")).valid.select(*J.A_COLUMNS)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_rankings_do_not_depend_on_partitioning(spark, small_tables):
+    from quarry.plans import ranking_jobs as R
+
+    log = R._table_log(spark, small_tables)
+    base = rows_of(R.top_bought(log))
+    assert rows_of(R.top_bought(log.repartition(13))) == base
+    assert rows_of(R.top_bought(log.coalesce(1))) == base
