@@ -314,8 +314,13 @@ LOG_TABLE_FILE = "user_actions.parquet"
 
 
 def _table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(f"{tables.rstrip('/')}/{name}").schema
-    return file_stream(spark, tables, schema, "parquet", pattern=name)
+    """Stream a parquet table of the folder: its part files if it is a folder, else the file itself."""
+    path = f"{tables.rstrip('/')}/{name}"
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return file_stream(spark, tables, table.schema, "parquet", pattern=name)
+    return file_stream(spark, path, table.schema, "parquet")
 
 
 def streaming_province_top_bought(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
