@@ -1,9 +1,10 @@
 """Command-line entry point for the whole jobs.
 
-Run with ``spark-submit`` (or ``python -m quarry.cli``); every job takes its
-input and output locations as arguments and replaces the output folder::
+Run with ``spark-submit`` (shipping the package with ``--py-files``) or
+``python -m quarry.cli``; every job takes its input and output locations as
+arguments and replaces the output folder::
 
-    spark-submit -m quarry.cli top-bought --log hdfs:///logs/2026 --out hdfs:///reports/top
+    spark-submit --py-files quarry.zip quarry/cli.py top-bought --log hdfs:///logs/2026 --out hdfs:///reports/top
     python -m quarry.cli kmeans --points pts.parquet --centres c.parquet --rounds 5 --out km
 """
 
