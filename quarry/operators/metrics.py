@@ -121,6 +121,59 @@ def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ran
     starts at recall 0 with the first threshold's precision and is
     integrated by trapezoids. Also returns ``n_pos`` and ``n_neg``.
     """
+    return _areas(_curve_terms(df, label, score, n_ranges).agg(*_area_sums()))
+
+
+def score_report(df: DataFrame, threshold: float, label: str = "label", score: str = "score",
+                 n_ranges: int | None = None) -> DataFrame:
+    """Curve areas plus accuracy and weighted precision and recall, one row.
+
+    The prediction is 1 where the score is above ``threshold``. Everything
+    comes from the same per-score counts, so the scored rows are
+    aggregated once for all the metrics.
+    """
+    terms = _curve_terms(df, label, score, n_ranges)
+    above = F.col("s") > F.lit(float(threshold))
+    sums = terms.agg(
+        *_area_sums(),
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(above, 0).otherwise(F.col("neg"))).alias("tn"),
+        F.sum(F.when(above, 0).otherwise(F.col("pos"))).alias("fn"),
+    )
+    r = _rates(sums)
+    c = F.col
+    p, n = c("n_pos").cast("double"), c("n_neg").cast("double")
+    return r.select(
+        F.try_divide(c("roc"), p * n).alias("area_roc"),
+        F.try_divide(c("pr"), p).alias("area_pr"),
+        "accuracy",
+        (c("share_1") * c("precision_1") + c("share_0") * c("precision_0")).alias("weighted_precision"),
+        (c("share_1") * c("recall_1") + c("share_0") * c("recall_0")).alias("weighted_recall"),
+        c("n_pos").cast("bigint").alias("n_pos"),
+        c("n_neg").cast("bigint").alias("n_neg"),
+    )
+
+
+def _area_sums() -> list[Column]:
+    return [
+        F.sum("roc_t").alias("roc"), F.sum("pr_t").alias("pr"),
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+    ]
+
+
+def _areas(totals: DataFrame) -> DataFrame:
+    p, n = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
+    return totals.select(
+        F.try_divide(F.col("roc"), p * n).alias("area_roc"),
+        F.try_divide(F.col("pr"), p).alias("area_pr"),
+        F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
+    )
+
+
+def _curve_terms(df: DataFrame, label: str, score: str, n_ranges: int | None) -> DataFrame:
+    """Per distinct score: counts and its ROC and PR area terms."""
     if n_ranges is None:
         # One score range per shuffle partition: each range is one window task.
         n_ranges = min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8), 4096)
@@ -150,21 +203,10 @@ def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ran
     prev_tp, prev_fp = tp - pos, fp - neg
     prec = tp / (tp + fp)
     prev_prec = F.when(prev_tp + prev_fp == 0, prec).otherwise(prev_tp / (prev_tp + prev_fp))
-    terms = running.select(
+    return running.select(
+        "s", "pos", "neg",
         (neg * (tp + prev_tp) / 2.0).alias("roc_t"),
         (pos * (prec + prev_prec) / 2.0).alias("pr_t"),
-        "pos", "neg",
-    )
-    totals = terms.agg(
-        F.sum("roc_t").alias("roc"), F.sum("pr_t").alias("pr"),
-        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-    )
-    p, n = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
-    return totals.select(
-        F.try_divide(F.col("roc"), p * n).alias("area_roc"),
-        F.try_divide(F.col("pr"), p).alias("area_pr"),
-        F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-        F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
     )
 
 

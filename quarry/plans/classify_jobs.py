@@ -164,13 +164,12 @@ def compare_models(train: DataFrame, test: DataFrame | None, models=COMPARISON_M
     try:
         for preset in models:
             model = C.fit(splits["train"], preset, seed)
+            threshold = 0.0 if preset in C.MARGIN_PRESETS else 0.5
             for split, data in splits.items():
-                scored = C.score(model, data, preset)
-                areas = M.curve_areas(scored).first()
-                labels = M.label_metrics(scored).first()
-                rows.append((preset, split, areas["area_roc"], areas["area_pr"], labels["accuracy"],
-                             labels["weighted_precision"], labels["weighted_recall"]))
-                log.info("%s %s: %s %s", preset, split, areas, labels)
+                r = M.score_report(C.score(model, data, preset), threshold).first()
+                rows.append((preset, split, r["area_roc"], r["area_pr"], r["accuracy"],
+                             r["weighted_precision"], r["weighted_recall"]))
+                log.info("%s %s: %s", preset, split, r)
     finally:
         for data in splits.values():
             data.unpersist()

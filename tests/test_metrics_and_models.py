@@ -184,3 +184,18 @@ def test_three_model_report_laws(spark, small_tables, workdir):
             assert 0.0 <= r[c] <= 1.0
         if r["split"] == "test" and n_test >= 1000:
             assert r["accuracy"] >= n_zero / n_test - 0.01
+
+
+def test_score_report_agrees_with_separate_metrics(spark):
+    rng = random.Random(5)
+    labels = [int(rng.random() < 0.3) for _ in range(500)]
+    scores = [round(rng.random(), 2) for _ in labels]
+    df = _scored(spark, labels, scores)
+    report = M.score_report(df, 0.5).first()
+    areas = M.curve_areas(df).first()
+    predicted = df.selectExpr("label", "CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END AS prediction")
+    labels_row = M.label_metrics(predicted).first()
+    assert report["area_roc"] == pytest.approx(areas["area_roc"])
+    assert report["area_pr"] == pytest.approx(areas["area_pr"])
+    for c in ("accuracy", "weighted_precision", "weighted_recall"):
+        assert report[c] == pytest.approx(labels_row[c])
