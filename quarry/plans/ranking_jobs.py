@@ -76,6 +76,11 @@ SELECT item_id, province, CAST(count_if(action IS NOT DISTINCT FROM '2') AS BIGI
 FROM user_actions GROUP BY item_id, province
 """
 
+CATEGORY_PURCHASE_COUNTS_SQL = """
+SELECT cat_id, province, count(*) AS cnt FROM user_actions
+WHERE action = '2' GROUP BY cat_id, province
+"""
+
 ITEM_PURCHASES_OVER_TEN_SQL = """
 SELECT item_id, province, count(*) AS cnt FROM user_actions
 WHERE action = '2' GROUP BY item_id, province HAVING count(*) > 10
@@ -348,6 +353,11 @@ def item_province_purchases_with_zeros(spark: SparkSession, tables: str) -> Data
     return purchase_counts_with_zeros(_table_log(spark, tables)).select("item_id", "province", "cnt")
 
 
+def category_purchase_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases per category and province, listing only pairs with a purchase."""
+    return purchase_counts(_table_log(spark, tables), ("cat_id", "province")).select("cat_id", "province", "cnt")
+
+
 def item_purchase_threshold_report(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Item and province pairs bought more than ``n`` times."""
     counts = purchase_counts(_table_log(spark, tables), ("item_id", "province"))

@@ -29,6 +29,7 @@ SQL_CASES = [
     ("province_top_categories_packed", R.TOP_CATEGORIES_PACKED_SQL),
     ("ranking_packed_text_export", R.PACKED_LINES_SQL),
     ("province_top_bought_categories", R.TOP_BOUGHT_CATEGORIES_SQL),
+    ("category_purchase_counts", R.CATEGORY_PURCHASE_COUNTS_SQL),
 ]
 
 
