@@ -266,12 +266,15 @@ def merge_purchase_counts(spark: SparkSession, log_df: DataFrame, table_root: st
 
     The log is split into batches by the calendar date of ``logged_at`` and
     applied in date order. Applying a day writes the merged table as
-    ``table_root/table/day=<date>``; a stored folder is the record that the
-    day is applied, so a rerun continues after the last applied day and
-    applies none twice. Each day's batch is pre-aggregated once, in a single
-    pass over the log, into ``table_root/batches``. Each merge is one Spark
-    job: a full outer join of the stored table with the day's counts.
-    Returns the table after the last day.
+    ``table_root/table/day=<date>``, derived from the previous day's stored
+    table; a stored folder is the record that the day is applied, so a rerun
+    continues after the last applied day and applies none twice. Days are
+    written in order, so only the newest stored day can be incomplete after
+    a crash; a rerun writes that day again from the day before, which gives
+    the same table. Each day's batch is pre-aggregated once, in a single
+    pass over the log, into ``table_root/batches``; each merge is then one
+    Spark job (a union with the stored table and one aggregation). Returns
+    the table after the last day.
     """
     keys = ["item_id", "province"]
     purchases = log_df.where(F.col("action") == F.lit(ACTION_PURCHASE))
@@ -281,6 +284,8 @@ def merge_purchase_counts(spark: SparkSession, log_df: DataFrame, table_root: st
     staged_path = f"{table_root}/batches"
     table_path = f"{table_root}/table"
     done = _applied_days(spark, table_path)
+    if done:
+        done.discard(max(done))
     per_day.write.mode("overwrite").partitionBy("day").parquet(staged_path)
     staged = spark.read.schema(_DAY_SCHEMA).parquet(staged_path)
     days = sorted(r[0] for r in staged.select("day").distinct().collect())
