@@ -105,12 +105,13 @@ def test_daily_merge_redoes_a_day_left_incomplete(spark, tiny_tables, workdir):
     log = spark.read.parquet(f"{tiny_tables}/user_actions.parquet").select(
         "item_id", "province", "action", "logged_at"
     )
-    days = sorted(r[0] for r in log.select(F.date_format("logged_at", "yyyy-MM-dd")).distinct().collect())
-    early = log.where(F.date_format("logged_at", "yyyy-MM-dd") <= F.lit(days[len(days) // 2]))
+    days = sorted(r[0] for r in log.select(F.to_date("logged_at")).distinct().collect())
+    early = log.where(F.to_date("logged_at") <= F.lit(days[len(days) // 2]))
     root = os.path.join(workdir, "merge")
     S.merge_purchase_counts(spark, early, root)
     # Made-up damage for the test: the newest stored day keeps only a few of its rows.
-    newest = f"{root}/table/day={days[len(days) // 2]}"
+    stored_days = spark.read.parquet(f"{root}/table").select(F.col("day").cast("string")).distinct().collect()
+    newest = f"{root}/table/day={max(r[0] for r in stored_days)}"
     partial = spark.read.parquet(newest).limit(3).collect()
     spark.createDataFrame(partial, S.COUNT_TABLE_SCHEMA).write.mode("overwrite").parquet(newest)
     result = S.merge_purchase_counts(spark, log, root)
