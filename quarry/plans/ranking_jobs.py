@@ -342,14 +342,17 @@ def province_top_bought_categories(spark: SparkSession, tables: str, output: str
 
 
 def item_province_activity_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Logged actions of every kind per item and province."""
     return activity_counts(_table_log(spark, tables)).select("item_id", "province", "cnt")
 
 
 def item_province_purchase_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases per item and province, listing only pairs with a purchase."""
     return purchase_counts(_table_log(spark, tables)).select("item_id", "province", "cnt")
 
 
 def item_province_purchases_with_zeros(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases per item and province over every pair seen, zero when never bought."""
     return purchase_counts_with_zeros(_table_log(spark, tables)).select("item_id", "province", "cnt")
 
 
