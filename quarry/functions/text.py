@@ -15,6 +15,7 @@ BOM = "\ufeff"
 INT_PATTERN = r"^-?[0-9]+$"
 UINT_PATTERN = r"^[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_LIST_PATTERN = r"^-?[0-9]+(\.[0-9]+)?(,-?[0-9]+(\.[0-9]+)?)*$"
 
 
 def clean_line(line: Column) -> Column:

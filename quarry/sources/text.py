@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import (
     DECIMAL_PATTERN,
     INT_PATTERN,
+    NUMBER_LIST_PATTERN,
     UINT_PATTERN,
     clean_line,
     matches,
@@ -263,16 +264,15 @@ def parse_points(lines: DataFrame, keep_line: bool = False) -> Parsed:
     ``keep_line`` also keeps the raw line next to the parsed features.
     """
     body = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), ",+$", "")
-    parts = F.split(body, ",", -1)
-    all_numbers = F.forall(parts, lambda x: x.rlike(DECIMAL_PATTERN))
+    # One pattern for the whole line: decimal numbers separated by commas.
+    all_numbers = matches(body, NUMBER_LIST_PATTERN)
     checks = [(F.length(body) > 0, "empty"), (all_numbers, "not a number")]
     typed = [
         F.col("path"),
         F.col("line_no"),
-        F.transform(F.col("_p"), lambda x: x.try_cast("double")).alias("features"),
+        F.split(body, ",", -1).try_cast("array<double>").alias("features"),
     ] + ([F.col("line")] if keep_line else [])
-    staged = lines.withColumn("_p", parts)
-    return _split(staged, _all(checks), _first_failure(checks), typed)
+    return _split(lines, _all(checks), _first_failure(checks), typed)
 
 
 MAX_BROADCAST_FILES = 100_000
