@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 BOM = "\ufeff"
 
 # Field patterns of the text formats (ASCII digits only).
-INT_PATTERN = r"^-?[0-9]+$"
-UINT_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-NUMBER_LIST_PATTERN = r"^-?[0-9]+(\.[0-9]+)?(,-?[0-9]+(\.[0-9]+)?)*$"
+INT_PATTERN = r"^-?[0-9]+\z"
+UINT_PATTERN = r"^[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+NUMBER_LIST_PATTERN = r"^-?[0-9]+(\.[0-9]+)?(,-?[0-9]+(\.[0-9]+)?)*\z"
 
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and one leading byte-order mark."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, "\r\\z", "")
     return F.regexp_replace(no_cr, "^" + BOM, "")
 
 

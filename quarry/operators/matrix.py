@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import local_frame
 
 # Names "<letter><tag>_<rows>_<cols>", e.g. "M3_3000_4000".
-MATRIX_NAME = r"^([A-Za-z])(.*)_([0-9]+)_([0-9]+)$"
+MATRIX_NAME = r"^([A-Za-z])(.*)_([0-9]+)_([0-9]+)\z"
 
 _TWO_32 = 4294967296
 _LONG_MIN = -(2**63)

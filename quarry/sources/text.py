@@ -120,8 +120,9 @@ def _split(lines: DataFrame, valid: Column, reason: Column, typed: list[Column])
         F.col("path").alias("_src_path"),
         F.col("line_no").alias("_src_line_no"),
         F.col("line").alias("_src_line"),
-        reason.alias("_reason"),
         valid.alias("is_valid"),
+        # The reason is worked out only for the lines that fail.
+        F.when(valid, F.lit(None).cast("string")).otherwise(reason).alias("_reason"),
         *typed,
     )
     good = flagged.where(F.col("is_valid")).select(*names)
@@ -147,6 +148,10 @@ def _field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
+# A valid log line: nine digit fields, any gender field, a non-empty province.
+LOG_LINE_PATTERN = r"^[0-9]+(,[0-9]+){8},[^,]*,[^,]+\z"
+
+
 def parse_log(lines: DataFrame) -> Parsed:
     """Behaviour-log lines into the eleven string fields.
 
@@ -164,7 +169,9 @@ def parse_log(lines: DataFrame) -> Parsed:
         _field(F.col("_p"), i).alias(name) for i, name in enumerate(LOG_FIELDS)
     ]
     staged = lines.withColumn("_p", parts)
-    return _split(staged, _all(checks), _first_failure(checks), typed)
+    # The same rules as one pattern over the whole line, so a valid line costs
+    # a single match; the field-by-field checks only name the failure.
+    return _split(staged, matches(clean, LOG_LINE_PATTERN), _first_failure(checks), typed)
 
 
 def _int_field(value: Column, kind: str) -> tuple[Column, Column]:
@@ -222,8 +229,8 @@ def parse_relation_b(lines: DataFrame) -> Parsed:
     return _split(lines, _all(checks), _first_failure(checks), typed)
 
 
-MATRIX_NAME = r"^(.*)_([0-9]+)_([0-9]+)$"
-MATRIX_LINE = r"^([0-9]+),([0-9]+)\t(-?[0-9]+)$"
+MATRIX_NAME = r"^(.*)_([0-9]+)_([0-9]+)\z"
+MATRIX_LINE = r"^([0-9]+),([0-9]+)\t(-?[0-9]+)\z"
 
 
 def parse_matrix(lines: DataFrame) -> Parsed:
@@ -233,7 +240,7 @@ def parse_matrix(lines: DataFrame) -> Parsed:
     underscores. Indices are 1-based and must lie inside the shape.
     """
     name = base_name(F.col("path"))
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), "\r\\z", "")
     n_rows = F.regexp_extract(name, MATRIX_NAME, 2).try_cast("int")
     n_cols = F.regexp_extract(name, MATRIX_NAME, 3).try_cast("int")
     i = F.regexp_extract(line, MATRIX_LINE, 1).try_cast("int")
@@ -263,7 +270,7 @@ def parse_points(lines: DataFrame, keep_line: bool = False) -> Parsed:
     (``1,2,`` is ``[1, 2]``); every remaining field must be a decimal number.
     ``keep_line`` also keeps the raw line next to the parsed features.
     """
-    body = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), ",+$", "")
+    body = F.regexp_replace(F.regexp_replace(F.col("line"), "\r\\z", ""), ",+\\z", "")
     # One pattern for the whole line: decimal numbers separated by commas.
     all_numbers = matches(body, NUMBER_LIST_PATTERN)
     checks = [(F.length(body) > 0, "empty"), (all_numbers, "not a number")]
