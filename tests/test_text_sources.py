@@ -179,3 +179,10 @@ def test_rankings_do_not_depend_on_partitioning(spark, small_tables):
     base = rows_of(R.top_bought(log))
     assert rows_of(R.top_bought(log.repartition(13))) == base
     assert rows_of(R.top_bought(log.coalesce(1))) == base
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    rel = T.parse_relation_a(_lines(spark, "relations/A-1.txt", ["1,a,2,3.5\r", "2,b,2,3.5\r\r"])).valid
+    assert [r["line_no"] for r in rel.collect()] == [1]
+    log = T.parse_log(_lines(spark, "logs/a.csv", ["1,2,3,4,5,11,11,2,6,1,P\r\r"])).valid.first()
+    assert log["province"] == "P\r"
