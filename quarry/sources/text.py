@@ -331,3 +331,21 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select(
         "path", F.col("length").alias("n_bytes"), "content"
     )
+
+
+def read_relation_a(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Relation A rows of the text files under ``path``, tagged with their file's base name.
+
+    Lines are parsed as in ``parse_relation_a``. With ``strict`` a single
+    malformed line fails the read (raising ``ValueError`` with its location);
+    otherwise malformed lines are left out. Columns: ``file_name, line_no,
+    id, name, age, weight``.
+    """
+    parsed = parse_relation_a(read_lines(spark, path))
+    if strict:
+        bad = parsed.rejected.limit(1).collect()
+        if bad:
+            raise ValueError(f"malformed line {bad[0]['line_no']} in {bad[0]['path']}: {bad[0]['reason']}")
+    return parsed.valid.select(
+        base_name(F.col("path")).alias("file_name"), "line_no", "id", "name", "age", "weight"
+    )

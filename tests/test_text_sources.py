@@ -186,3 +186,19 @@ def test_only_one_trailing_carriage_return_is_dropped(spark):
     assert [r["line_no"] for r in rel.collect()] == [1]
     log = T.parse_log(_lines(spark, "logs/a.csv", ["1,2,3,4,5,11,11,2,6,1,P\r\r"])).valid.first()
     assert log["province"] == "P\r"
+
+
+def test_relation_files_with_provenance_and_strict_mode(spark, workdir):
+    folder = os.path.join(workdir, "relations")
+    os.makedirs(folder)
+    for name, body in {"R": "1,ann,20,55.5\n2,bo,30,60.0\n", "S": "2,bo,30,60.0\n"}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    rows = T.read_relation_a(spark, folder, strict=True)
+    assert sorted((r["file_name"], r["id"]) for r in rows.collect()) == [("R", 1), ("R", 2), ("S", 2)]
+    # A made-up broken line for the test.
+    with open(os.path.join(folder, "T"), "w", encoding="utf-8") as f:
+        f.write("3,cy,4x,1.0\n")
+    assert T.read_relation_a(spark, folder).count() == 3
+    with pytest.raises(ValueError):
+        T.read_relation_a(spark, folder, strict=True)
