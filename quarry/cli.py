@@ -62,6 +62,18 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True)
     s.add_argument("--r-file", default="R")
 
+    s = sub.add_parser("set-op", help="union, intersection or difference of relation files")
+    s.add_argument("--relation", required=True, help="parquet table of relation A rows with file_name")
+    s.add_argument("--op", required=True, choices=["union", "intersect", "difference"])
+    s.add_argument("--left", default="R", help="file name of the first operand")
+    s.add_argument("--right", nargs="*", help="file names of the other operands (default: all others)")
+    s.add_argument("--out", required=True)
+
+    s = sub.add_parser("project", help="distinct values of relation columns")
+    s.add_argument("--relation", required=True)
+    s.add_argument("--columns", required=True, nargs="+")
+    s.add_argument("--out", required=True)
+
     s = sub.add_parser("matrix-product", help="product of two named matrices of a cell table")
     s.add_argument("--cells", required=True)
     s.add_argument("--left", required=True, help="name carrying the shape, e.g. M0_300_400")
@@ -112,6 +124,13 @@ def run(argv: list[str] | None = None) -> None:
         relational_jobs.run_natural_join(spark, args.relation, args.out, args.column, args.a_file, args.body)
     elif job == "difference":
         relational_jobs.run_difference(spark, args.relation, args.out, args.r_file)
+    elif job == "set-op":
+        _set_op(spark, args)
+    elif job == "project":
+        from quarry.operators import relational
+
+        rows = spark.read.parquet(args.relation)
+        relational_jobs.write_rows(relational.project_distinct(rows, *args.columns), args.out, list(args.columns))
     elif job == "matrix-product":
         matrix_jobs.run_matrix_product(spark, args.cells, args.left, args.right, args.out, not args.sparse)
     elif job == "kmeans":
@@ -124,6 +143,23 @@ def run(argv: list[str] | None = None) -> None:
         classify_jobs.run_model_report(spark, args.train, args.test, args.out)
 
 
+def _set_op(spark, args) -> None:
+    from pyspark.sql import functions as F
+
+    from quarry.operators import relational
+    from quarry.plans import relational_jobs
+
+    rows = spark.read.parquet(args.relation)
+    cols = relational_jobs.A_COLUMNS
+    left = rows.where(F.col("file_name") == args.left).select(*cols)
+    if args.right:
+        others = [rows.where(F.col("file_name") == name).select(*cols) for name in args.right]
+    else:
+        others = [rows.where(F.col("file_name") != args.left).select(*cols)]
+    fn = {"union": relational.union, "intersect": relational.intersect, "difference": relational.difference}
+    relational_jobs.write_rows(fn[args.op](left, *others), args.out, cols)
+
+
 def main() -> None:
     run(sys.argv[1:])
     build_session().stop()

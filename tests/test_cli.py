@@ -38,3 +38,18 @@ def test_kmeans_and_classifiers_from_files(spark, tiny_tables, workdir):
     report = spark.read.parquet(os.path.join(workdir, "report"))
     assert report.count() == 6
     assert report.where("area_roc < 0 OR area_roc > 1 OR accuracy < 0 OR accuracy > 1").count() == 0
+
+
+def test_set_operations_and_projection_from_the_command_line(spark, tiny_tables, workdir):
+    from quarry.operators import relational as rel
+    from quarry.plans import relational_jobs as J
+
+    table = f"{tiny_tables}/roster_rows.parquet"
+    rows = spark.read.parquet(table)
+    out = os.path.join(workdir, "inter")
+    cli.run(["set-op", "--relation", table, "--op", "intersect", "--left", "R", "--right", "S", "--out", out])
+    expected = rel.intersect(J._file(rows, "R"), J._file(rows, "S"))
+    assert rows_of(spark.read.parquet(f"{out}/table")) == rows_of(expected)
+    out = os.path.join(workdir, "names")
+    cli.run(["project", "--relation", table, "--columns", "name", "--out", out])
+    assert spark.read.text(f"{out}/text").count() == rows.select("name").distinct().count()
