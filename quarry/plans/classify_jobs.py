@@ -26,7 +26,7 @@ REPORT_MODELS = ("entropy_tree", "forest_20", "boosted_100")
 
 # Expected results as SQL (DuckDB dialect).
 EXAMPLE_PROFILE_SQL = """
-SELECT column_name, n_rows, n_null, n_null > 0 AS has_missing
+SELECT column_name, n_rows, CAST(n_null AS BIGINT) AS n_null, n_null > 0 AS has_missing
 FROM (SELECT count(*) AS n_rows,
              count_if(user_id IS NULL) AS user_id, count_if(age_range IS NULL) AS age_range,
              count_if(gender IS NULL) AS gender, count_if(merchant_id IS NULL) AS merchant_id,
@@ -69,13 +69,13 @@ s AS (SELECT p.*,
 
 NAIVE_BAYES_TEST_SCORES_SQL = _NAIVE_BAYES_LOG_ODDS + """
 SELECT user_id, merchant_id, CAST(label AS DOUBLE) AS label,
-       CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction, 1.0 / (1.0 + exp(s0 - s1)) AS score
+       CAST(CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction, 1.0 / (1.0 + exp(s0 - s1)) AS score
 FROM s WHERE split = 'test'
 """
 
 NAIVE_BAYES_ALL_SCORES_SQL = _NAIVE_BAYES_LOG_ODDS + """
 SELECT user_id, age_range, gender, merchant_id, label, split,
-       CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction, 1.0 / (1.0 + exp(s0 - s1)) AS score
+       CAST(CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction, 1.0 / (1.0 + exp(s0 - s1)) AS score
 FROM s
 """
 

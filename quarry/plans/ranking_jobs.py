@@ -144,7 +144,7 @@ FROM ({_PACKED_RANKS.format(key="item_id")}) r WHERE rnk <= 10 GROUP BY province
 """
 
 LOG_PROFILE_SQL = """
-SELECT column_name, n_rows, n_null, n_null > 0 AS has_missing
+SELECT column_name, n_rows, CAST(n_null AS BIGINT) AS n_null, n_null > 0 AS has_missing
 FROM (SELECT count(*) AS n_rows,
              count_if(user_id IS NULL) AS user_id, count_if(item_id IS NULL) AS item_id,
              count_if(cat_id IS NULL) AS cat_id, count_if(seller_id IS NULL) AS seller_id,
