@@ -179,6 +179,12 @@ def _int_field(value: Column, kind: str) -> tuple[Column, Column]:
     return matches(value, INT_PATTERN) & cast.isNotNull(), cast
 
 
+# Whole-line patterns of the relation formats; the numeric fields must also
+# fit their types (64-bit ids, 32-bit ages and genders).
+RELATION_A_PATTERN = r"^-?[0-9]+,[^,]*,-?[0-9]+,-?[0-9]+(\.[0-9]+)?\z"
+RELATION_B_PATTERN = r"^-?[0-9]+,-?[0-9]+,-?[0-9]+(\.[0-9]+)?\z"
+
+
 def parse_relation_a(lines: DataFrame) -> Parsed:
     """Relation A lines ``id,name,age,weight`` with strict typing.
 
@@ -186,7 +192,8 @@ def parse_relation_a(lines: DataFrame) -> Parsed:
     minus sign, ASCII digits), weight a decimal number; the name is any text
     and an empty name stays an empty string.
     """
-    parts = split_fields(clean_line(F.col("line")))
+    clean = clean_line(F.col("line"))
+    parts = split_fields(clean)
     id_ok, id_v = _int_field(_field(parts, 0), "bigint")
     age_ok, age_v = _int_field(_field(parts, 2), "int")
     w_ok = matches(_field(parts, 3), DECIMAL_PATTERN)
@@ -196,6 +203,7 @@ def parse_relation_a(lines: DataFrame) -> Parsed:
         (age_ok, "bad age"),
         (w_ok, "bad weight"),
     ]
+    valid = matches(clean, RELATION_A_PATTERN) & id_v.isNotNull() & age_v.isNotNull()
     typed = [
         F.col("path"),
         F.col("line_no"),
@@ -204,12 +212,13 @@ def parse_relation_a(lines: DataFrame) -> Parsed:
         age_v.alias("age"),
         _field(parts, 3).try_cast("double").alias("weight"),
     ]
-    return _split(lines, _all(checks), _first_failure(checks), typed)
+    return _split(lines, valid, _first_failure(checks), typed)
 
 
 def parse_relation_b(lines: DataFrame) -> Parsed:
     """Relation B lines ``id,gender,height`` with strict typing."""
-    parts = split_fields(clean_line(F.col("line")))
+    clean = clean_line(F.col("line"))
+    parts = split_fields(clean)
     id_ok, id_v = _int_field(_field(parts, 0), "bigint")
     g_ok, g_v = _int_field(_field(parts, 1), "int")
     h_ok = matches(_field(parts, 2), DECIMAL_PATTERN)
@@ -219,6 +228,7 @@ def parse_relation_b(lines: DataFrame) -> Parsed:
         (g_ok, "bad gender"),
         (h_ok, "bad height"),
     ]
+    valid = matches(clean, RELATION_B_PATTERN) & id_v.isNotNull() & g_v.isNotNull()
     typed = [
         F.col("path"),
         F.col("line_no"),
@@ -226,7 +236,7 @@ def parse_relation_b(lines: DataFrame) -> Parsed:
         g_v.alias("gender"),
         _field(parts, 2).try_cast("double").alias("height"),
     ]
-    return _split(lines, _all(checks), _first_failure(checks), typed)
+    return _split(lines, valid, _first_failure(checks), typed)
 
 
 MATRIX_NAME = r"^(.*)_([0-9]+)_([0-9]+)\z"
