@@ -316,11 +316,14 @@ def parse_examples(lines: DataFrame, columns=EXAMPLE_COLUMNS) -> Parsed:
     parts = split_fields(F.col("_c"))
     checks = [(F.size(parts) == len(columns), "field count")]
     typed = [F.col("path"), F.col("line_no")]
+    # The whole line as digit fields, and every value within its type.
+    valid = matches(F.col("_c"), "^[0-9]+(,[0-9]+){%d}\\z" % (len(columns) - 1))
     for i, (name, kind) in enumerate(columns):
         value = _field(parts, i)
         checks.append((matches(value, UINT_PATTERN) & value.try_cast(kind).isNotNull(), f"bad {name}"))
         typed.append(value.try_cast(kind).alias(name))
-    return _split(data, _all(checks), _first_failure(checks), typed)
+        valid = valid & value.try_cast(kind).isNotNull()
+    return _split(data, valid, _first_failure(checks), typed)
 
 
 def whole_files(lines: DataFrame) -> DataFrame:
