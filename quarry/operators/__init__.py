@@ -1,0 +1 @@
+"""Table-level operators that take and return DataFrames."""

@@ -1,0 +1 @@
+"""Whole jobs and the queries over a folder of parquet tables."""

@@ -1,0 +1 @@
+"""Readers and writers: parquet tables, raw text lines and their parsers, text sinks."""

@@ -1,0 +1 @@
+"""Incremental jobs: Structured Streaming reports and the day-by-day merge."""
