@@ -134,3 +134,12 @@ def test_count_by_keep_zero_counts_null_predicate_as_false(spark):
     df = spark.createDataFrame([("a", None), ("a", "2"), ("b", "0")], "k string, action string")
     got = rows_of(ranking.count_by(df, "k", where=F.col("action") == "2", keep_zero=True))
     assert got == [("a", 1), ("b", 0)]
+
+
+def test_tuple_and_long_lines_write_null_keys(spark):
+    log = _log(spark, [("x", "c", None, "0", None)] * 2 + [("y", "c", "7", "0", "P")])
+    fields = R.log_fields(log)
+    tuples = sorted(r["line"] for r in R.brand_tuple_lines(R.brand_ranking(fields)).collect())
+    assert tuples == ["(7,1)", "(null,2)"]
+    purchases = R.log_fields(_log(spark, [(None, "c", "b", "2", None)]))
+    assert [r["line"] for r in R.long_ranking_lines(R.top_bought(purchases)).collect()] == [",\t1"]
