@@ -110,9 +110,11 @@ def test_scan_reads_only_needed_columns_with_pushed_filter(spark, tiny_tables):
     assert "ReadSchema: struct<item_id:string,action:string,province:string>" in plan
 
 
-def test_approximate_top_k_stays_within_its_error_bound(spark, small_tables):
-    approx = R.approx_province_top_bought(spark, small_tables).collect()
-    exact = R.purchase_counts(R._table_log(spark, small_tables), ("province", "item_id")).collect()
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approximate_top_k_stays_within_its_error_bound(spark, small_tables, odd_tables, which):
+    tables = small_tables if which == "small" else odd_tables
+    approx = R.approx_province_top_bought(spark, tables).collect()
+    exact = R.purchase_counts(R._table_log(spark, tables), ("province", "item_id")).collect()
     counts = {(r["province"], r["item_id"]): r["cnt"] for r in exact}
     totals: dict = {}
     for (p, _), c in counts.items():
