@@ -155,3 +155,18 @@ def test_seeded_job_runs_from_the_seeded_centres(spark, small_tables, workdir):
         c.center for c in seeded]
     direct = K.kmeans(CJ._valid(CJ._points(spark, small_tables)), seeded, CJ.ROUNDS, CJ.DIM)
     assert rows_of(labels) == rows_of(direct.labels.select("point_id", "cluster_id"))
+
+
+def test_distance_table_laws_on_the_tables(spark, small_tables):
+    dist = CJ.euclidean_distances(spark, small_tables)
+    assert dist.where("distance < 0 OR distance IS NULL").count() == 0
+    centres = {c.cluster_id: c.center for c in K.collect_centres(CJ._centres(spark, small_tables))}
+    points = {r["point_id"]: r["features"] for r in CJ._valid(CJ._points(spark, small_tables)).limit(20).collect()}
+    for r in dist.where(dist.point_id.isin(list(points))).collect():
+        want = math.sqrt(sum((a - b) ** 2 for a, b in zip(points[r["point_id"]], centres[r["cluster_id"]])))
+        assert r["distance"] == pytest.approx(want, rel=1e-12, abs=1e-12)
+    # A point placed on a centre is at distance 0 from it.
+    on_centre = spark.createDataFrame([(0, list(centres[1]))], "point_id bigint, features array<double>")
+    got = {r["cluster_id"]: r["distance"] for r in K.distance_table(on_centre, K.collect_centres(
+        CJ._centres(spark, small_tables))).collect()}
+    assert got[1] == 0.0 and all(d > 0 for c, d in got.items() if c != 1)
