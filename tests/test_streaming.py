@@ -116,3 +116,9 @@ def test_daily_merge_redoes_a_day_left_incomplete(spark, tiny_tables, workdir):
     spark.createDataFrame(partial, S.COUNT_TABLE_SCHEMA).write.mode("overwrite").parquet(newest)
     result = S.merge_purchase_counts(spark, log, root)
     assert_matches_sql(result, tiny_tables, S.PURCHASE_COUNTS_LAST_SEEN_SQL)
+
+
+def test_streamed_table_queries_on_odd_rows(spark, odd_tables):
+    assert_matches_sql(S.streaming_province_top_bought(spark, odd_tables), odd_tables, ranking_jobs.TOP_BOUGHT_ITEMS_SQL)
+    assert_matches_sql(S.streaming_daily_purchase_counts(spark, odd_tables), odd_tables, S.DAILY_PURCHASES_SQL)
+    assert_matches_sql(S.streaming_centre_fold(spark, odd_tables), odd_tables, CJ.FOLD_POINTS_SQL)
