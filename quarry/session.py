@@ -7,7 +7,7 @@ cluster must be shared storage that every executor and the driver can read.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -46,34 +46,22 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session.
+    """Return the shared folder for intermediate tables.
 
-    The folder comes from ``spark.checkpoint.dir`` (or one already given to
-    ``SparkContext.setCheckpointDir``). In local mode, where no shared storage
-    is needed, a fresh temporary folder is used when neither is set; on a
-    cluster an unset folder is an error, because machine-local paths are not
-    visible to other executors.
+    This is ``spark.checkpoint.dir`` of the session, or the folder given to
+    ``SparkContext.setCheckpointDir``. If neither is set, a local session gets
+    a new temporary folder; a cluster needs one that all executors share.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at shared storage"
-            )
-        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder when building the session")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-checkpoints-"))
+        root = context.getCheckpointDir()
     return root
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused folder path under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" in root and not root.startswith("file:"):
-        return root.rstrip("/") + "/quarry/" + name
-    local = root[len("file:"):] if root.startswith("file:") else root
-    return os.path.join(local, "quarry", name)
+    return f"{checkpoint_root(spark).rstrip('/')}/quarry/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -10,4 +10,4 @@ def test_scratch_folders_live_under_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir")
     a, b = scratch_dir(spark, "job"), scratch_dir(spark, "job")
     assert a != b
-    assert a.startswith(root.replace("file:", "")) and "/quarry/job-" in a
+    assert a.startswith(root) and "/quarry/job-" in a
