@@ -33,7 +33,7 @@ from quarry.llm.arrays import GOLDEN, mix, portions, span_hashes
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 UNKNOWN = 255
 BETWEEN_TEXTS = 0x110000
-MAX_KNOWN_PIECES = 1 << 20
+MAX_KNOWN_PIECES = 1 << 19
 LONG_PIECE = 4096
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -56,7 +56,7 @@ def byte_letters() -> list[str]:
 
 
 class ByteBpe:
-    """Encoder and decoder of one vocabulary, with the pieces seen so far."""
+    """Encoder of one vocabulary, with the pieces seen so far."""
 
     def __init__(self, vocabulary: str) -> None:
         """``vocabulary`` is the text of a tokenizers file.
@@ -80,8 +80,7 @@ class ByteBpe:
         self.kinds = np.full(BETWEEN_TEXTS + 1, UNKNOWN, np.uint8)
         self.kinds[BETWEEN_TEXTS] = END
         self.forget()
-        self._prepare_decoding()
-        ranks = {r: i for i, r in enumerate(self.raw) if self.library.id_to_token(i) not in self.specials}
+        ranks = {r: i for i, r in enumerate(TokenBytes(vocabulary).raw) if self.library.id_to_token(i) not in self.specials}
         self.merge_piece = tiktoken.Encoding(
             "pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
@@ -207,25 +206,27 @@ class ByteBpe:
         ids = self.ids[np.repeat(first - after[:-1], size) + np.arange(after[-1])]
         return ids, np.append(0, after[np.searchsorted(begin, text_ends)])
 
-    # Decoding
 
-    def _prepare_decoding(self) -> None:
+class TokenBytes:
+    """The bytes of every token of a vocabulary, for decoding."""
+
+    def __init__(self, vocabulary: str) -> None:
+        parts = json.loads(vocabulary)
         back = {letter: byte for byte, letter in enumerate(byte_letters())}
-        size = self.library.get_vocab_size()
-        tokens = [self.library.id_to_token(i) or "" for i in range(size)]
-        special = set(self.specials)
-        self.raw = [t.encode() if t in special else bytes(back[c] for c in t) for t in tokens]
-        self.token_bytes = np.frombuffer(b"".join(self.raw), np.uint8)
-        self.token_first = np.append(0, np.cumsum([len(r) for r in self.raw]))
+        special = {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+        tokens = {i: bytes(back[c] for c in t) for t, i in parts["model"]["vocab"].items() if i not in special} | special
+        self.raw = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.bytes = np.frombuffer(b"".join(self.raw), np.uint8)
+        self.first = np.append(0, np.cumsum([len(r) for r in self.raw]))
 
     def decode(self, ids: np.ndarray) -> str:
-        first = self.token_first[ids]
-        size = self.token_first[ids.astype(np.int64) + 1] - first
-        after = np.cumsum(size)
         if not len(ids):
             return ""
+        first = self.first[ids]
+        size = self.first[ids.astype(np.int64) + 1] - first
+        after = np.cumsum(size)
         places = np.repeat(first - (after - size), size) + np.arange(after[-1])
-        return self.token_bytes[places].tobytes().decode("utf-8", "replace")
+        return self.bytes[places].tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -234,6 +235,11 @@ def codec(vocabulary: str) -> ByteBpe:
     return ByteBpe(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(vocabulary: str) -> TokenBytes:
+    return TokenBytes(vocabulary)
+
+
 def read_vocabulary(path: str | None) -> str:
     with open(path or default_vocabulary(), encoding="utf-8") as file:
         return file.read()
@@ -267,9 +273,9 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     at = encoded.columns.index("ids")
 
     def run(batches):
-        bpe = codec(shared.value)
-        for part in portions(batches, at, 16 << 20):
-            texts = [None if raw is None else bpe.decode(np.frombuffer(raw, "<u4")) for raw in part.column(at).to_pylist()]
+        tokens = token_bytes(shared.value)
+        for part in portions(batches, at):
+            texts = [None if raw is None else tokens.decode(np.frombuffer(raw, "<u4")) for raw in part.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", StringType())]))
