@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from quarry.llm.arrays import GOLDEN, mix, portions, shingles, utf8, word_hashes
 from quarry.llm.components import connected_components
+from quarry.llm.filters import likely_members
 from quarry.plans.common import materialize
 from quarry.session import scratch_dir
 
@@ -141,11 +142,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     banded = materialize(texts.select("node", band_keys("text").alias("bands")), scratch_dir(spark, "bands"))
     pairs = materialize(candidate_pairs(banded), scratch_dir(spark, "pairs"))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    kept = materialize(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]), scratch_dir(spark, "texts"))
+    kept = materialize(likely_members(texts, "node", involved).join(involved, "node", "left_semi").dropDuplicates(["node"]), scratch_dir(spark, "texts"))
     compared = (pairs.join(kept.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
                 .join(kept.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"))
-    links = compared.select("a", "b", similarity("left", "right").alias("similarity")).where(F.col("similarity") >= threshold)
-    groups = connected_components(links.select("a", "b"))
+    alike = compared.select("a", "b", similarity("left", "right").alias("similarity"))
+    links = materialize(alike.where(F.col("similarity") >= threshold), scratch_dir(spark, "links"))
+    groups = connected_components(links)
     members = docs.select("doc_id", text_key().alias("node")).join(groups, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("component"))
     names = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
