@@ -83,7 +83,7 @@ def with_next(docs: DataFrame, columns: dict[str, str], prepare=lambda df: df) -
     turned = docs.withColumn("turn", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("place", F.col("turn").cast("double"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION
     cuts = turned.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    dealt = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="place", outputCol="range").transform(turned)
+    dealt = Bucketizer(splits=[-float("inf"), *sorted({0.0, *cuts}), float("inf")], inputCol="place", outputCol="range").transform(turned)
     firsts = sorted(dealt.groupBy("range").agg(F.min("turn")).collect())
     visits = [(turn, firsts[i - 1][0]) for i, (_, turn) in enumerate(firsts)]
     # One row per range, whose number follows the shuffle partitions.

@@ -25,6 +25,7 @@ from quarry.session import scratch_dir
 RESOLUTIONS = (4, 16)
 QUERY_BLOCK = 8192
 STEP = 1024
+LEAST, MOST = -(1 << 63), (1 << 63) - 1
 
 
 def summary(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -43,7 +44,8 @@ def best_scores(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: in
     large = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1] >= 2.0 ** 53
     order = np.argsort(ids, kind="stable")
     if large:
-        exact = queries.astype(object) @ vectors[order].astype(object).T
+        whole = np.vectorize(int, otypes=[object])
+        exact = whole(queries) @ whole(vectors[order]).T
         rows = [(q, order[c], s[c]) for q, s in enumerate(exact) for c in sorted(range(len(order)), key=lambda c, s=s: (-s[c], c))[:k]]
         q, v, s = zip(*rows, strict=True) if rows else ((), (), ())
         return np.array(q, int), np.array(v, int), np.array(s, object)
@@ -104,7 +106,7 @@ def highest_products(vectors: DataFrame, is_query: F.Column, k: int = 20, scale:
     ``score``. Rows without id and vectors that are null, empty or hold null
     or non-finite components take no part. Only vectors of the same length are
     compared. Of repeated rows each is a candidate, and each query row gets
-    its own answer.
+    its own answer. Scores outside the range of a long are shown as its ends.
     """
     spark = vectors.sparkSession
     usable = vectors.where("vec_id is not null").select("vec_id", scaled(F.col("embedding"), scale).alias("vector")).where("vector is not null")
@@ -125,7 +127,7 @@ def highest_products(vectors: DataFrame, is_query: F.Column, k: int = 20, scale:
                 own = (ids[v] == asked[q]) & (data[v] == wanted[q]).all(1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(q), row["block"])), pa.array(q), pa.array(asked[q]), pa.array(ids[v]),
-                     pa.array([int(s) for s in score], pa.int64()), pa.array(own)],
+                     pa.array([max(LEAST, min(MOST, int(s))) for s in score], pa.int64()), pa.array(own)],
                     ["block", "place", "query_id", "vec_id", "score", "own"])
 
     found = meetings.select("block", "width", "ids", "data", "query_ids", "query_data").mapInArrow(
