@@ -84,10 +84,11 @@ def with_next(docs: DataFrame, columns: dict[str, str], prepare=lambda df: df) -
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION
     cuts = turned.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
     dealt = Bucketizer(splits=[-float("inf"), *sorted({0.0, *cuts}), float("inf")], inputCol="place", outputCol="range").transform(turned)
+    dealt = dealt.withColumn("range", F.col("range").cast("int"))
     firsts = sorted(dealt.groupBy("range").agg(F.min("turn")).collect())
     visits = [(turn, firsts[i - 1][0]) for i, (_, turn) in enumerate(firsts)]
     # One row per range, whose number follows the shuffle partitions.
-    visiting = F.broadcast(spark.createDataFrame(visits, "turn long, visited double"))
+    visiting = F.broadcast(spark.createDataFrame(visits, "turn long, visited int"))
     stops = F.array(F.struct(F.col("range").alias("at"), F.lit(False).alias("guest")), F.struct(F.col("visited").alias("at"), F.lit(True).alias("guest")))
     placed = (dealt.join(visiting, "turn", "left").withColumn("stop", F.explode(F.filter(stops, lambda s: s["at"].isNotNull())))
               .withColumn("at", F.col("stop.at")).withColumn("guest", F.col("stop.guest")).drop("stop", "range", "visited", "place"))
