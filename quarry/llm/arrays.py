@@ -80,7 +80,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def portions(batches: Iterable[pa.RecordBatch], text: int = -1, size: int = SEGMENT) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], text: int = -1, size: int = SEGMENT // 2) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``size`` bytes of text, or one longer row."""
     for batch in batches:
         if not batch.num_rows:

@@ -33,7 +33,7 @@ from quarry.llm.arrays import GOLDEN, mix, portions, span_hashes
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 UNKNOWN = 255
 BETWEEN_TEXTS = 0x110000
-MAX_KNOWN_PIECES = 1 << 19
+MAX_KNOWN_PIECES = 1 << 18
 LONG_PIECE = 4096
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
