@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--points", required=True, help="parquet table with point_id and features")
     s.add_argument("--centres", help="parquet table of starting centres")
     s.add_argument("--k", type=int, help="number of seeded centres when --centres is not given")
+    s.add_argument("--dim", type=int, help="number of coordinates of a point, needed with --k")
     s.add_argument("--seed", type=int, default=42)
     s.add_argument("--rounds", type=int, default=5)
     s.add_argument("--label-with", default="previous", choices=["previous", "final"])
@@ -136,7 +137,7 @@ def run(argv: list[str] | None = None) -> None:
     elif job == "kmeans":
         points = spark.read.parquet(args.points)
         centres = spark.read.parquet(args.centres) if args.centres else None
-        cluster_jobs.run_kmeans(spark, points, args.out, args.rounds, centres, args.k, args.seed, args.label_with)
+        cluster_jobs.run_kmeans(spark, points, args.out, args.rounds, centres, args.k, args.dim, args.seed, args.label_with)
     elif job == "classifiers":
         classify_jobs.run_classifier_comparison(spark, args.train, args.test, args.out)
     elif job == "model-report":

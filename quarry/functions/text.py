@@ -15,7 +15,7 @@ BOM = "\ufeff"
 INT_PATTERN = r"^-?[0-9]+\z"
 UINT_PATTERN = r"^[0-9]+\z"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
-NUMBER_LIST_PATTERN = r"^-?[0-9]+(\.[0-9]+)?(,-?[0-9]+(\.[0-9]+)?)*\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_line(line: Column) -> Column:

@@ -40,6 +40,10 @@ PRESETS = {
                                     "lossType": "logistic"}),
 }
 
+# Trees join sibling leaves that predict the same class. With a rare class that leaves a
+# single node, so these presets weigh both classes alike and correct the scores afterwards.
+BALANCED_PRESETS = {"entropy_tree"}
+
 # Presets whose score is a margin rather than a probability.
 MARGIN_PRESETS = {"linear_svm"}
 
@@ -93,7 +97,14 @@ def estimator(preset: str, seed: int = SEED, **overrides):
 def fit(train: DataFrame, preset: str, seed: int = SEED, **overrides) -> Model:
     """Fit a preset on assembled rows (array or vector features)."""
     data = train if dict(train.dtypes)["features"] == "vector" else with_vector(train)
-    return estimator(preset, seed, **overrides).fit(data)
+    if preset not in BALANCED_PRESETS:
+        return estimator(preset, seed, **overrides).fit(data)
+    negative, positive = data.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    weight = negative / positive if negative and positive else 1.0
+    weighted = data.withColumn("weight", F.when(F.col("label") == 1, weight).otherwise(1.0))
+    model = estimator(preset, seed, weightCol="weight", **overrides).fit(weighted)
+    model.positive_weight = weight
+    return model
 
 
 def score(model: Model, df: DataFrame, preset: str) -> DataFrame:
@@ -111,7 +122,9 @@ def score(model: Model, df: DataFrame, preset: str) -> DataFrame:
         s = vector_to_array(F.col("rawPrediction"))[1]
         pred = F.when(s > 0, F.lit(1.0)).otherwise(F.lit(0.0))
     else:
-        s = vector_to_array(F.col("probability"))[1]
+        p = vector_to_array(F.col("probability"))[1]
+        weight = getattr(model, "positive_weight", 1.0)
+        s = p if weight == 1.0 else p / (p + (1 - p) * weight)
         pred = F.when(s > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
     keep = [c for c in out.columns if c not in model_cols]
     return out.select(*keep, s.alias("score"), pred.alias("prediction"))

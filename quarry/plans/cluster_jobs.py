@@ -206,6 +206,7 @@ def run_kmeans(
     rounds: int = ROUNDS,
     centres: DataFrame | None = None,
     k: int | None = None,
+    dim: int | None = None,
     seed: int = 42,
     label_with: str = "previous",
     line: str | None = None,
@@ -213,19 +214,16 @@ def run_kmeans(
 ) -> K.KMeansResult:
     """Whole k-means job.
 
-    Starts from ``centres`` (or ``k`` seeded points), runs ``rounds`` rounds,
+    Starts from ``centres`` (or ``k`` seeded points of ``dim`` coordinates), runs ``rounds`` rounds,
     writes round r's centres to ``output/centres/round=<r>`` (``round=0``
     holds the start) and the labelled points to ``output/labelled`` as
     ``<input line><TAB><cluster id>``. Points of the wrong length or holding
     NULL or NaN are skipped and counted in the log.
     """
     if centres is None:
-        if k is None:
-            raise ValueError("give starting centres or k")
-        dim_rows = points.where(F.col("features").isNotNull()).select(F.size("features")).limit(1).collect()
-        if not dim_rows:
-            raise ValueError("no points")
-        centres = K.seed_centres(_valid(points, dim_rows[0][0]), k, seed)
+        if k is None or dim is None:
+            raise ValueError("give starting centres, or k and the number of coordinates")
+        centres = K.seed_centres(_valid(points, dim), k, seed)
     start = K.collect_centres(centres)
     dim = len(start[0].center)
     valid = K.valid_points(points, dim)
@@ -256,7 +254,7 @@ def kmeans_seeded_job(spark: SparkSession, tables: str, output: str | None = Non
                       seed: int = 42) -> DataFrame:
     """Five rounds from ``k`` centres drawn from the valid points by a seeded hash."""
     out = output_or_scratch(spark, output, "kmeans-seeded")
-    result = run_kmeans(spark, _points(spark, tables), out, ROUNDS, k=k, seed=seed)
+    result = run_kmeans(spark, _points(spark, tables), out, ROUNDS, k=k, dim=DIM, seed=seed)
     return result.labels.select("point_id", "cluster_id")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import (
     DECIMAL_PATTERN,
     INT_PATTERN,
-    NUMBER_LIST_PATTERN,
+    NUMBER_PATTERN,
     UINT_PATTERN,
     clean_line,
     matches,
@@ -281,8 +281,8 @@ def parse_points(lines: DataFrame, keep_line: bool = False) -> Parsed:
     ``keep_line`` also keeps the raw line next to the parsed features.
     """
     body = F.regexp_replace(F.regexp_replace(F.col("line"), "\r\\z", ""), ",+\\z", "")
-    # One pattern for the whole line: decimal numbers separated by commas.
-    all_numbers = matches(body, NUMBER_LIST_PATTERN)
+    # Field by field: one pattern for a whole line would recurse once per number.
+    all_numbers = F.forall(F.split(body, ",", -1), lambda x: matches(x, NUMBER_PATTERN))
     checks = [(F.length(body) > 0, "empty"), (all_numbers, "not a number")]
     typed = [
         F.col("path"),
@@ -292,8 +292,6 @@ def parse_points(lines: DataFrame, keep_line: bool = False) -> Parsed:
     return _split(lines, _all(checks), _first_failure(checks), typed)
 
 
-MAX_BROADCAST_FILES = 100_000
-
 EXAMPLE_COLUMNS = (("user_id", "bigint"), ("age_range", "int"), ("gender", "int"),
                    ("merchant_id", "int"), ("label", "int"))
 
@@ -307,10 +305,7 @@ def parse_examples(lines: DataFrame, columns=EXAMPLE_COLUMNS) -> Parsed:
     """
     clean = lines.withColumn("_c", clean_line(F.col("line")))
     headers = clean.where(F.col("line_no") == 1).select(F.col("path").alias("_hp"), F.col("_c").alias("_h"))
-    # One header per file: broadcast it when the file count is proven small,
-    # so the data lines are matched without being shuffled.
-    if headers.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
+    # One header per file; adaptive execution sends them to all tasks if they are small enough.
     joined = clean.join(headers, clean["path"] == headers["_hp"], "left")
     data = joined.where(~F.coalesce(F.col("_c") == F.col("_h"), F.lit(False)))
     parts = split_fields(F.col("_c"))

@@ -154,7 +154,7 @@ def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool
     straight from a text file stream, numbered per micro-batch.
 
     Each batch's rows are written under its own ``batch_id`` partition of
-    ``output/log`` and ``output/quarantine`` (replaced on replay), so no
+    ``output/lines`` (replaced on replay), so no
     line is lost or written twice. Returns the whole log table.
     """
     spark = lines_stream.sparkSession

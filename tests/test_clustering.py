@@ -170,3 +170,13 @@ def test_distance_table_laws_on_the_tables(spark, small_tables):
     got = {r["cluster_id"]: r["distance"] for r in K.distance_table(on_centre, K.collect_centres(
         CJ._centres(spark, small_tables))).collect()}
     assert got[1] == 0.0 and all(d > 0 for c, d in got.items() if c != 1)
+
+
+def test_seeded_kmeans_ignores_a_short_first_point(spark, workdir):
+    """The number of coordinates is given, so an odd first row changes no label."""
+    from quarry.plans import cluster_jobs
+
+    rows = [(0, [1.0] * 5)] + [(i, [float(i % 7), float(i % 3)] * 3) for i in range(1, 200)]
+    points = spark.createDataFrame(rows, "point_id long, features array<double>").coalesce(1)
+    result = cluster_jobs.run_kmeans(spark, points, f"{workdir}/out", 2, k=3, dim=6)
+    assert result.labels.count() == 199

@@ -135,6 +135,7 @@ def test_naive_bayes_scores_follow_the_closed_form(spark, small_tables):
 @pytest.mark.parametrize("query,floor", [
     (CJ.fit_logistic_regression, 0.58),
     (CJ.fit_decision_tree, 0.64),
+    (CJ.fit_entropy_tree_5_bins, 0.56),
     (CJ.fit_random_forest, 0.62),
 ])
 def test_models_learn_the_planted_signal(spark, small_tables, query, floor):

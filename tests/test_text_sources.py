@@ -202,3 +202,11 @@ def test_relation_files_with_provenance_and_strict_mode(spark, workdir):
     assert T.read_relation_a(spark, folder).count() == 3
     with pytest.raises(ValueError):
         T.read_relation_a(spark, folder, strict=True)
+
+
+def test_a_point_line_of_many_numbers(spark, workdir):
+    """Lines are checked number by number, whatever their length."""
+    from quarry.sources import text
+
+    spark.range(1).selectExpr("'p' AS path", "1L AS line_no", "array_join(transform(sequence(1, 20000), x -> '1.5'), ',') AS line").write.parquet(f"{workdir}/lines")
+    assert len(text.parse_points(spark.read.parquet(f"{workdir}/lines")).valid.first()["features"]) == 20_000
