@@ -8,22 +8,27 @@ micro-batch to its own folder (see ``quarry.streaming.versioned``). No watermark
 late rows count however late they arrive, and the state is bounded by the
 number of keys, not by time.
 
-``merge_purchase_counts`` is the batch counterpart: it merges one arrival
-day at a time into a stored table and records each applied day.
+Each job reads what has landed and returns the result. With
+``available_now=False`` it keeps waiting for new files and returns the running
+query instead, to be watched or stopped.
+
+``merge_purchase_counts`` is the batch counterpart: it merges new arrival days
+into a stored table and records the days it applied.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import clustering as K
 from quarry.operators import ranking
-from quarry.plans.common import log, output_or_scratch
+from quarry.plans.common import log, materialize, output_or_scratch
 from quarry.sources.tables import ACTION_PURCHASE, LOG_FIELDS, local_frame, log_fields
 from quarry.sources.text import number_lines, parse_log
 from quarry.streaming import versioned
@@ -46,7 +51,7 @@ def file_stream(
     schema: T.StructType,
     fmt: str = "parquet",
     pattern: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the files landing in ``folder`` (optionally only names matching ``pattern``)."""
     reader = spark.readStream.schema(schema).format(fmt)
@@ -91,7 +96,7 @@ def _upsert(previous: DataFrame | None, updated: DataFrame, keys: list[str]) ->
 
 
 def stream_top_bought(log_stream: DataFrame, output: str, k: int = 10, available_now: bool = True,
-                      action: str | None = ACTION_PURCHASE) -> DataFrame:
+                      action: str | None = ACTION_PURCHASE) -> DataFrame | StreamingQuery:
     """Keep the per-province top ``k`` items current over a log stream.
 
     Items are counted over rows of ``action`` (purchases by default), or over
@@ -118,14 +123,14 @@ def stream_top_bought(log_stream: DataFrame, output: str, k: int = 10, available
         ranked = ranking.top_k_per_group(candidates, "province", "cnt", "item_id", k)
         ranking_table.publish(ranked.select("province", "item_id", "cnt", "rnk"), batch_id)
 
-    _run(counts, output, handle, available_now=available_now)
-    return ranking_table.latest()
+    query = _run(counts, output, handle, available_now=available_now)
+    return ranking_table.latest() if available_now else query
 
 
 # ------------------------------------------------- daily purchases, streamed
 
 
-def stream_daily_purchases(log_stream: DataFrame, output: str, available_now: bool = True) -> DataFrame:
+def stream_daily_purchases(log_stream: DataFrame, output: str, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Purchases per event day and province, updated as (late) rows arrive."""
     spark = log_stream.sparkSession
     purchases = log_stream.where(F.col("action") == F.lit(ACTION_PURCHASE)).select(
@@ -140,22 +145,21 @@ def stream_daily_purchases(log_stream: DataFrame, output: str, available_now: bo
         table = _upsert(previous, updated.select(*keys, "cnt"), keys)
         count_table.publish(table, batch_id)
 
-    _run(counts, output, handle, available_now=available_now)
-    return count_table.latest()
+    query = _run(counts, output, handle, available_now=available_now)
+    return count_table.latest() if available_now else query
 
 
 # ------------------------------------------------------- log ingest, streamed
 
 
-def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool = True) -> DataFrame:
+def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Validate streamed log lines; append valid rows and quarantine broken ones.
 
     ``lines_stream`` holds ``(path, line_no, line)``, or ``(path, line)``
     straight from a text file stream, numbered per micro-batch.
 
     Each batch's rows are written under its own ``batch_id`` partition of
-    ``output/lines`` (replaced on replay), so no
-    line is lost or written twice. Returns the whole log table.
+    ``output/lines`` (replaced on replay), so no line is lost or written twice. Returns the whole log table.
     """
     spark = lines_stream.sparkSession
 
@@ -171,7 +175,9 @@ def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool
             .parquet(f"{output}/lines")
         )
 
-    _run(lines_stream, output, handle, mode="append", available_now=available_now)
+    query = _run(lines_stream, output, handle, mode="append", available_now=available_now)
+    if not available_now:
+        return query
     stored = spark.read.parquet(f"{output}/lines")
     valid = stored.where(F.col("is_valid").cast("string") == "true")
     bad = stored.where(F.col("is_valid").cast("string") == "false").count()
@@ -179,7 +185,7 @@ def stream_log_ingest(lines_stream: DataFrame, output: str, available_now: bool
     return valid.select("path", "line_no", *LOG_FIELDS)
 
 
-def log_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+def log_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines ``(path, line)`` of collector files landing in ``folder``.
 
     Files are read splittably, split on line feeds only; line numbers are
@@ -196,7 +202,7 @@ def log_file_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
 
 
 def stream_centre_fold(points_stream: DataFrame, centres: DataFrame, output: str,
-                       available_now: bool = True) -> DataFrame:
+                       available_now: bool = True) -> DataFrame | StreamingQuery:
     """Fold streamed points into fixed starting centres of known size.
 
     Points are assigned to the nearest *starting* centre; running member
@@ -233,7 +239,9 @@ def stream_centre_fold(points_stream: DataFrame, centres: DataFrame, output: str
         )
         centres_table.publish(folded, batch_id)
 
-    _run(sums, output, handle, available_now=available_now)
+    query = _run(sums, output, handle, available_now=available_now)
+    if not available_now:
+        return query
     result = centres_table.latest()
     return result if result is not None else centres.select("cluster_id", "n_points", "center")
 
@@ -249,66 +257,46 @@ COUNT_TABLE_SCHEMA = T.StructType([
 ])
 
 
-_DAY_SCHEMA = T.StructType(COUNT_TABLE_SCHEMA.fields + [T.StructField("day", T.StringType())])
+APPLIED_SCHEMA = "day string, snapshot string, number long"
 
 
-def _applied_days(spark: SparkSession, table_path: str) -> set[str]:
-    """Days whose merged table is stored (one partition folder per day)."""
-    try:
-        stored = spark.read.schema(_DAY_SCHEMA).parquet(table_path)
-        return {r[0] for r in stored.select("day").distinct().collect()}
-    except AnalysisException:
-        return set()
+def merge_purchase_counts(spark: SparkSession, log_df: DataFrame, table_root: str) -> DataFrame:
+    """Merge the purchases of arrival days not seen before into a stored count table.
 
+    A day is the calendar date of ``logged_at`` and is applied as a whole:
+    rows of a day that an earlier run applied are not counted again, so give
+    a day once it is complete. Rows without a date form one day of their own.
 
-def merge_purchase_counts(spark: SparkSession, log_df: DataFrame, table_root: str) -> DataFrame:
-    """Merge the purchase rows of each arrival day into a stored count table.
-
-    The log is split into batches by the calendar date of ``logged_at`` and
-    applied in date order. Applying a day writes the merged table as
-    ``table_root/table/day=<date>``, derived from the previous day's stored
-    table; a stored folder is the record that the day is applied, so a rerun
-    continues after the last applied day and applies none twice. Days are
-    written in order, so only the newest stored day can be incomplete after
-    a crash; a rerun writes that day again from the day before, which gives
-    the same table. Each day's batch is pre-aggregated once, in a single
-    pass over the log, into ``table_root/batches``; each merge is then one
-    Spark job (a union with the stored table and one aggregation). Returns
-    the table after the last day.
+    The log may hold all days or only new ones. New days are counted in one
+    pass into ``table_root/days``, added to the last snapshot under
+    ``table_root/counts``, and recorded in ``table_root/applied``. That record
+    is written last and names the snapshot; a run that stops before has no
+    effect, and the next one does its days again. Returns the merged table.
     """
     keys = ["item_id", "province"]
-    purchases = log_df.where(F.col("action") == F.lit(ACTION_PURCHASE))
-    per_day = purchases.groupBy(F.date_format("logged_at", "yyyy-MM-dd").alias("day"), *keys).agg(
-        F.count(F.lit(1)).alias("cnt"), F.max("logged_at").alias("last_logged_at")
-    )
-    staged_path = f"{table_root}/batches"
-    table_path = f"{table_root}/table"
-    done = _applied_days(spark, table_path)
-    if done:
-        done.discard(max(done))
-    per_day.write.mode("overwrite").partitionBy("day").parquet(staged_path)
-    staged = spark.read.schema(_DAY_SCHEMA).parquet(staged_path)
-    days = sorted(r[0] for r in staged.select("day").distinct().collect())
-    current = None
-    for day in days:
-        target = f"{table_path}/day={day}"
-        if day not in done:
-            batch = staged.where(F.col("day") == F.lit(day)).select(*keys, "cnt", "last_logged_at")
-            merged = batch if current is None else _merge_counts(current, batch, keys)
-            merged.write.mode("overwrite").parquet(target)
-        current = spark.read.schema(COUNT_TABLE_SCHEMA).parquet(target)
-    if current is None:
-        return local_frame(spark, [], COUNT_TABLE_SCHEMA)
-    return current
-
-
-def _merge_counts(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert by key: counts add up, the latest arrival time wins.
-
-    Written as a union and one aggregation (a single shuffle) rather than a
-    full outer join (a shuffle of each side); NULL keys group together.
-    """
-    return table.unionByName(batch).groupBy(*keys).agg(
+    applied = versioned.read_if_written(spark, f"{table_root}/applied", APPLIED_SCHEMA)
+    last = None if applied is None else applied.orderBy(F.desc("number")).first()
+    current = None if last is None else spark.read.schema(COUNT_TABLE_SCHEMA).parquet(f"{table_root}/counts/{last['snapshot']}")
+    purchases = log_df.where(F.col("action") == F.lit(ACTION_PURCHASE)).withColumn(
+        "day", F.coalesce(F.date_format("logged_at", "yyyy-MM-dd"), F.lit("")))
+    if last is not None:
+        purchases = purchases.join(applied.select("day"), "day", "left_anti")
+    snapshot = uuid.uuid4().hex
+    fresh = materialize(purchases.groupBy("day", *keys).agg(
+        F.count(F.lit(1)).alias("cnt"), F.max("logged_at").alias("last_logged_at")), f"{table_root}/days/{snapshot}")
+    if fresh.isEmpty():
+        return local_frame(spark, [], COUNT_TABLE_SCHEMA) if current is None else current
+    batch = fresh.drop("day")
+    merged = materialize(_merge_counts(batch if current is None else current.unionByName(batch), keys), f"{table_root}/counts/{snapshot}")
+    number = 0 if last is None else last["number"] + 1
+    record = fresh.select("day").distinct().select("day", F.lit(snapshot).alias("snapshot"), F.lit(number).cast("long").alias("number"))
+    record.coalesce(1).write.mode("append").parquet(f"{table_root}/applied")
+    return merged
+
+
+def _merge_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: counts add up, the latest arrival time wins; NULL keys group together."""
+    return rows.groupBy(*keys).agg(
         F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_logged_at").alias("last_logged_at")
     )
 
@@ -364,7 +352,7 @@ def streaming_centre_fold(spark: SparkSession, tables: str, output: str | None =
 
 
 def purchase_count_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Purchase counts per item and province, merged in one arrival day at a time."""
+    """Purchase counts per item and province, merged by arrival day into a stored table."""
     out = output_or_scratch(spark, output, "purchase-upsert")
     log_df = spark.read.parquet(f"{tables.rstrip('/')}/{LOG_TABLE_FILE}")
     fields = log_df.select("item_id", "province", "action", "logged_at")

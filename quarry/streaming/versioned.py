@@ -18,14 +18,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The parquet table at ``path``, or None if nothing is there yet; other errors are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        # The second is a folder without files, left by a first write that failed.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Publisher:
-    """Writes and reads the per-batch results kept under ``root``."""
+    """Writes and reads the per-batch results kept under ``root``.
+
+    Of the results it wrote itself it keeps the newest two: the last one may
+    be written again after a failure, and is made from the one before.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self._last: int | None = None
+        self._own: list[int] = []
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={int(batch_id)}"
@@ -35,11 +52,18 @@ class Publisher:
         df.write.mode("overwrite").parquet(self._folder(batch_id))
         self.schema = df.schema
         self._last = int(batch_id)
+        self._own = [*(b for b in self._own if b != self._last), self._last]
+        while len(self._own) > 2:
+            self._remove(self._folder(self._own.pop(0)))
+
+    def _remove(self, folder: str) -> None:
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
     def _listed_ids(self, before: int | None) -> list[int]:
-        try:
-            versions = self.spark.read.parquet(self.root)
-        except AnalysisException:
+        versions = read_if_written(self.spark, self.root)
+        if versions is None:
             return []
         ids = versions.select("batch_id").distinct()
         if before is not None:

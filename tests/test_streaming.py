@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from helpers import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from quarry.operators import clustering as K
 from quarry.plans import cluster_jobs as CJ
 from quarry.plans import ingest_jobs, ranking_jobs
 from quarry.streaming import jobs as S
+from quarry.streaming import versioned
 
 
 def _land(spark, df, folder, parts):
@@ -25,10 +27,10 @@ def test_streamed_ranking_equals_batch_and_resumes(spark, small_tables, workdir)
     landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
     first, second = log.randomSplit([0.5, 0.5], seed=1)
     _land(spark, first, landing, 3)
-    S.stream_top_bought(S.file_stream(spark, landing, log.schema), out)
+    S.stream_top_bought(S.file_stream(spark, landing, log.schema, files_per_batch=1), out)
     # More files land; the restarted job reads only the new ones.
     _land(spark, second, landing, 2)
-    result = S.stream_top_bought(S.file_stream(spark, landing, log.schema), out)
+    result = S.stream_top_bought(S.file_stream(spark, landing, log.schema, files_per_batch=1), out)
     assert_matches_sql(result, small_tables, ranking_jobs.TOP_BOUGHT_ITEMS_SQL)
 
 
@@ -39,7 +41,7 @@ def test_streamed_daily_counts_fold_in_late_rows(spark, small_tables, workdir):
     days = [r[0] for r in log.select(F.to_date("logged_at").alias("d")).distinct().orderBy("d").collect()]
     for chunk in (days[: len(days) // 2], days[len(days) // 2:]):
         log.where(F.to_date("logged_at").isin(chunk)).coalesce(1).write.mode("append").parquet(landing)
-    result = S.stream_daily_purchases(S.file_stream(spark, landing, log.schema), out)
+    result = S.stream_daily_purchases(S.file_stream(spark, landing, log.schema, files_per_batch=1), out)
     assert_matches_sql(result, small_tables, S.DAILY_PURCHASES_SQL)
 
 
@@ -70,7 +72,7 @@ def test_streamed_centre_fold_equals_batch_fold(spark, small_tables, workdir):
     landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
     _land(spark, points, landing, 3)
     centres = CJ._centres(spark, small_tables)
-    result = S.stream_centre_fold(S.file_stream(spark, landing, points.schema), centres, out)
+    result = S.stream_centre_fold(S.file_stream(spark, landing, points.schema, files_per_batch=1), centres, out)
     assert_matches_sql(result, small_tables, CJ.FOLD_POINTS_SQL)
 
 
@@ -101,21 +103,55 @@ def test_streamed_activity_ranking_of_the_table(spark, odd_tables):
     assert_matches_sql(S.streaming_province_top_active(spark, odd_tables), odd_tables, ranking_jobs.TOP_ACTIVE_ITEMS_SQL)
 
 
-def test_daily_merge_redoes_a_day_left_incomplete(spark, tiny_tables, workdir):
-    log = spark.read.parquet(f"{tiny_tables}/user_actions.parquet").select(
-        "item_id", "province", "action", "logged_at"
-    )
-    days = sorted(r[0] for r in log.select(F.to_date("logged_at")).distinct().collect())
-    early = log.where(F.to_date("logged_at") <= F.lit(days[len(days) // 2]))
+def test_daily_merge_adds_single_days_and_ignores_an_unfinished_run(spark, workdir):
+    schema = "item_id string, province string, action string, logged_at timestamp"
+    first = spark.sql("SELECT 'a' item_id, 'P' province, '2' action, timestamp'2020-01-01 10:00:00' logged_at FROM range(3)").to(
+        spark.createDataFrame([], schema).schema)
+    second = first.limit(2).withColumn("logged_at", F.expr("logged_at + interval 1 day"))
+    undated = first.limit(1).withColumn("logged_at", F.lit(None).cast("timestamp"))
     root = os.path.join(workdir, "merge")
-    S.merge_purchase_counts(spark, early, root)
-    # Made-up damage for the test: the newest stored day keeps only a few of its rows.
-    stored_days = spark.read.parquet(f"{root}/table").select(F.col("day").cast("string")).distinct().collect()
-    newest = f"{root}/table/day={max(r[0] for r in stored_days)}"
-    partial = spark.read.parquet(newest).limit(3).collect()
-    spark.createDataFrame(partial, S.COUNT_TABLE_SCHEMA).write.mode("overwrite").parquet(newest)
-    result = S.merge_purchase_counts(spark, log, root)
-    assert_matches_sql(result, tiny_tables, S.PURCHASE_COUNTS_LAST_SEEN_SQL)
+
+    def counts(df):
+        return [(r["item_id"], r["cnt"]) for r in S.merge_purchase_counts(spark, df, root).collect()]
+
+    assert counts(first.limit(0)) == []
+    assert counts(first) == [("a", 3)]
+    # Made up for the test: a run that stopped after writing counts, before recording its days.
+    spark.createDataFrame([("a", "P", 99, None)], S.COUNT_TABLE_SCHEMA).write.parquet(f"{root}/counts/unfinished")
+    assert counts(second) == [("a", 5)]
+    assert counts(first.union(second)) == [("a", 5)]
+    assert counts(undated) == [("a", 6)] and counts(undated) == [("a", 6)]
+
+
+def test_continuous_ingest_picks_up_later_files_and_stops(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
+    os.makedirs(landing)
+    query = S.stream_log_ingest(S.log_file_stream(spark, landing), out, available_now=False)
+    try:
+        assert query.isActive
+        with open(os.path.join(landing, "a.csv"), "w", encoding="utf-8") as f:
+            f.write("1,2,3,4,5,11,11,2,6,1,P\n")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{out}/lines").count() == 1
+
+
+def test_publisher_keeps_two_results_and_reports_damage(spark, workdir):
+    root = os.path.join(workdir, "results")
+    published = versioned.Publisher(spark, root)
+    assert published.latest() is None
+    for batch in range(4):
+        published.publish(spark.range(batch), batch)
+    assert sorted(f for f in os.listdir(root)) == ["batch_id=2", "batch_id=3"]
+    assert versioned.Publisher(spark, root).latest().count() == 3
+    # Deliberately corrupted for the test.
+    damaged = os.path.join(workdir, "damaged")
+    os.makedirs(damaged)
+    with open(os.path.join(damaged, "part-0.parquet"), "w", encoding="utf-8") as f:
+        f.write("no parquet")
+    with pytest.raises(Exception):
+        versioned.Publisher(spark, damaged).latest()
 
 
 def test_streamed_table_queries_on_odd_rows(spark, odd_tables):
