@@ -3,12 +3,12 @@
 A matrix is a table of cells ``(i, j, v)`` (1-based; absent cells are 0).
 ``P = M N`` is computed by joining M's column index with N's row index, so
 only stored cells meet, then summing the partial products per output cell.
-The sum is partial-aggregated before its shuffle; a busy inner index is a
-skewed join key, which adaptive execution splits across tasks.
+The sum is partial-aggregated before its shuffle. A busy inner index would make
+most products in one task, so its left cells are dealt into shares, each of
+which meets a copy of the right cells.
 
-Arithmetic is exact: each product must fit in 64 bits (else the job
-fails), and sums are carried as two 64-bit halves so they cannot wrap; the
-final value must fit in 64 bits, else the job fails.
+Arithmetic is exact: sums are carried as two halves so they cannot wrap, and
+only a cell's final value must fit in 64 bits, else the job fails.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import local_frame
+from quarry.plans.common import materialize
+from quarry.session import scratch_dir
 
 # Names "<letter><tag>_<rows>_<cols>", e.g. "M3_3000_4000".
 MATRIX_NAME = r"^([A-Za-z])(.*)_([0-9]+)_([0-9]+)\z"
 
+#: Products of one inner index that a task may make before the index is dealt into shares.
+PRODUCTS_PER_SHARE = 1 << 22
+
 _TWO_32 = 4294967296
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
@@ -56,25 +60,27 @@ def combine_repeats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return exact_sum(cells, list(keys), F.col("v"))
 
 
-def _checked_product(a: Column, b: Column) -> Column:
-    p = F.try_multiply(a, b)
-    return F.when(p.isNull() & a.isNotNull() & b.isNotNull(),
-                  F.raise_error(F.lit("matrix product leaves the 64-bit range"))).otherwise(p)
-
-
-def exact_sum(df: DataFrame, keys: list[str], value: Column, out: str = "v") -> DataFrame:
+def exact_sum(df: DataFrame, keys: list[str], value: Column, out: str = "v", large: Column | None = None) -> DataFrame:
     """Exact 64-bit sum of ``value`` per key, failing instead of wrapping.
 
+    ``large`` is a decimal that stands in for values beyond 64 bits, else null.
+
     Each value is split into its high and low 32-bit halves; both halves sum
     in 64 bits without overflow, and only the per-key totals are recombined
     in decimal arithmetic and range-checked.
     """
     hi = F.shiftright(value, 32)
     lo = value.bitwiseAND(F.lit(_TWO_32 - 1))
-    sums = df.groupBy(*keys).agg(F.sum(hi).alias("_hi"), F.sum(lo).alias("_lo"))
-    total = F.col("_hi").cast("decimal(38,0)") * F.lit(_TWO_32).cast("decimal(38,0)") + F.col("_lo").cast(
-        "decimal(38,0)"
-    )
+    parts = [F.coalesce(F.sum(hi), F.lit(0)).cast("decimal(38,0)").alias("_hi"), F.coalesce(F.sum(lo), F.lit(0)).alias("_lo")]
+    if large is not None:
+        above = F.floor(large / F.lit(_TWO_32)).cast("decimal(29,0)")
+        below = (large - above * F.lit(_TWO_32)).cast("bigint")
+        parts += [F.sum(above).alias("_above"), F.sum(below).alias("_below")]
+    sums = df.groupBy(*keys).agg(*parts)
+    if large is not None:
+        sums = sums.select(*keys, (F.col("_hi") + F.coalesce("_above", F.lit(0))).cast("decimal(38,0)").alias("_hi"),
+                           (F.col("_lo") + F.coalesce("_below", F.lit(0))).alias("_lo"))
+    total = F.try_add(F.try_multiply(F.col("_hi"), F.lit(_TWO_32)), F.col("_lo").cast("decimal(38,0)"))
     checked = F.when(
         total.between(F.lit(_LONG_MIN).cast("decimal(38,0)"), F.lit(_LONG_MAX).cast("decimal(38,0)")),
         total.cast("bigint"),
@@ -87,6 +93,7 @@ def multiply(
     n: DataFrame,
     group: Sequence[str] = (),
     dense_shape: DataFrame | None = None,
+    products_per_share: int = PRODUCTS_PER_SHARE,
 ) -> DataFrame:
     """``P = M N`` per group, as cells ``(*group, i, k, v)``.
 
@@ -94,26 +101,37 @@ def multiply(
     N's row index in ``i``. Repeated cells are added first. Without
     ``dense_shape`` only cells with a non-zero value are returned. With
     ``dense_shape`` (one row per group with ``n_rows`` of M and ``n_cols``
-    of N), every cell of each product is returned, zeros included.
+    of N), every cell of each product is returned, zeros included. An inner
+    index with more than ``products_per_share`` products is split.
     """
     g = list(group)
     left = combine_repeats(m.select(*g, "i", "j", "v"), g + ["i", "j"]).select(
         *g, "i", F.col("j").alias("_inner"), F.col("v").alias("_a")
     )
     right = combine_repeats(n.select(*g, "i", "j", "v"), g + ["i", "j"]).select(
-        *[F.col(c).alias("_r_" + c) for c in g],
-        F.col("i").alias("_r_inner"), F.col("j").alias("k"), F.col("v").alias("_b"),
+        *g, F.col("i").alias("_inner"), F.col("j").alias("k"), F.col("v").alias("_b")
     )
-    cond = [F.col(c) == F.col("_r_" + c) for c in g] + [F.col("_inner") == F.col("_r_inner")]
-    products = left.join(right, cond, "inner").select(
-        *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"),
-        _checked_product(F.col("_a"), F.col("_b")).alias("_p"),
+    inner = [*g, "_inner"]
+    shares = F.least("_lefts", F.ceil(F.col("_lefts") * F.col("_rights") / products_per_share))
+    # Repeated cells count each time here, which at most makes some more shares.
+    busy = (m.groupBy(*g, F.col("j").alias("_inner")).agg(F.count("*").alias("_lefts"))
+            .join(n.groupBy(*g, F.col("i").alias("_inner")).agg(F.count("*").alias("_rights")), inner)
+            .select(*inner, shares.cast("int").alias("_shares")).where("_shares > 1"))
+    dealt = left.join(busy, inner, "left").withColumn("_share", F.pmod(F.hash("i"), F.coalesce("_shares", F.lit(1)))).drop("_shares")
+    copied = right.join(busy, inner, "left").withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))).drop("_shares")
+    a, b = F.col("_a"), F.col("_b")
+    product = F.try_multiply(a, b)
+    products = dealt.join(copied, [*inner, "_share"]).select(
+        *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"), product.alias("_p"),
+        F.when(product.isNull(), a.cast("decimal(19,0)") * b.cast("decimal(19,0)")).alias("_large"),
     )
     if dense_shape is None:
-        return exact_sum(products, g + ["i", "k"], F.col("_p")).where(F.col("v") != 0)
+        return exact_sum(products, g + ["i", "k"], F.col("_p"), large=F.col("_large")).where(F.col("v") != 0)
     # Every cell of the grid enters the same aggregation as a zero term, so
     # the dense result needs no join against the sparse one.
-    return exact_sum(products.unionByName(_grid(dense_shape, g)), g + ["i", "k"], F.col("_p"))
+    terms = products.unionByName(_grid(dense_shape, g), allowMissingColumns=True)
+    return exact_sum(terms, g + ["i", "k"], F.col("_p"), large=F.col("_large"))
 
 
 def _grid(shapes: DataFrame, g: list[str]) -> DataFrame:
@@ -131,49 +149,22 @@ def _grid(shapes: DataFrame, g: list[str]) -> DataFrame:
     )
 
 
-MAX_LISTED_MATRICES = 100_000
-
-
 def product_pairs(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split shaped cells into left (``M``) and right (``N``) operands per tag.
 
     Returns ``(m, n, shapes)``: the cells of every tag that has both an
     ``M<tag>`` and an ``N<tag>`` with equal inner size, and one row per such
-    tag with the product's shape (``n_rows`` of M, ``n_cols`` of N).
-
-    The matrix names are a small catalogue (one row per matrix). When it
-    holds at most ``MAX_LISTED_MATRICES`` names it is read to the driver and
-    the operands are selected with a name filter that reaches the parquet
-    scan; a larger catalogue is matched with joins instead.
+    tag with the product's shape (``n_rows`` of M, ``n_cols`` of N). The job
+    fails if a tag has more than one fitting pair.
     """
     names = cells.select("matrix", "letter", "tag", "n_rows", "n_cols").distinct()
-    listed = names.limit(MAX_LISTED_MATRICES + 1).collect()
-    spark = cells.sparkSession
-    if len(listed) <= MAX_LISTED_MATRICES:
-        lefts = {(r["tag"], r["n_cols"]): r for r in listed if r["letter"] == "M"}
-        pairs = [
-            (r["tag"], lefts[(r["tag"], r["n_rows"])]["matrix"], r["matrix"],
-             lefts[(r["tag"], r["n_rows"])]["n_rows"], r["n_cols"])
-            for r in listed
-            if r["letter"] == "N" and (r["tag"], r["n_rows"]) in lefts
-        ]
-        shapes = local_frame(
-            spark,
-            [(t, a, c) for t, _, _, a, c in pairs], "tag string, n_rows int, n_cols int"
-        )
-        m = cells.where(F.col("matrix").isin([p[1] for p in pairs]))
-        n = cells.where(F.col("matrix").isin([p[2] for p in pairs]))
-        return m, n, shapes
-    lefts_df = names.where(F.col("letter") == "M").select(
-        "tag", F.col("matrix").alias("m_name"), F.col("n_rows"), F.col("n_cols").alias("_inner")
-    )
-    rights_df = names.where(F.col("letter") == "N").select(
-        F.col("tag").alias("_t"), F.col("matrix").alias("n_name"), F.col("n_rows").alias("_rinner"),
-        F.col("n_cols"),
-    )
-    pairs_df = lefts_df.join(
-        rights_df, (F.col("tag") == F.col("_t")) & (F.col("_inner") == F.col("_rinner"))
-    ).select("tag", "m_name", "n_name", "n_rows", "n_cols")
-    m = cells.join(pairs_df.select(F.col("m_name").alias("matrix"), "tag"), ["matrix", "tag"], "left_semi")
-    n = cells.join(pairs_df.select(F.col("n_name").alias("matrix"), "tag"), ["matrix", "tag"], "left_semi")
-    return m, n, pairs_df.select("tag", "n_rows", "n_cols")
+    lefts = names.where(F.col("letter") == "M").select("tag", F.col("matrix").alias("m_name"), "n_rows", F.col("n_cols").alias("inner"))
+    rights = names.where(F.col("letter") == "N").select("tag", F.col("matrix").alias("n_name"), F.col("n_rows").alias("inner"), "n_cols")
+    fitting = lefts.join(rights, ["tag", "inner"]).groupBy("tag").agg(
+        F.count("*").alias("found"), *[F.min(c).alias(c) for c in ("m_name", "n_name", "n_rows", "n_cols")])
+    only = F.when(F.col("found") == 1, F.col("m_name")).otherwise(F.raise_error(F.concat(F.lit("several matrix pairs fit tag "), F.col("tag"))))
+    pairs = materialize(fitting.select("tag", only.alias("m_name"), "n_name", "n_rows", "n_cols"),
+                        scratch_dir(cells.sparkSession, "matrix-pairs"))
+    m = cells.join(pairs.select(F.col("m_name").alias("matrix")), "matrix", "left_semi")
+    n = cells.join(pairs.select(F.col("n_name").alias("matrix")), "matrix", "left_semi")
+    return m, n, pairs.select("tag", "n_rows", "n_cols")

@@ -65,6 +65,24 @@ def test_overflow_fails_instead_of_wrapping(spark):
         mx.multiply(m, n).collect()
 
 
+def test_products_beyond_64_bits_may_cancel(spark):
+    big = 2**62
+    assert rows_of(mx.multiply(_cells(spark, [[big, big, 1]]), _cells(spark, [[big], [-big], [7]]))) == [(1, 1, 7)]
+
+
+def test_a_busy_inner_index_is_dealt_over_tasks(spark):
+    column = spark.range(1, 41).selectExpr("int(id) AS i", "1 AS j", "id AS v")
+    row = spark.range(1, 31).selectExpr("1 AS i", "int(id) AS j", "id AS v")
+    product = mx.multiply(column, row, products_per_share=50)
+    assert {(r["i"], r["k"]): r["v"] for r in product.collect()} == {(i, k): i * k for i in range(1, 41) for k in range(1, 31)}
+
+
+def test_a_tag_with_two_fitting_pairs_fails(spark):
+    cells = [("M1_2_2", 1, 1, 1), ("M1_3_2", 1, 1, 1), ("N1_2_2", 1, 1, 1)]
+    with pytest.raises(Exception, match="several matrix pairs"):
+        mx.product_pairs(mx.with_shape(spark.createDataFrame(cells, "matrix string, i int, j int, v bigint")))
+
+
 def test_cancelling_products_are_left_out_of_the_sparse_result(spark):
     m = _cells(spark, [[1, 1]])
     n = _cells(spark, [[1], [-1]])
