@@ -4,10 +4,8 @@ Two families:
 
 * element-wise helpers built on higher-order array functions, for columns
   of any length (``scale``, ``divide``, ``add``, ``is_valid``);
-* distance expressions against a *literal* vector (a centre or probe),
-  unrolled into plain arithmetic on ``element_at`` so they stay inside
-  whole-stage code generation. The literal side is small by construction:
-  one expression per centre, ``dim`` terms each.
+* distance expressions against a given vector (a centre or probe), with
+  ``dim`` terms of plain arithmetic. Its elements are numbers or SQL text.
 """
 
 from __future__ import annotations
@@ -64,9 +62,16 @@ def element(v: Column, d: int) -> Column:
     return F.get(v, d)
 
 
-def double_sql(x: float) -> str:
-    """SQL text of a double literal that parses back to exactly ``x``."""
-    return repr(float(x)).upper() + "D"
+def double_sql(x: float | str) -> str:
+    """SQL text of a double literal that parses back to exactly ``x``; text is taken as an expression."""
+    return x if isinstance(x, str) else repr(float(x)).upper() + "D"
+
+
+def array_sql(values: Sequence[float], kind: str) -> str:
+    """SQL text of a constant array of numbers: one short expression, however many they are."""
+    if not values:
+        return f"cast(array() as array<{kind}>)"
+    return f"cast(split('{','.join(map(repr, values))}', ',') as array<{kind}>)"
 
 
 def element_sql(features: str, d: int) -> str:

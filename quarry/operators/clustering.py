@@ -1,11 +1,11 @@
 """k-means clustering and distance tables against a small set of centres.
 
-Centres are a bounded table (``k`` rows, checked against ``MAX_CENTRES``).
-They are brought to the driver once per round and compiled into literal
-arithmetic, so assigning a point to its nearest centre is a narrow,
-code-generated projection: points are never shuffled or joined. Each round
-is one aggregation whose partial stage runs map-side, leaving ``k`` rows
-per task to exchange.
+Centres are a table of ``k`` rows, where ``k`` is the caller's choice and does
+not grow with the points. They are brought to the driver once per round and
+become constant arrays of the plan, one for each coordinate, so assigning a
+point to its nearest centre is a narrow projection of the same size for every
+``k``: points are never shuffled or joined. Each round is one aggregation
+whose partial stage runs map-side, leaving ``k`` rows per task to exchange.
 
 Ties between equally near centres go to the lowest ``cluster_id``.
 """
@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 from quarry.functions import vectors as V
 from quarry.sources.tables import local_frame
 
-MAX_CENTRES = 4096
-
 CENTRE_SCHEMA = T.StructType(
     [
         T.StructField("cluster_id", T.IntegerType(), False),
@@ -40,15 +38,9 @@ class Centre:
     center: tuple[float, ...]
 
 
-def collect_centres(centres: DataFrame, max_centres: int = MAX_CENTRES) -> list[Centre]:
-    """Bring a centre table (``cluster_id, n_points, center``) to the driver.
-
-    The table must hold at most ``max_centres`` rows; that bound is what
-    makes compiling centres into expressions safe.
-    """
-    rows = centres.select("cluster_id", "n_points", "center").limit(max_centres + 1).collect()
-    if len(rows) > max_centres:
-        raise ValueError(f"more than {max_centres} centres; use fewer clusters")
+def collect_centres(centres: DataFrame) -> list[Centre]:
+    """Bring a centre table (``cluster_id, n_points, center``) to the driver."""
+    rows = centres.select("cluster_id", "n_points", "center").collect()
     out = [Centre(int(r[0]), int(r[1] or 0), tuple(float(x) for x in r[2])) for r in rows]
     return sorted(out, key=lambda c: c.cluster_id)
 
@@ -65,22 +57,28 @@ def valid_points(points: DataFrame, dim: int, features: str = "features") -> Dat
     return points.where(V.is_valid(F.col(features), dim))
 
 
+def _each_centre(centres: list[Centre], item: str) -> str:
+    """SQL text of an array with ``item`` for every centre; ``id`` and ``n`` are its id and place."""
+    return f"transform({V.array_sql([int(c.cluster_id) for c in centres], 'int')}, (id, n) -> {item})"
+
+
+def _coordinates_of_each(centres: list[Centre]) -> list[str]:
+    """SQL texts of the coordinates of the centre at place ``n``."""
+    return [f"get({V.array_sql(list(x), 'double')}, n)" for x in zip(*(c.center for c in centres), strict=True)]
+
+
 def with_nearest(df: DataFrame, coords, centres: list[Centre], id_col: str = "cluster_id",
                  d2_col: str = "_d2") -> DataFrame:
     """Add the nearest centre's id and squared distance.
 
     ``coords`` names an array column or lists SQL coordinate expressions.
-    Distances to every centre are computed once in one projection; the
-    smallest is taken with ``least`` and the id is the first centre (in id
-    order) at that distance, so ties go to the lowest id. The expressions
-    are built as SQL text: plain arithmetic that compiles into generated
-    code and plans quickly however many literals the centres bring.
+    The smallest pair of distance and id wins, so ties go to the lowest id.
+    A point that lacks a coordinate has neither.
     """
     if not centres:
         raise ValueError("no centres")
     ordered = sorted(centres, key=lambda c: c.cluster_id)
     dim = len(ordered[0].center)
-    tmp = [f"_dist_{i}" for i in range(len(ordered))]
     extra: list[str] = []
     if isinstance(coords, str):
         # Read each element once into its own column; the distance terms
@@ -92,15 +90,11 @@ def with_nearest(df: DataFrame, coords, centres: list[Centre], id_col: str = "cl
             "*", *[F.expr(f"{V.element_sql(coords, d)} * 1.0D").alias(c) for d, c in enumerate(extra)]
         )
         coords = extra
-    staged = df.select(
-        "*", *[F.expr(V.squared_distance_sql(coords, c.center)).alias(t) for c, t in zip(ordered, tmp)]
-    )
-    best = tmp[0] if len(tmp) == 1 else "least(" + ", ".join(tmp) + ")"
-    staged = staged.select("*", F.expr(best).alias(d2_col))
-    winner = "coalesce(" + ", ".join(
-        f"CASE WHEN {t} = {d2_col} THEN {int(c.cluster_id)} END" for c, t in zip(ordered, tmp)
-    ) + ")"
-    return staged.select("*", F.expr(winner).cast("int").alias(id_col)).drop(*tmp, *extra)
+    pair = f"struct({V.squared_distance_sql(coords, _coordinates_of_each(ordered))} AS d2, id AS id)"
+    best = df.select("*", F.expr(f"array_min({_each_centre(ordered, pair)})").alias("_best"))
+    return best.select(
+        "*", F.col("_best.d2").alias(d2_col), F.when(F.col("_best.d2").isNotNull(), F.col("_best.id")).alias(id_col)
+    ).drop("_best", *extra)
 
 
 def assign(points: DataFrame, centres: list[Centre], features: str = "features") -> DataFrame:
@@ -115,18 +109,15 @@ def distance_table(
 ) -> DataFrame:
     """One row per (point, probe) with the distance between them.
 
-    The probes are a bounded literal list, so each point row expands into
+    The probes are constants of the plan, so each point row expands into
     ``len(probes)`` rows in a narrow projection instead of a join.
     """
     metrics = {"euclidean": V.euclidean_sql, "hamming": V.hamming_sql}
     if metric not in metrics:
         raise ValueError(f"unknown metric {metric!r}")
-    pairs = "array(" + ", ".join(
-        f"named_struct('cluster_id', {int(c.cluster_id)}, 'distance', {metrics[metric](features, c.center)})"
-        for c in probes
-    ) + ")"
-    return points.select(id_col, F.explode(F.expr(pairs)).alias("_p")).select(
-        id_col, F.col("_p.cluster_id").cast("int").alias("cluster_id"), F.col("_p.distance").alias("distance")
+    pair = f"struct(id AS cluster_id, {metrics[metric](features, _coordinates_of_each(probes))} AS distance)"
+    return points.select(id_col, F.explode(F.expr(_each_centre(probes, pair))).alias("_p")).select(
+        id_col, "_p.cluster_id", "_p.distance"
     )
 
 
@@ -289,8 +280,8 @@ def kmeans(
     round (nearest centre of the centres that round started from);
     ``"final"`` uses the centres the last round produced.
 
-    The points are persisted for the loop; every round compiles the current
-    centres into literals, so the plan does not grow with the round count.
+    The points are persisted for the loop; every round has the current centres
+    as constants, so the plan does not grow with the round count.
     """
     if label_with not in ("previous", "final"):
         raise ValueError("label_with is 'previous' or 'final'")

@@ -180,3 +180,9 @@ def test_seeded_kmeans_ignores_a_short_first_point(spark, workdir):
     points = spark.createDataFrame(rows, "point_id long, features array<double>").coalesce(1)
     result = cluster_jobs.run_kmeans(spark, points, f"{workdir}/out", 2, k=3, dim=6)
     assert result.labels.count() == 199
+
+
+def test_thousands_of_centres(spark):
+    centres = [K.Centre(i, 1, (float(i), 0.5)) for i in range(5000)]
+    found = K.assign(spark.createDataFrame([(1, [4321.4, 0.5]), (2, [7.5, 0.5]), (3, [None, 0.5])], "point_id bigint, features array<double>"), centres)
+    assert [r["cluster_id"] for r in found.orderBy("point_id").collect()] == [4321, 7, None]
