@@ -26,13 +26,19 @@ def approx_top_k_per_group(
     """Estimated ``k`` most frequent ``key`` values of each ``group``.
 
     One row per (group, rank): estimated count descending, then key
-    ascending (NULL last).
+    ascending (NULL last). Where no ``k`` keys stand out, the sketch names
+    fewer; any other keys of the group then fill the ranks, with the estimate
+    1. They come from a few hashes, each keeping the key it sends lowest.
     """
     if k < 1 or max_items_tracked < k:
         raise ValueError("need 1 <= k <= max_items_tracked")
     sketch = F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(max_items_tracked)})")
-    tops = df.groupBy(group).agg(sketch.alias("_top"))
-    entries = tops.select(group, F.explode("_top").alias("_e")).select(
+    # A few hashes more than ranks, as two may keep the same key.
+    others = F.array(*[F.min(F.struct(F.xxhash64(F.col(key), F.lit(i)), F.col(key).alias("item"))).getField("item") for i in range(k + 4)])
+    tops = df.groupBy(group).agg(sketch.alias("_top"), others.alias("_others"))
+    unnamed = F.array_except("_others", F.col("_top.item"))
+    fill = F.transform(F.slice(unnamed, F.lit(1), F.lit(int(k)) - F.size("_top")), lambda x: F.struct(x.alias("item"), F.lit(1).cast("bigint").alias("count")))
+    entries = tops.select(group, F.explode(F.concat("_top", fill)).alias("_e")).select(
         group,
         F.col("_e.item").cast(df.schema[key].dataType).alias(key),
         F.col("_e.count").cast("bigint").alias(est_col),

@@ -9,6 +9,7 @@ from helpers import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
 from quarry.operators import ranking
+from quarry.operators.sketch import approx_top_k_per_group
 from quarry.plans import ranking_jobs as R
 from quarry.sources.tables import LOG_FIELDS
 
@@ -145,3 +146,10 @@ def test_tuple_and_long_lines_write_null_keys(spark):
     assert tuples == ["(7,1)", "(null,2)"]
     purchases = R.log_fields(_log(spark, [(None, "c", "b", "2", None)]))
     assert [r["line"] for r in R.long_ranking_lines(R.top_bought(purchases)).collect()] == [",\t1"]
+
+
+def test_approximate_ranking_of_equally_frequent_items_has_all_ranks(spark):
+    rows = spark.range(400_000).selectExpr("'P' AS province", "string(id % 200000) AS item_id")
+    found = approx_top_k_per_group(rows, "province", "item_id").collect()
+    assert [r["rnk"] for r in found] == list(range(1, 11)) and len({r["item_id"] for r in found}) == 10
+    assert all(abs(r["est_cnt"] - 2) <= 4000 for r in found)
