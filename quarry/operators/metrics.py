@@ -17,6 +17,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.plans.common import materialize
+from quarry.session import scratch_dir
+
+SCORE_RANGES = 200
+
 
 def _div(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
@@ -113,7 +118,7 @@ def class_report(df: DataFrame, label: str = "label", prediction: str = "predict
     )
 
 
-def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ranges: int | None = None) -> DataFrame:
+def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ranges: int = SCORE_RANGES) -> DataFrame:
     """Exact areas under the ROC and precision-recall curves, one row.
 
     Rows with equal scores form one threshold. ROC area is the chance that
@@ -125,7 +130,7 @@ def curve_areas(df: DataFrame, label: str = "label", score: str = "score", n_ran
 
 
 def score_report(df: DataFrame, threshold: float, label: str = "label", score: str = "score",
-                 n_ranges: int | None = None) -> DataFrame:
+                 n_ranges: int = SCORE_RANGES) -> DataFrame:
     """Curve areas plus accuracy and weighted precision and recall, one row.
 
     The prediction is 1 where the score is above ``threshold``. Everything
@@ -172,15 +177,17 @@ def _areas(totals: DataFrame) -> DataFrame:
     )
 
 
-def _curve_terms(df: DataFrame, label: str, score: str, n_ranges: int | None) -> DataFrame:
-    """Per distinct score: counts and its ROC and PR area terms."""
-    if n_ranges is None:
-        # One score range per shuffle partition: each range is one window task.
-        n_ranges = min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8), 4096)
+def _curve_terms(df: DataFrame, label: str, score: str, n_ranges: int) -> DataFrame:
+    """Per distinct score: counts and its ROC and PR area terms.
+
+    The counts are written once, so a model whose scores they count runs once.
+    Scores are cut into ``n_ranges`` ranges, each the work of one task.
+    """
     y = F.col(label).cast("double") == 1.0
-    groups = df.groupBy(F.col(score).cast("double").alias("s")).agg(
+    counts = df.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
+    groups = materialize(counts, scratch_dir(df.sparkSession, "score-counts"))
     bounds = groups.approxQuantile("s", [i / n_ranges for i in range(1, n_ranges)], 0.5 / n_ranges)
     splits = [-float("inf")] + sorted(set(bounds)) + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="s", outputCol="b", handleInvalid="keep").transform(groups)
