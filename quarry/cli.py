@@ -21,6 +21,10 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
 
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--format", default="parquet", choices=["parquet", "text"],
+                        help="form of the inputs: tables, or raw text files whose malformed lines are set aside")
+
     for name, help_text in [
         ("top-bought", "ten most-bought items per province"),
         ("top-active", "ten most active items per province"),
@@ -43,47 +47,47 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--folder", required=True)
     s.add_argument("--out", required=True)
 
-    s = sub.add_parser("select", help="rows of a relation satisfying one comparison")
-    s.add_argument("--relation", required=True, help="parquet table of relation A rows")
+    s = sub.add_parser("select", parents=[source], help="rows of a relation satisfying one comparison")
+    s.add_argument("--relation", required=True, help="relation A rows")
     s.add_argument("--out", required=True)
     s.add_argument("--column", required=True)
     s.add_argument("--op", required=True, choices=["equal", "less", "more"])
     s.add_argument("--value", required=True)
 
-    s = sub.add_parser("join", help="relation A rows of one file joined with relation B")
+    s = sub.add_parser("join", parents=[source], help="relation A rows of one file joined with relation B")
     s.add_argument("--relation", required=True)
     s.add_argument("--body", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--column", default="id")
     s.add_argument("--a-file", default="R")
 
-    s = sub.add_parser("difference", help="rows of one file found in no other file")
+    s = sub.add_parser("difference", parents=[source], help="rows of one file found in no other file")
     s.add_argument("--relation", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--r-file", default="R")
 
-    s = sub.add_parser("set-op", help="union, intersection or difference of relation files")
-    s.add_argument("--relation", required=True, help="parquet table of relation A rows with file_name")
+    s = sub.add_parser("set-op", parents=[source], help="union, intersection or difference of relation files")
+    s.add_argument("--relation", required=True, help="relation A rows, told apart by file name")
     s.add_argument("--op", required=True, choices=["union", "intersect", "difference"])
     s.add_argument("--left", default="R", help="file name of the first operand")
     s.add_argument("--right", nargs="*", help="file names of the other operands (default: all others)")
     s.add_argument("--out", required=True)
 
-    s = sub.add_parser("project", help="distinct values of relation columns")
+    s = sub.add_parser("project", parents=[source], help="distinct values of relation columns")
     s.add_argument("--relation", required=True)
     s.add_argument("--columns", required=True, nargs="+")
     s.add_argument("--out", required=True)
 
-    s = sub.add_parser("matrix-product", help="product of two named matrices of a cell table")
+    s = sub.add_parser("matrix-product", parents=[source], help="product of two named matrices of a cell table")
     s.add_argument("--cells", required=True)
     s.add_argument("--left", required=True, help="name carrying the shape, e.g. M0_300_400")
     s.add_argument("--right", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--sparse", action="store_true", help="write only non-zero cells")
 
-    s = sub.add_parser("kmeans", help="fixed-round k-means")
-    s.add_argument("--points", required=True, help="parquet table with point_id and features")
-    s.add_argument("--centres", help="parquet table of starting centres")
+    s = sub.add_parser("kmeans", parents=[source], help="fixed-round k-means")
+    s.add_argument("--points", required=True, help="table with point_id and features, or text files with a point per line")
+    s.add_argument("--centres", help="starting centres: a table, or text as written by an earlier run")
     s.add_argument("--k", type=int, help="number of seeded centres when --centres is not given")
     s.add_argument("--dim", type=int, help="number of coordinates of a point, needed with --k")
     s.add_argument("--seed", type=int, default=42)
@@ -120,24 +124,29 @@ def run(argv: list[str] | None = None) -> None:
     elif job == "top-bought-from-text":
         ingest_jobs.run_top_bought_from_text(spark, args.folder, args.out)
     elif job == "select":
-        relational_jobs.run_selection(spark, args.relation, args.out, args.column, args.op, args.value)
+        relational_jobs.run_selection(spark, args.relation, args.out, args.column, args.op, args.value, args.format)
     elif job == "join":
-        relational_jobs.run_natural_join(spark, args.relation, args.out, args.column, args.a_file, args.body)
+        relational_jobs.run_natural_join(spark, args.relation, args.out, args.column, args.a_file, args.body, args.format)
     elif job == "difference":
-        relational_jobs.run_difference(spark, args.relation, args.out, args.r_file)
+        relational_jobs.run_difference(spark, args.relation, args.out, args.r_file, args.format)
     elif job == "set-op":
         _set_op(spark, args)
     elif job == "project":
         from quarry.operators import relational
 
-        rows = spark.read.parquet(args.relation)
+        rows = relational_jobs.load_relation_a(spark, args.relation, args.out, args.format)
         relational_jobs.write_rows(relational.project_distinct(rows, *args.columns), args.out, list(args.columns))
     elif job == "matrix-product":
-        matrix_jobs.run_matrix_product(spark, args.cells, args.left, args.right, args.out, not args.sparse)
+        matrix_jobs.run_matrix_product(spark, args.cells, args.left, args.right, args.out, not args.sparse, args.format)
     elif job == "kmeans":
-        points = spark.read.parquet(args.points)
-        centres = spark.read.parquet(args.centres) if args.centres else None
-        cluster_jobs.run_kmeans(spark, points, args.out, args.rounds, centres, args.k, args.dim, args.seed, args.label_with)
+        text = args.format == "text"
+        load = cluster_jobs.load_centres if text else lambda spark, path: spark.read.parquet(path)
+        options = {"rounds": args.rounds, "centres": load(spark, args.centres) if args.centres else None, "k": args.k,
+                   "dim": args.dim, "seed": args.seed, "label_with": args.label_with}
+        if text:
+            cluster_jobs.run_kmeans_from_text(spark, args.points, args.out, **options)
+        else:
+            cluster_jobs.run_kmeans(spark, spark.read.parquet(args.points), args.out, **options)
     elif job == "classifiers":
         classify_jobs.run_classifier_comparison(spark, args.train, args.test, args.out)
     elif job == "model-report":
@@ -150,7 +159,7 @@ def _set_op(spark, args) -> None:
     from quarry.operators import relational
     from quarry.plans import relational_jobs
 
-    rows = spark.read.parquet(args.relation)
+    rows = relational_jobs.load_relation_a(spark, args.relation, args.out, args.format)
     cols = relational_jobs.A_COLUMNS
     left = rows.where(F.col("file_name") == args.left).select(*cols)
     if args.right:

@@ -67,9 +67,15 @@ def _coordinates_of_each(centres: list[Centre]) -> list[str]:
     return [f"get({V.array_sql(list(x), 'double')}, n)" for x in zip(*(c.center for c in centres), strict=True)]
 
 
+def _hamming_if_complete(coords: list[str], point: list[str]) -> str:
+    """SQL text of the Hamming distance, NULL for a point that lacks a coordinate."""
+    known = " AND ".join(["true", *(f"{c} IS NOT NULL" for c in coords)])
+    return f"CASE WHEN {known} THEN {V.hamming_sql(coords, point)} END"
+
+
 def with_nearest(df: DataFrame, coords, centres: list[Centre], id_col: str = "cluster_id",
-                 d2_col: str = "_d2") -> DataFrame:
-    """Add the nearest centre's id and squared distance.
+                 d2_col: str = "_d2", measure=V.squared_distance_sql) -> DataFrame:
+    """Add the nearest centre's id and squared distance, or what else ``measure`` gives.
 
     ``coords`` names an array column or lists SQL coordinate expressions.
     The smallest pair of distance and id wins, so ties go to the lowest id.
@@ -90,15 +96,19 @@ def with_nearest(df: DataFrame, coords, centres: list[Centre], id_col: str = "cl
             "*", *[F.expr(f"{V.element_sql(coords, d)} * 1.0D").alias(c) for d, c in enumerate(extra)]
         )
         coords = extra
-    pair = f"struct({V.squared_distance_sql(coords, _coordinates_of_each(ordered))} AS d2, id AS id)"
+    pair = f"struct({measure(coords, _coordinates_of_each(ordered))} AS d2, id AS id)"
     best = df.select("*", F.expr(f"array_min({_each_centre(ordered, pair)})").alias("_best"))
     return best.select(
         "*", F.col("_best.d2").alias(d2_col), F.when(F.col("_best.d2").isNotNull(), F.col("_best.id")).alias(id_col)
     ).drop("_best", *extra)
 
 
-def assign(points: DataFrame, centres: list[Centre], features: str = "features") -> DataFrame:
-    """Add ``cluster_id`` (nearest centre) and ``distance`` (Euclidean)."""
+def assign(points: DataFrame, centres: list[Centre], features: str = "features", metric: str = "euclidean") -> DataFrame:
+    """Add ``cluster_id`` (nearest centre) and ``distance``, Euclidean or Hamming."""
+    if metric == "hamming":
+        return with_nearest(points, features, centres, "cluster_id", "distance", _hamming_if_complete)
+    if metric != "euclidean":
+        raise ValueError(f"unknown metric {metric!r}")
     out = with_nearest(points, features, centres, "cluster_id", "_d2")
     return out.withColumn("distance", F.sqrt("_d2")).drop("_d2")
 

@@ -18,7 +18,7 @@ from quarry.operators.ranking import head
 from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
 from quarry.sources.tables import local_frame, read_table
-from quarry.sources.text import lines_under, parse_points
+from quarry.sources.text import lines_under, parse_points, read_lines
 
 DIM = 6
 ROUNDS = 5
@@ -243,6 +243,16 @@ def run_kmeans(
     return result
 
 
+def run_kmeans_from_text(spark: SparkSession, points_path: str, output: str, **options) -> K.KMeansResult:
+    """``run_kmeans`` over text files with one point per line, labelled by path and line.
+
+    Malformed lines are counted in the log and kept under ``output/points``.
+    """
+    parsed = parse_points(read_lines(spark, points_path), keep_line=True)
+    points = save_parsed(parsed, f"{output}/points", "point scan").valid
+    return run_kmeans(spark, points, output, line="line", id_cols=("path", "line_no"), **options)
+
+
 def kmeans_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Five rounds from the starting centres; label = assignment in round 5."""
     out = output_or_scratch(spark, output, "kmeans")

@@ -9,7 +9,7 @@ from quarry.operators import matrix as mx
 from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
 from quarry.sources.tables import local_frame, read_table
-from quarry.sources.text import lines_under, parse_matrix
+from quarry.sources.text import base_name, lines_under, parse_matrix, read_lines
 
 # Expected results as SQL (DuckDB dialect): non-zero cells of M<t> x N<t> per tag.
 SPARSE_PRODUCT_SQL = """
@@ -90,14 +90,21 @@ def tag_products(cells: DataFrame, dense: bool) -> DataFrame:
 
 
 def run_matrix_product(
-    spark: SparkSession, cells_path: str, left: str, right: str, output: str, dense: bool = True
+    spark: SparkSession, cells_path: str, left: str, right: str, output: str, dense: bool = True,
+    source: str = "parquet",
 ) -> DataFrame:
     """Multiply two named matrices of a cell table; write ``i,k<TAB>v`` lines.
 
     The names carry the shapes (``<name>_<rows>_<cols>``); the inner sizes
-    must agree.
+    must agree. With ``source="text"`` the cells come from text files of these
+    names, and malformed lines are kept under ``output/cells``.
     """
-    cells = mx.within_shape(mx.with_shape(spark.read.parquet(cells_path)))
+    if source == "text":
+        named = read_lines(spark, cells_path).where(base_name(F.col("path")).isin(left, right))
+        table = save_parsed(parse_matrix(named), f"{output}/cells", "matrix scan").valid.select("matrix", "i", "j", "v")
+    else:
+        table = spark.read.parquet(cells_path)
+    cells = mx.within_shape(mx.with_shape(table))
     shape_rows = cells.where(F.col("matrix").isin(left, right)).select("matrix", "n_rows", "n_cols").distinct()
     shapes = {r["matrix"]: (r["n_rows"], r["n_cols"]) for r in shape_rows.collect()}
     if left not in shapes or right not in shapes:

@@ -16,7 +16,7 @@ from quarry.operators import relational as rel
 from quarry.plans.common import materialize, output_or_scratch, save_parsed
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
-from quarry.sources.text import base_name, lines_under, parse_relation_a, parse_relation_b
+from quarry.sources.text import base_name, lines_under, parse_relation_a, parse_relation_b, read_lines
 
 A_COLUMNS = ["id", "name", "age", "weight"]
 B_COLUMNS = ["id", "gender", "height"]
@@ -111,6 +111,24 @@ def _others(df: DataFrame, name: str) -> DataFrame:
     return df.where(~F.col("file_name").eqNullSafe(F.lit(name))).select(*A_COLUMNS)
 
 
+def load_relation_a(spark: SparkSession, path: str, output: str, source: str = "parquet") -> DataFrame:
+    """Relation A rows tagged with ``file_name``, from a table or (``source="text"``) a folder of text files.
+
+    Malformed text lines are counted in the log and kept under ``output/relation``.
+    """
+    if source == "parquet":
+        return spark.read.parquet(path)
+    rows = save_parsed(parse_relation_a(read_lines(spark, path)), f"{output}/relation", "relation A scan").valid
+    return rows.select(base_name(F.col("path")).alias("file_name"), *A_COLUMNS)
+
+
+def load_relation_b(spark: SparkSession, path: str, output: str, source: str = "parquet") -> DataFrame:
+    """Relation B rows, from a table or text files; malformed lines are kept under ``output/body``."""
+    if source == "parquet":
+        return spark.read.parquet(path).select(*B_COLUMNS)
+    return save_parsed(parse_relation_b(read_lines(spark, path)), f"{output}/body", "relation B scan").valid.select(*B_COLUMNS)
+
+
 def write_rows(df: DataFrame, output: str, columns: list[str]) -> DataFrame:
     """Save rows as comma-separated lines under ``output/text`` and return them."""
     saved = materialize(df.select(*columns), f"{output}/table")
@@ -122,30 +140,31 @@ def write_rows(df: DataFrame, output: str, columns: list[str]) -> DataFrame:
 
 
 def run_selection(
-    spark: SparkSession, relation_path: str, output: str, column: str, op: str, value
+    spark: SparkSession, relation_path: str, output: str, column: str, op: str, value, source: str = "parquet",
 ) -> DataFrame:
-    """Selection job: rows of a relation A table satisfying one comparison."""
-    relation = spark.read.parquet(relation_path).select(*A_COLUMNS)
+    """Selection job: rows of a relation A table or text folder satisfying one comparison."""
+    relation = load_relation_a(spark, relation_path, output, source).select(*A_COLUMNS)
     return write_rows(rel.select(relation, column, op, value), output, A_COLUMNS)
 
 
 def run_natural_join(
     spark: SparkSession, folder: str, output: str, column: str, a_file: str,
-    body_path: str | None = None,
+    body_path: str | None = None, source: str = "parquet",
 ) -> DataFrame:
     """Join relation A rows of file ``a_file`` with relation B on ``column``.
 
-    ``folder`` is the relation A table (rows tagged with ``file_name``);
-    ``body_path`` the relation B table.
+    ``folder`` is the relation A table (rows tagged with ``file_name``) and
+    ``body_path`` the relation B table; with ``source="text"`` both are text
+    files.
     """
-    a = _file(spark.read.parquet(folder), a_file)
-    b = spark.read.parquet(body_path).select(*B_COLUMNS)
+    a = _file(load_relation_a(spark, folder, output, source), a_file)
+    b = load_relation_b(spark, body_path, output, source)
     return write_rows(rel.natural_join(a, b, column, JOIN_COLUMNS), output, JOIN_COLUMNS)
 
 
-def run_difference(spark: SparkSession, folder: str, output: str, r_file: str) -> DataFrame:
+def run_difference(spark: SparkSession, folder: str, output: str, r_file: str, source: str = "parquet") -> DataFrame:
     """Rows of file ``r_file`` found in no other file of the folder."""
-    rows = spark.read.parquet(folder)
+    rows = load_relation_a(spark, folder, output, source)
     return write_rows(rel.difference(_file(rows, r_file), _others(rows, r_file)), output, A_COLUMNS)
 
 

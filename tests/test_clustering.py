@@ -57,6 +57,12 @@ def test_ties_go_to_the_lowest_id(spark):
     assert got["cluster_id"] == 1 and got["distance"] == 1.0
 
 
+def test_nearest_by_hamming_distance(spark):
+    centres = _centres([(1, [0, 0, 0]), (2, [9, 9, 0])])
+    got = K.assign(_points(spark, [[9, 9, 5], [1, 0, 0], [1, None, 0]]), centres, metric="hamming")
+    assert rows_of(got.select("point_id", "cluster_id", "distance")) == [(1, 2, 1.0), (2, 1, 1.0), (3, None, None)]
+
+
 def test_validity_filter_skips_wrong_length_null_and_nan(spark):
     pts = _points(spark, [[1, 2], [1, 2, 3], [], None, [1, None], [float("nan"), 1]])
     assert [r["point_id"] for r in K.valid_points(pts, 2).collect()] == [1]
