@@ -31,8 +31,8 @@ class Parsed:
     """Valid rows and set-aside lines of one parse.
 
     ``flagged`` holds every input line once, with an ``is_valid`` flag, the
-    typed columns and the source line and reason; ``save`` writes it in a
-    single pass and splits it by the flag.
+    typed columns and, for lines that failed, their text and the reason;
+    ``save`` writes it in a single pass and splits it by the flag.
     """
 
     valid: DataFrame
@@ -119,9 +119,9 @@ def _split(lines: DataFrame, valid: Column, reason: Column, typed: list[Column])
     flagged = lines.select(
         F.col("path").alias("_src_path"),
         F.col("line_no").alias("_src_line_no"),
-        F.col("line").alias("_src_line"),
+        # The source text is kept, and the reason worked out, only for the lines that fail.
+        F.when(valid, F.lit(None).cast("string")).otherwise(F.col("line")).alias("_src_line"),
         valid.alias("is_valid"),
-        # The reason is worked out only for the lines that fail.
         F.when(valid, F.lit(None).cast("string")).otherwise(reason).alias("_reason"),
         *typed,
     )
