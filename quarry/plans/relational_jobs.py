@@ -247,12 +247,12 @@ def selected_join_projection(spark: SparkSession, tables: str, min_age: int = 60
     """Distinct (id, name, gender, height) of people over ``min_age`` with measurements.
 
     Each side is reduced to its distinct projected rows before the join, so
-    repeated rows do not multiply inside the join only to be removed after it.
+    every joined row is distinct too.
     """
     people = rel.select(_relation_a(spark, tables), "age", "more", min_age)
     a = people.select("id", "name").distinct()
     b = read_table(spark, tables, "body_stats").select(*B_COLUMNS).distinct()
-    return rel.natural_join(a, b, "id", ["id", "name", "gender", "height"]).distinct()
+    return rel.natural_join(a, b, "id", ["id", "name", "gender", "height"])
 
 
 def delimited_text_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
