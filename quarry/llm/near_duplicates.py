@@ -7,9 +7,11 @@ the earliest in each coordinate is its signature there. Two documents agree in
 a coordinate with the probability of their weighted Jaccard similarity.
 Documents that agree in all coordinates of a band become candidates.
 
-In a band's bucket every document is compared with the bucket's smallest and
-largest member instead of with all others; so groups of any size cost a task
-no more than their rows. Candidates are confirmed on the texts themselves.
+In a band's bucket every document is first compared with the bucket's smallest
+and largest member, which joins most groups of near copies. Where members of
+different groups remain, all of them are then compared with each other, in
+blocks of bounded size, so no candidate pair between two groups stays open.
+Candidates are confirmed on the texts themselves.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from quarry.session import scratch_dir
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
+#: Most members of a bucket, and characters of their texts, in each of the two sides of a block (on average).
+BLOCK_MEMBERS, BLOCK_CHARACTERS = 500, 1 << 22
+COLUMNS = 4096
 
 
 def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, sets: int, coordinates: int) -> np.ndarray:
@@ -128,6 +133,61 @@ def candidate_pairs(banded: DataFrame) -> DataFrame:
             .union(met.select(F.col("node").alias("a"), F.col("high").alias("b"))).where("a < b").distinct())
 
 
+def open_blocks(banded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bucket members that may still join two groups, dealt into blocks by ``band``, ``left`` and ``right``.
+
+    The ends of a bucket have been compared with all its members. The others are
+    dealt into parts, and each pair of parts is a block; ``part`` is a member's own.
+    """
+    rows = banded.select("node", "size", F.explode("bands").alias("band"))
+    ends = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    inner = rows.join(ends, "band").where("low < node and node < high").select("band", "node", "size").distinct()
+    labelled = inner.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("size") / BLOCK_CHARACTERS))
+    mixed = (labelled.groupBy("band").agg(parts.alias("parts"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("band", "parts"))
+    dealt = labelled.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select("band", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "part", "node", "component"))
+
+
+def shared_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of word runs that each two of the texts share (a square table), and that each has."""
+    owner, keys, count = text_shingles(texts)
+    # Each occurrence of a run is an element of its own, so common elements add up to the smaller counts.
+    item = np.repeat(np.arange(len(keys)), count)
+    level = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+    owner = owner[item]
+    _, element, holders = np.unique(mix(keys[item] + level.astype(np.uint64) * GOLDEN), return_inverse=True, return_counts=True)
+    common = holders > 1
+    use = common[element]
+    column, row = (np.cumsum(common) - 1)[element[use]], owner[use]
+    order = np.argsort(column)
+    column, row = column[order], row[order]
+    shared = np.zeros((len(texts), len(texts)))
+    for low in range(0, int(common.sum()), COLUMNS):
+        begin, end = np.searchsorted(column, [low, low + COLUMNS])
+        table = np.zeros((len(texts), int(column[end - 1]) - low + 1), np.float32)
+        table[row[begin:end], column[begin:end] - low] = 1
+        shared += table @ table.T
+    return shared, np.bincount(owner, minlength=len(texts))
+
+
+def joined_groups(block: pa.Table, threshold: float) -> pa.Table:
+    """Links ``a``, ``b`` that join all groups with similar members in a block; one for each member at most."""
+    node, component, part = (block[c].to_numpy() for c in ("node", "component", "part"))
+    shared, size = shared_runs(block["text"].combine_chunks())
+    alike = shared / np.maximum(size[:, None] + size - shared, 1) >= threshold
+    if block["left"][0] != block["right"][0]:  # pairs within a part have a block of their own
+        alike &= part[:, None] != part
+    linked = alike | (component[:, None] == component)
+    first, before = np.arange(len(node)), None
+    while before is None or (first != before).any():
+        first, before = np.where(linked, first, len(node)).min(1), first
+    new = component != component[first]
+    return pa.table({"a": node[new], "b": node[first[new]]})
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Class of every document: ``doc_id``, ``node`` (digest of its text), ``component``, ``class_id``.
 
@@ -139,7 +199,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     """
     spark = docs.sparkSession
     texts = docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-    banded = materialize(texts.select("node", band_keys("text").alias("bands")), scratch_dir(spark, "bands"))
+    banded = materialize(texts.select("node", F.length("text").alias("size"), band_keys("text").alias("bands")), scratch_dir(spark, "bands"))
     pairs = materialize(candidate_pairs(banded), scratch_dir(spark, "pairs"))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     kept = materialize(likely_members(texts, "node", involved).join(involved, "node", "left_semi").dropDuplicates(["node"]), scratch_dir(spark, "texts"))
@@ -148,6 +208,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     alike = compared.select("a", "b", similarity("left", "right").alias("similarity"))
     links = materialize(alike.where(F.col("similarity") >= threshold), scratch_dir(spark, "links"))
     groups = connected_components(links)
+    blocks = open_blocks(banded, groups).join(kept, "node")
+    joined = materialize(blocks.groupBy("band", "left", "right").applyInArrow(lambda block: joined_groups(block, threshold), "a long, b long"),
+                         scratch_dir(spark, "joined-groups"))
+    groups = connected_components(joined.union(groups.select("node", "component")))
     members = docs.select("doc_id", text_key().alias("node")).join(groups, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("component"))
     names = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))

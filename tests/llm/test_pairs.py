@@ -60,6 +60,23 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert found == 1
 
 
+def test_copies_similar_only_to_their_source_join_its_class(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 60)
+    choice = random.Random(11)
+    source = prose(choice, 400)
+    texts = [" ".join(source)]
+    for _ in range(250):
+        copy = list(source)
+        for at in choice.sample(range(5, 395, 6), 6):
+            copy[at] = prose(choice, 1)[0]
+        texts.append(" ".join(copy))
+    shared, size = near_duplicates.shared_runs(near_duplicates.pa.array(texts))
+    alike = shared / (size[:, None] + size - shared)
+    assert alike[0].min() > 0.84 and np.median(alike[1:, 1:]) < 0.76
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts)).select("class_id").distinct().count()
+    assert found == 1
+
+
 def repeated_by_force(texts: list, threshold: float = 0.8) -> dict[int, list[int]]:
     seen, repeated = [], {}
     for doc, text in enumerate(texts):
