@@ -28,7 +28,15 @@ NUMBER_RUN = re.compile(r"[0-9][0-9 ().+-]*")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# An account ends where its country's length says, whatever capitals or digits follow after a blank.
+IBAN_LENGTHS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 "
+    "FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 "
+    "LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 "
+    "SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
+IBAN_FORM = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){%s}(?![A-Za-z0-9])"
+IBANS = {country: re.compile(IBAN_FORM % (length - 4)) for country, length in IBAN_LENGTHS.items()}
+OTHER_IBAN = re.compile(IBAN_FORM % "11,30")
 IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
@@ -85,8 +93,10 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     found = [(start, "email", end) for start, end in emails(text)]
     for run in NUMBER_RUN.finditer(text):
         low, high = run.span()
-        if low >= 2 and text[low - 1].isupper() and (m := IBAN.match(text, low - 2)) and passes_mod_97(m[0].replace(" ", "")):
-            found.append((m.start(), "iban", m.end()))
+        if low >= 2 and text[low - 1].isupper():
+            m = IBANS.get(text[low - 2:low], OTHER_IBAN).match(text, low - 2)
+            if m and passes_mod_97(m[0].replace(" ", "")):
+                found.append((m.start(), "iban", m.end()))
         if high - low < 7:  # the shortest address is 1.1.1.1
             continue
         low -= low > 0 and text[low - 1] == "+"

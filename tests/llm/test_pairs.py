@@ -123,6 +123,9 @@ FINDS = [
     ("1" * 50_000, []),
     ("", []),
     (None, []),
+    ("IBAN GB82 WEST 1234 5698 7654 32 BIC WESTGB2L", ["iban:5:32"]),
+    ("from GB82 WEST 1234 5698 7654 32 EUR 250", ["iban:5:32"]),
+    ("from GB82 WEST 1234 5698 7654 32 250 EUR", ["iban:5:32"]),
 ]
 
 
