@@ -4,8 +4,10 @@ A small window network, trained here in numpy, predicts every word from the
 two words on each side. A document's score is the sum of the conditional
 log-probabilities of its words; fluent text scores higher per word than noise.
 
-The vocabulary has the most frequent words of the corpus; rarer words share
-classes by hash, and their probability is that of the class. Each training
+The most frequent words of the corpus have classes of their own; rarer words
+share classes by hash. The network predicts the class, and a rare word's
+probability is that of its class times the word's share of it, counted over the
+corpus. The number of classes grows with the vocabulary. Each training
 round runs through all documents: every task trains its own copy of the
 network on a masked share of its positions, and the copies are averaged,
 weighted by the positions they saw.
@@ -19,14 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import DoubleType
 
 from quarry.llm.arrays import portions, utf8, word_hashes
 from quarry.plans.common import materialize
 from quarry.session import scratch_dir
 
-CLASSES = 256
-RARE_CLASSES = 32
+LEAST_CLASSES = 256
+#: One of so many classes is shared by rare words.
+RARE_PART = 8
 WINDOW = (-2, -1, 1, 2)
 WIDTH = 16
 BLOCK = 4096
@@ -43,18 +46,19 @@ class WindowNetwork:
     @classmethod
     def new(cls, frequency: np.ndarray, seed: int = 1) -> WindowNetwork:
         """Start from the classes' own frequencies."""
-        random = np.random.default_rng(seed)
-        return cls(random.normal(0, 0.3, (len(WINDOW), CLASSES, WIDTH)).astype(np.float32),
-                   random.normal(0, 0.05, (WIDTH, CLASSES)).astype(np.float32),
-                   np.log((frequency + 1) / (frequency.sum() + CLASSES)).astype(np.float32))
+        random, classes = np.random.default_rng(seed), len(frequency)
+        return cls(random.normal(0, 0.3, (len(WINDOW), classes, WIDTH)).astype(np.float32),
+                   random.normal(0, 0.05, (WIDTH, classes)).astype(np.float32),
+                   np.log((frequency + 1) / (frequency.sum() + classes)).astype(np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.vectors.ravel(), self.output.ravel(), self.bias])
 
     @classmethod
     def from_flat(cls, values: np.ndarray) -> WindowNetwork:
-        vectors, output, bias = np.split(values.astype(np.float32), np.cumsum([len(WINDOW) * CLASSES * WIDTH, WIDTH * CLASSES]))
-        return cls(vectors.reshape(len(WINDOW), CLASSES, WIDTH), output.reshape(WIDTH, CLASSES), bias)
+        classes = len(values) // (len(WINDOW) * WIDTH + WIDTH + 1)
+        vectors, output, bias = np.split(values.astype(np.float32), np.cumsum([len(WINDOW) * classes * WIDTH, WIDTH * classes]))
+        return cls(vectors.reshape(len(WINDOW), classes, WIDTH), output.reshape(WIDTH, classes), bias)
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hidden values and log-probabilities of all classes; ``around`` is (window, positions)."""
@@ -75,16 +79,16 @@ class WindowNetwork:
         back = (error @ self.output.T) * (1 - hidden ** 2)
         self.output -= rate * (hidden.T @ error)
         self.bias -= rate * error.sum(0)
-        cells = (around.astype(np.int64)[:, :, None] * WIDTH + np.arange(WIDTH)) + (np.arange(len(WINDOW)) * CLASSES * WIDTH)[:, None, None]
+        cells = (around.astype(np.int64)[:, :, None] * WIDTH + np.arange(WIDTH)) + (np.arange(len(WINDOW)) * len(self.bias) * WIDTH)[:, None, None]
         change = np.bincount(cells.ravel(), np.broadcast_to(back, cells.shape).ravel(), self.vectors.size)
         self.vectors -= rate * change.reshape(self.vectors.shape).astype(np.float32)
 
 
 def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts of word classes in one row with edges between them; positions of the words and their text."""
-    edge = bytes(2)
-    row = np.frombuffer(edge + edge.join(texts) + edge, np.uint8)
-    size = np.fromiter(map(len, texts), np.int64, len(texts))
+    edge = bytes(4)
+    row = np.frombuffer(edge + edge.join(texts) + edge, np.uint16)
+    size = np.fromiter(map(len, texts), np.int64, len(texts)) // 2
     owner = np.repeat(np.arange(len(texts)), size)
     return row, np.arange(len(owner)) + 2 * (owner + 1), owner
 
@@ -99,27 +103,45 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def to_classes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Replace ``text`` by ``classes``, one byte per word. ``frequent`` has word hashes."""
+def class_count(vocabulary: int) -> int:
+    """Number of classes for so many different words."""
+    return min(max(LEAST_CLASSES, int(4 * np.cbrt(vocabulary))), 1 << 16)
+
+
+def rare_shares(counts: DataFrame, frequent: DataFrame, shared: int) -> DataFrame:
+    """Rare words with their shared class (from 0) and its size: ``word``, ``n``, ``class``, ``total``."""
+    rare = counts.join(F.broadcast(frequent), "word", "left_anti").withColumn("class", F.shiftrightunsigned("word", 33) % shared)
+    return rare.join(F.broadcast(rare.groupBy("class").agg(F.sum("n").alias("total"))), "class")
+
+
+def to_classes(docs: DataFrame, frequent: np.ndarray, classes: int) -> DataFrame:
+    """Replace ``text`` by ``classes``, two bytes per word, and ``rare``, its words without a class of their own.
+
+    ``frequent`` has word hashes. ``row`` numbers the rows.
+    """
     order = np.argsort(frequent)
-    table = docs.sparkSession.sparkContext.broadcast((frequent[order], (order + 1).astype(np.uint8)))
+    table = docs.sparkSession.sparkContext.broadcast((frequent[order], (order + 1).astype(np.uint16)))
 
-    @F.arrow_udf(BinaryType())
+    @F.arrow_udf("struct<classes binary, rare array<long>>")
     def encode(texts: pa.Array) -> pa.Array:
         known, number = table.value
         made = []
         for part in portions([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            data, offsets = utf8(part.column(0))
-            words, places = word_hashes(data, offsets)
-            classes = (CLASSES - 1 - words % np.uint64(RARE_CLASSES)).astype(np.uint8)
+            words, places = word_hashes(*(data := utf8(part.column(0))))
+            found = (classes - 1 - (words >> np.uint64(33)) % np.uint64(classes // RARE_PART)).astype(np.uint16)
+            rare = np.ones(len(words), bool)
             if len(known):
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-                classes = np.where(known[at] == words, number[at], classes)
-            bounds = np.searchsorted(places, offsets).astype(np.int32)
-            made.append(pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(bounds), pa.py_buffer(classes.tobytes())]))
-        return pa.concat_arrays(made) if made else pa.array([], pa.binary())
+                rare = known[at] != words
+                found = np.where(rare, found, number[at])
+            bounds = np.searchsorted(places, data[1])
+            column = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer((bounds * 2).astype(np.int32)), pa.py_buffer(found.tobytes())])
+            rare_bounds = np.append(0, np.cumsum(rare))[bounds].astype(np.int32)
+            made.append(pa.StructArray.from_arrays(
+                [column, pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(words[rare].view(np.int64)))], ["classes", "rare"]))
+        return pa.concat_arrays(made) if made else pa.array([], pa.struct([("classes", pa.binary()), ("rare", pa.list_(pa.int64()))]))
 
-    return docs.select("doc_id", encode("text").alias("classes"))
+    return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), encode("text").alias("made")).select("doc_id", "row", "made.*")
 
 
 def train_round(classes: DataFrame, network: WindowNetwork, turn: int, share: int, rate: float) -> WindowNetwork:
@@ -168,12 +190,15 @@ def score_documents(docs: DataFrame, rounds: int = 2, share: int = 7, rate: floa
     """
     spark = docs.sparkSession
     counts = materialize(count_words(docs), scratch_dir(spark, "word-counts"))
-    top = counts.orderBy(F.desc("n"), "word").limit(CLASSES - 1 - RARE_CLASSES).toArrow()
-    classes = materialize(to_classes(docs, top["word"].to_numpy().view(np.uint64)), scratch_dir(spark, "word-classes"))
-    frequency = np.zeros(CLASSES)
+    size = class_count(counts.count())
+    shared = size // RARE_PART
+    top = counts.orderBy(F.desc("n"), "word").limit(size - 1 - shared).toArrow()
+    classes = materialize(to_classes(docs, top["word"].to_numpy().view(np.uint64), size), scratch_dir(spark, "word-classes"))
+    shares = rare_shares(counts, spark.createDataFrame(top.select(["word"])), shared)
+    totals = shares.select("class", "total").distinct().toArrow()
+    frequency = np.zeros(size)
     frequency[1:1 + top.num_rows] = top["n"].to_numpy()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequency[-RARE_CLASSES:] = (total - frequency.sum()) / RARE_CLASSES
+    frequency[size - 1 - totals["class"].to_numpy()] = totals["total"].to_numpy()
     network = WindowNetwork.new(frequency)
     for turn in range(rounds):
         network = train_round(classes, network, turn, share, rate)
@@ -185,7 +210,11 @@ def score_documents(docs: DataFrame, rounds: int = 2, share: int = 7, rate: floa
         made = [log_likelihood(own, p.column(0).to_pylist()) for p in portions([pa.RecordBatch.from_arrays([texts], ["classes"])])]
         return pa.array(np.concatenate(made) if made else [], pa.float64())
 
-    scored = classes.select("doc_id", F.length("classes").cast("long").alias("n_words"), score("classes").alias("log_likelihood"))
+    within = (classes.select("row", F.explode("rare").alias("word")).join(shares.select("word", F.log(F.col("n") / F.col("total")).alias("share")), "word")
+              .groupBy("row").agg(F.sum("share").alias("within")))
+    scored = (classes.select("doc_id", "row", (F.length("classes") / 2).cast("long").alias("n_words"), score("classes").alias("by_class"))
+              .join(within, "row", "left")
+              .select("doc_id", "n_words", (F.col("by_class") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood")))
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

@@ -145,6 +145,20 @@ def test_ordered_text_scores_above_shuffled_text(spark):
     assert np.mean([scores[i] for i in range(300)]) > np.mean([scores[i] for i in range(300, 320)]) + 0.5
 
 
+def test_unknown_words_score_below_fluent_text(spark):
+    # Made-up words: the junk texts have words that occur nowhere else.
+    choice, names = random.Random(12), [f"w{i}" for i in range(1000)]
+    fluent = [" ".join(names[(start + i) % 1000] for i in range(100)) for start in choice.choices(range(1000), k=200)]
+    junk = [" ".join(f"junk{n}x{i}" for i in range(100)) for n in range(100)]
+    docs = spark.createDataFrame(list(enumerate(fluent + junk)), "doc_id long, text string")
+    scores = {r["doc_id"]: r["per_word"] for r in scoring.score_documents(docs).collect()}
+    assert min(scores[i] for i in range(200)) > max(scores[i] for i in range(200, 300))
+
+
+def test_classes_grow_with_the_vocabulary():
+    assert scoring.class_count(10) < scoring.class_count(10**6) < scoring.class_count(10**8)
+
+
 def choices_of(choice: random.Random, count: int) -> list[int]:
     return [choice.randrange(30) for _ in range(count)]
 
