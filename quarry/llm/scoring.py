@@ -10,7 +10,8 @@ probability is that of its class times the word's share of it, counted over the
 corpus. The number of classes grows with the vocabulary. Each training
 round runs through all documents: every task trains its own copy of the
 network on a masked share of its positions, and the copies are averaged,
-weighted by the positions they saw.
+weighted by the positions they saw. The rounds take turns, so each position is
+masked in one of them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from quarry.llm.arrays import portions, utf8, word_hashes
+from quarry.llm.arrays import GOLDEN, mix, portions, utf8, word_hashes
 from quarry.plans.common import materialize
 from quarry.session import scratch_dir
 
@@ -144,15 +145,22 @@ def to_classes(docs: DataFrame, frequent: np.ndarray, classes: int) -> DataFrame
     return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), encode("text").alias("made")).select("doc_id", "row", "made.*")
 
 
-def train_round(classes: DataFrame, network: WindowNetwork, turn: int, share: int, rate: float) -> WindowNetwork:
-    """Train copies of the network in all tasks, each on one of ``share`` positions, and average them."""
+def masked_words(words: np.ndarray, owner: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """The positions to learn in a round, shuffled. A word's round depends on its place in its text only."""
+    place = np.arange(len(words)) - np.searchsorted(owner, owner)
+    chosen = words[mix(place.astype(np.uint64) + GOLDEN) % np.uint64(rounds) == turn]
+    return np.random.default_rng([turn, len(words)]).permutation(chosen)
+
+
+def train_round(classes: DataFrame, network: WindowNetwork, turn: int, rounds: int, rate: float) -> WindowNetwork:
+    """Train copies of the network in all tasks, each on this round's positions, and average them."""
     start = classes.sparkSession.sparkContext.broadcast(network.flat())
 
     def run(batches):
         own, seen = WindowNetwork.from_flat(start.value), 0
         for part in portions(batches):
-            row, words, _ = laid_out(part.column(0).to_pylist())
-            masked = np.random.default_rng([turn, len(words)]).permutation(words)[turn % share::share]
+            row, words, owner = laid_out(part.column(0).to_pylist())
+            masked = masked_words(words, owner, turn, rounds)
             for low in range(0, len(masked), 512):
                 at = masked[low:low + 512]
                 own.learn(np.stack([row[at + step] for step in WINDOW]), row[at], rate)
@@ -181,7 +189,7 @@ def log_likelihood(network: WindowNetwork, texts: list[bytes]) -> np.ndarray:
     return total
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, share: int = 7, rate: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> DataFrame:
     """Train on all documents and score each: ``doc_id``, ``n_words``, ``log_likelihood``, ``per_word``.
 
     A text without words (null, empty, only signs) has the sum 0 and a null
@@ -201,7 +209,7 @@ def score_documents(docs: DataFrame, rounds: int = 2, share: int = 7, rate: floa
     frequency[size - 1 - totals["class"].to_numpy()] = totals["total"].to_numpy()
     network = WindowNetwork.new(frequency)
     for turn in range(rounds):
-        network = train_round(classes, network, turn, share, rate)
+        network = train_round(classes, network, turn, rounds, rate)
     trained = spark.sparkContext.broadcast(network.flat())
 
     @F.arrow_udf(DoubleType())

@@ -155,6 +155,14 @@ def test_unknown_words_score_below_fluent_text(spark):
     assert min(scores[i] for i in range(200)) > max(scores[i] for i in range(200, 300))
 
 
+def test_every_word_is_learned_in_one_round():
+    texts = [np.arange(1, n + 1, dtype=np.uint16).tobytes() for n in (0, 1, 50, 333)]
+    _, words, owner = scoring.laid_out(texts)
+    for rounds in (1, 2, 3):
+        learned = np.concatenate([scoring.masked_words(words, owner, turn, rounds) for turn in range(rounds)])
+        assert sorted(learned) == words.tolist()
+
+
 def test_classes_grow_with_the_vocabulary():
     assert scoring.class_count(10) < scoring.class_count(10**6) < scoring.class_count(10**8)
 
