@@ -2,24 +2,31 @@
 
 Centres are a table of ``k`` rows, where ``k`` is the caller's choice and does
 not grow with the points. They are brought to the driver once per round and
-become constant arrays of the plan, one for each coordinate, so assigning a
-point to its nearest centre is a narrow projection of the same size for every
-``k``: points are never shuffled or joined. Each round is one aggregation
-whose partial stage runs map-side, leaving ``k`` rows per task to exchange.
+sent to all tasks, which compare blocks of points with them by matrix
+arithmetic: points are never shuffled or joined. In a round each task adds up
+its members per centre, leaving ``k`` rows per task to exchange.
 
 Ties between equally near centres go to the lowest ``cluster_id``.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import vectors as V
+from quarry.functions.nearest import most_alike, nearest, point_rows, squared_distances
+from quarry.plans.common import materialize
+from quarry.session import remove_scratch, scratch_dir
 from quarry.sources.tables import local_frame
 
 CENTRE_SCHEMA = T.StructType(
@@ -45,6 +52,12 @@ def collect_centres(centres: DataFrame) -> list[Centre]:
     return sorted(out, key=lambda c: c.cluster_id)
 
 
+def _arrays(centres: list[Centre]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and coordinates, in the order of ids."""
+    ordered = sorted(centres, key=lambda c: c.cluster_id)
+    return np.array([c.cluster_id for c in ordered], np.int32), np.array([c.center for c in ordered], float).reshape(len(ordered), -1)
+
+
 def centres_frame(spark: SparkSession, centres: list[Centre]) -> DataFrame:
     return local_frame(
         spark,
@@ -67,50 +80,33 @@ def _coordinates_of_each(centres: list[Centre]) -> list[str]:
     return [f"get({V.array_sql(list(x), 'double')}, n)" for x in zip(*(c.center for c in centres), strict=True)]
 
 
-def _hamming_if_complete(coords: list[str], point: list[str]) -> str:
-    """SQL text of the Hamming distance, NULL for a point that lacks a coordinate."""
-    known = " AND ".join(["true", *(f"{c} IS NOT NULL" for c in coords)])
-    return f"CASE WHEN {known} THEN {V.hamming_sql(coords, point)} END"
-
-
-def with_nearest(df: DataFrame, coords, centres: list[Centre], id_col: str = "cluster_id",
-                 d2_col: str = "_d2", measure=V.squared_distance_sql) -> DataFrame:
-    """Add the nearest centre's id and squared distance, or what else ``measure`` gives.
-
-    ``coords`` names an array column or lists SQL coordinate expressions.
-    The smallest pair of distance and id wins, so ties go to the lowest id.
-    A point that lacks a coordinate has neither.
-    """
+def _with_nearest(df: DataFrame, features: str, centres: list[Centre], metric: str = "euclidean") -> DataFrame:
+    """Add ``_near``: the nearest centre's ``id`` and its ``measure``, the squared or the Hamming distance."""
+    if metric not in ("euclidean", "hamming"):
+        raise ValueError(f"unknown metric {metric!r}")
     if not centres:
         raise ValueError("no centres")
-    ordered = sorted(centres, key=lambda c: c.cluster_id)
-    dim = len(ordered[0].center)
-    extra: list[str] = []
-    if isinstance(coords, str):
-        # Read each element once into its own column; the distance terms
-        # then refer to plain doubles.
-        # Multiplying by one keeps the optimizer from inlining the element
-        # lookup into every distance term, which would bloat generated code.
-        extra = [f"_coord_{d}" for d in range(dim)]
-        df = df.select(
-            "*", *[F.expr(f"{V.element_sql(coords, d)} * 1.0D").alias(c) for d, c in enumerate(extra)]
-        )
-        coords = extra
-    pair = f"struct({measure(coords, _coordinates_of_each(ordered))} AS d2, id AS id)"
-    best = df.select("*", F.expr(f"array_min({_each_centre(ordered, pair)})").alias("_best"))
-    return best.select(
-        "*", F.col("_best.d2").alias(d2_col), F.when(F.col("_best.d2").isNotNull(), F.col("_best.id")).alias(id_col)
-    ).drop("_best", *extra)
+    ids, places = _arrays(centres)
+
+    @F.arrow_udf("id int, measure double")
+    def near(vectors: pa.Array) -> pa.Array:
+        usable, points = point_rows(vectors, places.shape[1])
+        place, measure = (nearest if metric == "euclidean" else most_alike)(points, places)[:2]
+        found = np.zeros(len(usable), np.int32), np.zeros(len(usable))
+        found[0][usable], found[1][usable] = ids[place], measure
+        return pa.StructArray.from_arrays([pa.array(x, mask=~usable) for x in found], ["id", "measure"])
+
+    return df.withColumn("_near", near(features))
 
 
 def assign(points: DataFrame, centres: list[Centre], features: str = "features", metric: str = "euclidean") -> DataFrame:
-    """Add ``cluster_id`` (nearest centre) and ``distance``, Euclidean or Hamming."""
-    if metric == "hamming":
-        return with_nearest(points, features, centres, "cluster_id", "distance", _hamming_if_complete)
-    if metric != "euclidean":
-        raise ValueError(f"unknown metric {metric!r}")
-    out = with_nearest(points, features, centres, "cluster_id", "_d2")
-    return out.withColumn("distance", F.sqrt("_d2")).drop("_d2")
+    """Add ``cluster_id`` (nearest centre) and ``distance``, Euclidean or Hamming.
+
+    A point that lacks a coordinate has neither.
+    """
+    measure = F.col("_near.measure")
+    return _with_nearest(points, features, centres, metric).withColumns(
+        {"cluster_id": F.col("_near.id"), "distance": F.sqrt(measure) if metric == "euclidean" else measure}).drop("_near")
 
 
 def distance_table(
@@ -198,9 +194,9 @@ def within_ss(points: DataFrame, centres: list[Centre], centre_ids: DataFrame,
               features: str = "features") -> DataFrame:
     """Per centre: members and the sum of squared distances to it (0 if none)."""
     stats = (
-        with_nearest(points.select(features), features, centres, "cluster_id", "_d2")
-        .groupBy("cluster_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_d2").alias("_w"))
+        _with_nearest(points.select(features), features, centres)
+        .groupBy(F.col("_near.id").alias("cluster_id"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_near.measure").alias("_w"))
     )
     return _attach(centre_ids.select("cluster_id"), stats).select(
         F.col("cluster_id").cast("int"),
@@ -242,32 +238,140 @@ class KMeansResult:
         return self.history[-1] if self.history else []
 
 
-def _round(points: DataFrame, current: list[Centre], previous: list[Centre] | None, dim: int
-           ) -> tuple[list[Centre], int, float]:
-    """One round over flattened points (``_x0.._x{dim-1}``).
+class Round(NamedTuple):
+    """What a round of k-means leaves: new centres, and cost and changed points of the assignment that made them."""
+
+    centres: list[Centre]
+    cost: float
+    changed: int
+
+
+class _Members:
+    """Size, cost, changes and coordinate sums of the clusters of a run, added up over blocks of points."""
+
+    def __init__(self, centres: list[Centre]):
+        self.ids, self.places = _arrays(centres)
+        self.total = np.zeros((len(self.ids), self.places.shape[1] + 3))
+
+    def add(self, points: np.ndarray, place: np.ndarray, squared: np.ndarray, changed: np.ndarray) -> None:
+        for column, weight in enumerate([None, squared, changed, *points.T]):
+            self.total[:, column] += np.bincount(place, weight, len(self.ids))
+
+    def columns(self, run: int = 0) -> dict[str, pa.Array]:
+        used = self.total[:, 0] > 0
+        bounds = np.arange(used.sum() + 1, dtype=np.int32) * self.total.shape[1]
+        return {"run": pa.array(np.full(used.sum(), run, np.int32)), "id": pa.array(self.ids[used]),
+                "total": pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.total[used].ravel()))}
 
-    Returns the new centres, the number of changed assignments and the cost.
+
+_MEMBERS = "run int, id int, total array<double>"
+#: A block of points with their clusters and bounds, or a row of a task's members.
+_STATE = {"data": pa.binary(), "labels": pa.binary(), "bounds": pa.binary(), "run": pa.int32(), "id": pa.int32(), "total": pa.list_(pa.float64())}
+
+
+def _packed(points: DataFrame, features: str, dim: int) -> DataFrame:
+    """Blocks of valid points as matrices in ``data``."""
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([point_rows(batch.column(0), dim)[1].tobytes()], pa.binary())], ["data"])
+
+    return points.select(features).mapInArrow(run, "data binary")
+
+
+def _close_round(members: DataFrame, dim: int) -> dict[int, Round]:
+    """The outcome of a round for each run, from the sums of its tasks."""
+    sums = members.groupBy("run", "id").agg(*(F.sum(F.get("total", F.lit(i))) for i in range(dim + 3))).collect()
+    made: dict[int, Round] = {}
+    for run, cluster, n, cost, changed, *coordinates in sorted(map(tuple, sums), key=lambda r: r[:2]):
+        before = made.get(run, Round([], 0.0, 0))
+        before.centres.append(Centre(cluster, int(n), tuple(x / n for x in coordinates)))
+        made[run] = Round(before.centres, before.cost + cost, before.changed + int(changed))
+    return made
+
+
+def run_rounds(points: DataFrame, starts: Mapping[int, list[Centre]], rounds: int, dim: int,
+               features: str = "features") -> dict[int, list[Round]]:
+    """Run k-means from several lists of centres at once; every round reads the points once for all.
+
+    A run whose centres have all lost their members ends early.
     """
-    coords = [f"_x{d}" for d in range(dim)]
-    assigned = with_nearest(points, coords, current, "cluster_id", "_d2")
-    if previous is None:
-        assigned = assigned.withColumn("_changed", F.lit(True))
-    else:
-        assigned = with_nearest(assigned, coords, previous, "_prev_id", "_prev_d2").withColumn(
-            "_changed", F.col("cluster_id") != F.col("_prev_id")
-        )
-    aggs = [F.count(F.lit(1)).alias("n_points")]
-    aggs += [F.sum(f"_x{d}").alias(f"_s{d}") for d in range(dim)]
-    aggs += [F.sum("_d2").alias("_cost"), F.count_if("_changed").alias("_chg")]
-    rows = assigned.groupBy("cluster_id").agg(*aggs).collect()
-    new = [
-        Centre(int(r["cluster_id"]), int(r["n_points"]),
-               tuple(float(r[f"_s{d}"]) / int(r["n_points"]) for d in range(dim)))
-        for r in rows
-    ]
-    changed = sum(int(r["_chg"]) for r in rows)
-    cost = sum(float(r["_cost"]) for r in rows)
-    return sorted(new, key=lambda c: c.cluster_id), changed, cost
+    blocks = _packed(points, features, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    history: dict[int, list[Round]] = {run: [] for run in starts}
+    current = dict(starts)
+    try:
+        while current and len(history[next(iter(current))]) < rounds:
+            def work(batches, current=current):
+                members = {run: _Members(centres) for run, centres in current.items()}
+                for batch in batches:
+                    for data in batch.column(0).to_pylist():
+                        matrix = np.frombuffer(data).reshape(-1, dim)
+                        for found in members.values():
+                            place, squared, _ = nearest(matrix, found.places)
+                            found.add(matrix, place, squared, np.zeros(len(matrix)))
+                for run, found in members.items():
+                    yield pa.RecordBatch.from_pydict(found.columns(run))
+
+            made = _close_round(blocks.mapInArrow(work, _MEMBERS), dim)
+            for run in current:
+                history[run].append(made.get(run, Round([], 0.0, 0)))
+            current = {run: made[run].centres for run in current if run in made}
+    finally:
+        blocks.unpersist()
+    return history
+
+
+def _until_stable(points: DataFrame, start: list[Centre], most: int, dim: int, features: str) -> list[Round]:
+    """Rounds until one changes no assignment.
+
+    Every point keeps its cluster and a lower bound of its distance to all other
+    centres, which shrinks by as much as the centres move. While its own centre is
+    nearer than that, the point needs no other distance. The points are written with
+    this state once a round, and the table before is removed.
+    """
+    spark = points.sparkSession
+    state = _packed(points, features, dim).select("data", *(F.lit(None).cast("binary").alias(c) for c in ("labels", "bounds")))
+    history: list[Round] = []
+    written: list[str] = []
+    previous, current = start, start
+    while current and len(history) < most and not (len(history) > 1 and not history[-1].changed):
+        old = {c.cluster_id: c.center for c in previous}
+        drift = max(math.dist(c.center, old[c.cluster_id]) for c in current) * (1 + 1e-9)
+
+        def work(batches, current=current, drift=drift):
+            members = _Members(current)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    matrix = np.frombuffer(row["data"]).reshape(-1, dim)
+                    if row["labels"] is None:
+                        before, bounds = np.full(len(matrix), -1), np.full(len(matrix), -np.inf)
+                    else:
+                        before, bounds = np.frombuffer(row["labels"], np.int64), np.frombuffer(row["bounds"]) - drift
+                    # The cluster of a point still has a centre, as it had this member.
+                    place = np.searchsorted(members.ids, before)
+                    squared = squared_distances(matrix, members.places[place])
+                    open_ = ~(np.sqrt(squared) * (1 + 1e-9) < bounds)
+                    place[open_], squared[open_], others = nearest(matrix[open_], members.places)
+                    bounds[open_] = np.sqrt(np.maximum(others, 0))
+                    after = members.ids[place].astype(np.int64)
+                    members.add(matrix, place, squared, after != before)
+                    yield _state_rows(data=pa.array([row["data"]]), labels=pa.array([after.tobytes()]), bounds=pa.array([bounds.tobytes()]))
+            yield _state_rows(**members.columns())
+
+        written.append(scratch_dir(spark, "k-means-state"))
+        stored = materialize(state.mapInArrow(work, f"data binary, labels binary, bounds binary, {_MEMBERS}"), written[-1])
+        history.append(_close_round(stored.where("id is not null").select("run", "id", "total"), dim).get(0, Round([], 0.0, 0)))
+        state = stored.where("data is not null").select("data", "labels", "bounds")
+        previous, current = current, history[-1].centres
+        if len(written) > 1:
+            remove_scratch(spark, written.pop(0))
+    for folder in written:
+        remove_scratch(spark, folder)
+    return history
+
+
+def _state_rows(**columns: pa.Array) -> pa.RecordBatch:
+    rows = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(rows, kind)).cast(kind) for name, kind in _STATE.items()], list(_STATE))
 
 
 def kmeans(
@@ -289,37 +393,17 @@ def kmeans(
     Labels: ``"previous"`` labels each point with its assignment in the last
     round (nearest centre of the centres that round started from);
     ``"final"`` uses the centres the last round produced.
-
-    The points are persisted for the loop; every round has the current centres
-    as constants, so the plan does not grow with the round count.
     """
     if label_with not in ("previous", "final"):
         raise ValueError("label_with is 'previous' or 'final'")
-    # Flatten the vectors into plain double columns once: the cached copy
-    # scans as primitive columns and every round is code-generated arithmetic.
-    flat = points.select(*[F.get(F.col(features), d).alias(f"_x{d}") for d in range(dim)])
-    cached = flat.persist(StorageLevel.MEMORY_AND_DISK)
-    history: list[list[Centre]] = []
-    costs: list[float] = []
-    start = list(centres)
-    current, previous = start, None
-    done = 0
-    try:
-        for _ in range(rounds):
-            new, changed, cost = _round(cached, current, previous if until_stable else None, dim)
-            done += 1
-            history.append(new)
-            costs.append(cost)
-            if until_stable and previous is not None and changed == 0:
-                break
-            previous, current = current, new
-            if not current:
-                break
-    finally:
-        cached.unpersist()
+    start = sorted(centres, key=lambda c: c.cluster_id)
+    done = (_until_stable(points, start, rounds, dim, features) if until_stable
+            else run_rounds(points, {0: start}, rounds, dim, features)[0])
+    history = [r.centres for r in done]
     if label_with == "final" or until_stable:
         label_centres = history[-1] if history else start
     else:
-        label_centres = (history[-2] if len(history) >= 2 else start)
-    labels = assign(points, label_centres, features).drop("distance")
-    return KMeansResult(labels=labels, history=history, rounds=done, costs=costs)
+        label_centres = history[-2] if len(history) >= 2 else start
+    # Without any member there are no points to label.
+    labels = assign(points, label_centres or start, features).drop("distance")
+    return KMeansResult(labels=labels, history=history, rounds=len(history), costs=[r.cost for r in done])

@@ -65,3 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/quarry/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder named by ``scratch_dir`` in this run, once nothing reads it any more."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
