@@ -1,20 +1,24 @@
 """Sparse integer matrix products in coordinate form.
 
-A matrix is a table of cells ``(i, j, v)`` (1-based; absent cells are 0).
-``P = M N`` is computed by joining M's column index with N's row index, so
-only stored cells meet, then summing the partial products per output cell.
-The sum is partial-aggregated before its shuffle. A busy inner index would make
-most products in one task, so its left cells are dealt into shares, each of
-which meets a copy of the right cells.
-
-Arithmetic is exact: sums are carried as two halves so they cannot wrap, and
-only a cell's final value must fit in 64 bits, else the job fails.
+A matrix is a table of cells ``(i, j, v)`` (1-based; absent cells are 0). For
+``P = M N`` the cells are packed into square blocks. Blocks that share an inner
+range meet in a join and are multiplied whole, and the partial cells of the
+output are added up. So a busy inner index costs one matrix product for each pair
+of blocks rather than a row for each pair of cells. Long strips of blocks are cut,
+and each piece meets a copy of the others, so no task has more than a fixed number
+of block pairs for one inner range.
+
+Arithmetic is exact: values are multiplied in digits whose sums fit in a double,
+sums are carried as two halves so they cannot wrap, and only a cell's final value
+must fit in 64 bits, else the job fails.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,11 @@ from quarry.session import scratch_dir
 # Names "<letter><tag>_<rows>_<cols>", e.g. "M3_3000_4000".
 MATRIX_NAME = r"^([A-Za-z])(.*)_([0-9]+)_([0-9]+)\z"
 
-#: Products of one inner index that a task may make before the index is dealt into shares.
-PRODUCTS_PER_SHARE = 1 << 22
+#: Rows and columns of a block, and blocks in a strip.
+SIDE = 512
+STRIP = 16
+#: Bits of a digit: the products of two, added up over a block, stay below 2**53.
+DIGIT = 20
 
 _TWO_32 = 4294967296
 _LONG_MIN = -(2**63)
@@ -60,78 +67,124 @@ def combine_repeats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return exact_sum(cells, list(keys), F.col("v"))
 
 
-def exact_sum(df: DataFrame, keys: list[str], value: Column, out: str = "v", large: Column | None = None) -> DataFrame:
-    """Exact 64-bit sum of ``value`` per key, failing instead of wrapping.
-
-    ``large`` is a decimal that stands in for values beyond 64 bits, else null.
+def exact_sum(df: DataFrame, keys: list[str], value: Column, large: tuple[str, str] | None = None) -> DataFrame:
+    """Exact 64-bit sum ``v`` of ``value`` per key, failing instead of wrapping.
 
     Each value is split into its high and low 32-bit halves; both halves sum
     in 64 bits without overflow, and only the per-key totals are recombined
-    in decimal arithmetic and range-checked.
+    in decimal arithmetic and range-checked. ``large`` names the halves of values
+    beyond 64 bits, which stand in a row of their own.
     """
-    hi = F.shiftright(value, 32)
-    lo = value.bitwiseAND(F.lit(_TWO_32 - 1))
-    parts = [F.coalesce(F.sum(hi), F.lit(0)).cast("decimal(38,0)").alias("_hi"), F.coalesce(F.sum(lo), F.lit(0)).alias("_lo")]
-    if large is not None:
-        above = F.floor(large / F.lit(_TWO_32)).cast("decimal(29,0)")
-        below = (large - above * F.lit(_TWO_32)).cast("bigint")
-        parts += [F.sum(above).alias("_above"), F.sum(below).alias("_below")]
-    sums = df.groupBy(*keys).agg(*parts)
-    if large is not None:
-        sums = sums.select(*keys, (F.col("_hi") + F.coalesce("_above", F.lit(0))).cast("decimal(38,0)").alias("_hi"),
-                           (F.col("_lo") + F.coalesce("_below", F.lit(0))).alias("_lo"))
-    total = F.try_add(F.try_multiply(F.col("_hi"), F.lit(_TWO_32)), F.col("_lo").cast("decimal(38,0)"))
+    halves = {"_hi": F.sum(F.shiftright(value, 32)), "_lo": F.sum(value.bitwiseAND(F.lit(_TWO_32 - 1)))}
+    halves |= {f"_large{name}": F.sum(column) for name, column in zip(("_hi", "_lo"), large or (), strict=False)}
+    sums = df.groupBy(*keys).agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in halves.items()))
+    hi, lo = (sum((F.col(name).cast("decimal(38,0)") for name in halves if name.endswith(half)), F.lit(0)).cast("decimal(38,0)") for half in ("_hi", "_lo"))
+    total = F.try_add(F.try_multiply(hi, F.lit(_TWO_32)), lo)
     checked = F.when(
         total.between(F.lit(_LONG_MIN).cast("decimal(38,0)"), F.lit(_LONG_MAX).cast("decimal(38,0)")),
         total.cast("bigint"),
     ).otherwise(F.raise_error(F.lit("matrix sum leaves the 64-bit range")).cast("bigint"))
-    return sums.select(*keys, checked.alias(out))
+    # Most sums are small enough to be put together without decimals.
+    small = F.col("_hi").between(-(1 << 30), 1 << 30) & (F.col("_lo") < 1 << 60)
+    if large:
+        small = small & (F.col("_large_hi") == 0) & (F.col("_large_lo") == 0)
+    return sums.select(*keys, F.when(small, F.col("_hi") * _TWO_32 + F.col("_lo")).otherwise(checked).alias("v"))
+
+
+def _digits(matrix: np.ndarray) -> list[np.ndarray]:
+    """Signed digits of whole numbers, lowest first."""
+    sign, rest, made = np.sign(matrix).astype(float), np.abs(matrix).view(np.uint64), []
+    while rest.any():
+        made.append(sign * (rest & np.uint64((1 << DIGIT) - 1)))
+        rest = rest >> np.uint64(DIGIT)
+    return made
 
 
-def multiply(
-    m: DataFrame,
-    n: DataFrame,
-    group: Sequence[str] = (),
-    dense_shape: DataFrame | None = None,
-    products_per_share: int = PRODUCTS_PER_SHARE,
-) -> DataFrame:
+def block_product(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> dict[str, pa.Array]:
+    """Non-zero cells ``i``, ``k`` of the product of two blocks, given as rows, columns and values without repeats.
+
+    A value is in ``p``, or beyond 64 bits in the halves ``high`` and ``low``. Rows,
+    columns and inner indices that are absent take no room.
+    """
+    (i, left_inner, a), (right_inner, k, b) = left, right
+    inner = np.intersect1d(left_inner, right_inner)
+    mine, theirs = np.isin(left_inner, inner), np.isin(right_inner, inner)
+    (rows, at_row), (columns, at_column) = (np.unique(x, return_inverse=True) for x in (i[mine], k[theirs]))
+    m, n = np.zeros((len(rows), len(inner)), np.int64), np.zeros((len(inner), len(columns)), np.int64)
+    m[at_row, np.searchsorted(inner, left_inner[mine])] = a[mine]
+    n[np.searchsorted(inner, right_inner[theirs]), at_column] = b[theirs]
+    # Wrapped sums are right wherever the rough ones show that the true value fits.
+    total, rough, parts = np.zeros((len(rows), len(columns)), np.int64), np.zeros((len(rows), len(columns))), []
+    for x, high in enumerate(_digits(m)):
+        for y, low in enumerate(_digits(n)):
+            shift, part = DIGIT * (x + y), high @ low
+            parts.append((shift, part))
+            rough += part * 2.0 ** shift
+            if shift < 64:
+                total += part.astype(np.int64) << shift
+    large = np.abs(rough) >= 2.0 ** 62
+    row, column = np.nonzero((total != 0) | large)
+    beyond = large[row, column]
+    exact = {place: sum(int(part[row[place], column[place]]) << shift for shift, part in parts) for place in np.flatnonzero(beyond)}
+    return {
+        "i": pa.array(rows[row], pa.int32()), "k": pa.array(columns[column], pa.int32()), "p": pa.array(total[row, column], mask=beyond),
+        "high": pa.array([exact[x] >> 32 if x in exact else None for x in range(len(row))] if exact else pa.nulls(len(row)), pa.decimal128(38, 0)),
+        "low": pa.array([exact[x] & (_TWO_32 - 1) if x in exact else None for x in range(len(row))] if exact else pa.nulls(len(row)), pa.int64()),
+    }
+
+
+def _blocks(cells: DataFrame, g: list[str], outer: str, inner: str) -> DataFrame:
+    """Cells packed by ``_inner`` range and ``_strip`` of blocks of the ``outer`` index."""
+    combined = combine_repeats(cells.select(*g, "i", "j", "v"), [*g, "i", "j"])
+    block = {name: F.floor((F.col(c) - 1) / SIDE) for name, c in (("_inner", inner), ("_block", outer))}
+    return (combined.select(*g, *(place.alias(name) for name, place in block.items()), F.struct("i", "j", "v").alias("_cell"))
+            .groupBy(*g, *block).agg(F.collect_list("_cell").alias("_cells")).withColumn("_strip", F.floor(F.col("_block") / STRIP)))
+
+
+def multiply(m: DataFrame, n: DataFrame, group: Sequence[str] = (), shape: DataFrame | None = None, dense: bool | None = None) -> DataFrame:
     """``P = M N`` per group, as cells ``(*group, i, k, v)``.
 
     ``m`` holds ``(*group, i, j, v)``, ``n`` holds ``(*group, i, j, v)`` with
-    N's row index in ``i``. Repeated cells are added first. Without
-    ``dense_shape`` only cells with a non-zero value are returned. With
-    ``dense_shape`` (one row per group with ``n_rows`` of M and ``n_cols``
-    of N), every cell of each product is returned, zeros included. An inner
-    index with more than ``products_per_share`` products is split.
+    N's row index in ``i``. Repeated cells are added first. ``shape`` has one row
+    per group with ``n_rows`` of M and ``n_cols`` of N; every cell of each product is
+    then returned, zeros included. Without it, or with ``dense=False``, only cells with
+    a non-zero value are.
     """
-    g = list(group)
-    left = combine_repeats(m.select(*g, "i", "j", "v"), g + ["i", "j"]).select(
-        *g, "i", F.col("j").alias("_inner"), F.col("v").alias("_a")
-    )
-    right = combine_repeats(n.select(*g, "i", "j", "v"), g + ["i", "j"]).select(
-        *g, F.col("i").alias("_inner"), F.col("j").alias("k"), F.col("v").alias("_b")
-    )
-    inner = [*g, "_inner"]
-    shares = F.least("_lefts", F.ceil(F.col("_lefts") * F.col("_rights") / products_per_share))
-    # Repeated cells count each time here, which at most makes some more shares.
-    busy = (m.groupBy(*g, F.col("j").alias("_inner")).agg(F.count("*").alias("_lefts"))
-            .join(n.groupBy(*g, F.col("i").alias("_inner")).agg(F.count("*").alias("_rights")), inner)
-            .select(*inner, shares.cast("int").alias("_shares")).where("_shares > 1"))
-    dealt = left.join(busy, inner, "left").withColumn("_share", F.pmod(F.hash("i"), F.coalesce("_shares", F.lit(1)))).drop("_shares")
-    copied = right.join(busy, inner, "left").withColumn(
-        "_share", F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))).drop("_shares")
-    a, b = F.col("_a"), F.col("_b")
-    product = F.try_multiply(a, b)
-    products = dealt.join(copied, [*inner, "_share"]).select(
-        *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"), product.alias("_p"),
-        F.when(product.isNull(), a.cast("decimal(19,0)") * b.cast("decimal(19,0)")).alias("_large"),
-    )
-    if dense_shape is None:
-        return exact_sum(products, g + ["i", "k"], F.col("_p"), large=F.col("_large")).where(F.col("v") != 0)
+    spark = m.sparkSession
+    g = [*group, "_all"]
+    m, n = (x.withColumn("_all", F.lit(0)) for x in (m, n))
+
+    def strips(cells: DataFrame, outer: str, size: str) -> DataFrame:
+        known = shape.select(*group, F.lit(0).alias("_all"), size) if shape else cells.groupBy(*g).agg(F.max(outer).alias(size))
+        return known.select(*g, F.sequence(F.lit(0).cast("long"), F.floor((F.col(size) - 1) / (SIDE * STRIP))).alias("_others"))
+
+    # Each side is copied to all strips of the other, so that a task meets few blocks of a long inner range.
+    left = _blocks(m, g, "i", "j").join(strips(n, "j", "n_cols"), g).select(
+        *g, "_inner", F.col("_strip").alias("_rows"), F.explode("_others").alias("_columns"), F.col("_cells").alias("_left"))
+    right = _blocks(n, g, "j", "i").join(strips(m, "i", "n_rows"), g).select(
+        *g, "_inner", F.explode("_others").alias("_rows"), F.col("_strip").alias("_columns"), F.col("_cells").alias("_right"))
+    meet = [*g, "_inner", "_rows", "_columns"]
+    # The work lies in the blocks, which are few: they are dealt out by key and not by size.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = left.repartition(parts, *meet).join(right.repartition(parts, *meet), meet).select(*group, "_left", "_right")
+
+    def run(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = [[x.to_numpy() for x in batch.column(c)[row].values.flatten()] for c in ("_left", "_right")]
+                found = block_product(*sides)
+                size = len(found["i"])
+                yield pa.RecordBatch.from_pydict({**{c: pa.repeat(batch.column(c)[row], size) for c in group}, **found})
+
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in m.select(*group).schema]
+    products = pairs.mapInArrow(run, ", ".join([*kinds, "i int, k int, p long, high decimal(38,0), low long"]))
+    keys = [*group, "i", "k"]
+    if shape is None or dense is False:
+        return exact_sum(products, keys, F.col("p"), ("high", "low")).where("v <> 0")
     # Every cell of the grid enters the same aggregation as a zero term, so
     # the dense result needs no join against the sparse one.
-    terms = products.unionByName(_grid(dense_shape, g), allowMissingColumns=True)
-    return exact_sum(terms, g + ["i", "k"], F.col("_p"), large=F.col("_large"))
+    terms = products.unionByName(_grid(shape, list(group)), allowMissingColumns=True)
+    return exact_sum(terms, keys, F.col("p"), ("high", "low"))
 
 
 def _grid(shapes: DataFrame, g: list[str]) -> DataFrame:
@@ -145,26 +198,31 @@ def _grid(shapes: DataFrame, g: list[str]) -> DataFrame:
     cells = spread.select(*g, "i", F.explode(F.sequence(F.lit(1), F.col("n_cols"))).alias("k"))
     return cells.select(
         *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"),
-        F.lit(0).cast("bigint").alias("_p"),
+        F.lit(0).cast("bigint").alias("p"),
     )
 
 
+def cells_of(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """Cells of the matrices in ``names`` that lie inside their shape, with the columns of ``names``."""
+    return within_shape(cells.join(names, "matrix"))
+
+
 def product_pairs(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split shaped cells into left (``M``) and right (``N``) operands per tag.
+    """Split cells into left (``M``) and right (``N``) operands per tag.
 
     Returns ``(m, n, shapes)``: the cells of every tag that has both an
     ``M<tag>`` and an ``N<tag>`` with equal inner size, and one row per such
     tag with the product's shape (``n_rows`` of M, ``n_cols`` of N). The job
     fails if a tag has more than one fitting pair.
     """
-    names = cells.select("matrix", "letter", "tag", "n_rows", "n_cols").distinct()
+    names = with_shape(cells.select("matrix").distinct())
     lefts = names.where(F.col("letter") == "M").select("tag", F.col("matrix").alias("m_name"), "n_rows", F.col("n_cols").alias("inner"))
     rights = names.where(F.col("letter") == "N").select("tag", F.col("matrix").alias("n_name"), F.col("n_rows").alias("inner"), "n_cols")
     fitting = lefts.join(rights, ["tag", "inner"]).groupBy("tag").agg(
-        F.count("*").alias("found"), *[F.min(c).alias(c) for c in ("m_name", "n_name", "n_rows", "n_cols")])
+        F.count("*").alias("found"), *[F.min(c).alias(c) for c in ("m_name", "n_name", "n_rows", "n_cols", "inner")])
     only = F.when(F.col("found") == 1, F.col("m_name")).otherwise(F.raise_error(F.concat(F.lit("several matrix pairs fit tag "), F.col("tag"))))
-    pairs = materialize(fitting.select("tag", only.alias("m_name"), "n_name", "n_rows", "n_cols"),
+    pairs = materialize(fitting.select("tag", only.alias("m_name"), "n_name", "n_rows", "n_cols", "inner"),
                         scratch_dir(cells.sparkSession, "matrix-pairs"))
-    m = cells.join(pairs.select(F.col("m_name").alias("matrix")), "matrix", "left_semi")
-    n = cells.join(pairs.select(F.col("n_name").alias("matrix")), "matrix", "left_semi")
+    m = cells_of(cells, pairs.select("tag", F.col("m_name").alias("matrix"), "n_rows", F.col("inner").alias("n_cols")))
+    n = cells_of(cells, pairs.select("tag", F.col("n_name").alias("matrix"), F.col("inner").alias("n_rows"), "n_cols"))
     return m, n, pairs.select("tag", "n_rows", "n_cols")

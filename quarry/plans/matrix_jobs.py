@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import matrix as mx
 from quarry.plans.common import log, materialize, output_or_scratch, save_parsed
+from quarry.session import scratch_dir
 from quarry.sources import sinks
 from quarry.sources.tables import local_frame, read_table
 from quarry.sources.text import base_name, lines_under, parse_matrix, read_lines
@@ -77,14 +78,10 @@ FROM grid g LEFT JOIN sparse s ON g.tag = s.tag AND g.i = s.i AND g.k = s.k
 """
 
 
-def _shaped_cells(spark: SparkSession, tables: str) -> DataFrame:
-    return mx.within_shape(mx.with_shape(read_table(spark, tables, "matrix_cells")))
-
-
 def tag_products(cells: DataFrame, dense: bool) -> DataFrame:
     """``M<t> x N<t>`` for every tag with a matching pair: ``(tag, i, k, v)``."""
     m, n, shapes = mx.product_pairs(cells)
-    return mx.multiply(m, n, ["tag"], shapes if dense else None).select(
+    return mx.multiply(m, n, ["tag"], shapes, dense).select(
         "tag", F.col("i").cast("int"), F.col("k").cast("int"), "v"
     )
 
@@ -128,7 +125,7 @@ def run_matrix_product(
 def matrix_product_dense(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every cell (zeros included) of ``M<t> x N<t>`` for each tag, saved as text."""
     out = output_or_scratch(spark, output, "matrix-dense")
-    saved = materialize(tag_products(_shaped_cells(spark, tables), dense=True), f"{out}/table")
+    saved = materialize(tag_products(read_table(spark, tables, "matrix_cells"), dense=True), f"{out}/table")
     lines = sinks.key_value_line(saved, ["i", "k"], "v")
     sinks.write_lines(lines.select("tag", "line"), f"{out}/text", partition_by="tag")
     log.info("dense products written to %s", out)
@@ -137,15 +134,16 @@ def matrix_product_dense(spark: SparkSession, tables: str, output: str | None =
 
 def matrix_product_sparse(spark: SparkSession, tables: str) -> DataFrame:
     """Non-zero cells of ``M<t> x N<t>`` for each tag."""
-    return tag_products(_shaped_cells(spark, tables), dense=False)
+    return tag_products(read_table(spark, tables, "matrix_cells"), dense=False)
 
 
 def matrix_square(spark: SparkSession, tables: str) -> DataFrame:
     """Non-zero cells of ``Q Q`` for each square matrix named ``Q<t>_<n>_<n>``."""
-    cells = _shaped_cells(spark, tables).where(
-        (F.col("letter") == "Q") & (F.col("n_rows") == F.col("n_cols"))
-    )
-    return mx.multiply(cells, cells, ["matrix"]).select(
+    table = read_table(spark, tables, "matrix_cells")
+    names = mx.with_shape(table.select("matrix").distinct()).where((F.col("letter") == "Q") & (F.col("n_rows") == F.col("n_cols")))
+    shapes = materialize(names.select("matrix", "n_rows", "n_cols"), scratch_dir(spark, "square-matrices"))
+    cells = mx.cells_of(table, shapes)
+    return mx.multiply(cells, cells, ["matrix"], shapes, dense=False).select(
         "matrix", F.col("i").cast("int"), F.col("k").cast("int"), "v"
     )
 

@@ -70,13 +70,28 @@ def test_products_beyond_64_bits_may_cancel(spark):
     assert rows_of(mx.multiply(_cells(spark, [[big, big, 1]]), _cells(spark, [[big], [-big], [7]]))) == [(1, 1, 7)]
 
 
-def test_a_busy_inner_index_is_dealt_over_tasks(spark):
+def test_long_strips_of_blocks_are_cut_and_copied(spark, monkeypatch):
+    monkeypatch.setattr(mx, "SIDE", 3)
+    monkeypatch.setattr(mx, "STRIP", 2)
     column = spark.range(1, 41).selectExpr("int(id) AS i", "1 AS j", "id AS v")
     row = spark.range(1, 31).selectExpr("1 AS i", "int(id) AS j", "id AS v")
-    product = mx.multiply(column, row, products_per_share=50)
+    product = mx.multiply(column, row)
     assert {(r["i"], r["k"]): r["v"] for r in product.collect()} == {(i, k): i * k for i in range(1, 41) for k in range(1, 31)}
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.integers(0, 999), st.sampled_from([3, 2**20, 2**33, 2**62]))
+def test_block_products_are_exact(seed, size):
+    random = np.random.default_rng(seed)
+    cells = [np.unravel_index(random.choice(48, 20, replace=False), (6, 8)) for _ in range(2)]
+    a, b = (random.integers(-size, size, 20) for _ in range(2))
+    left, right = np.zeros((6, 8), object), np.zeros((8, 6), object)
+    left[cells[0]], right[cells[1][::-1]] = a.tolist(), b.tolist()
+    found = mx.block_product((*cells[0], a), (*cells[1][::-1], b))
+    got = {(i, k): (int(high) << 32) + low if p is None else p for i, k, p, high, low in zip(*(found[c].to_pylist() for c in ("i", "k", "p", "high", "low")), strict=True)}
+    assert got == {(i, k): v for (i, k), v in np.ndenumerate(left @ right) if v}
+
+
 def test_a_tag_with_two_fitting_pairs_fails(spark):
     cells = [("M1_2_2", 1, 1, 1), ("M1_3_2", 1, 1, 1), ("N1_2_2", 1, 1, 1)]
     with pytest.raises(Exception, match="several matrix pairs"):
