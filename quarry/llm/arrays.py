@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEGMENT = 1 << 20
+ROWS = 1024
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _BYTES = np.arange(256)
@@ -80,8 +81,8 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def portions(batches: Iterable[pa.RecordBatch], text: int = -1, size: int = SEGMENT // 2) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most ``size`` bytes of text, or one longer row."""
+def portions(batches: Iterable[pa.RecordBatch], text: int = -1, size: int = SEGMENT // 2, rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of at most ``rows`` rows and ``size`` bytes of text, or one longer row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -90,7 +91,7 @@ def portions(batches: Iterable[pa.RecordBatch], text: int = -1, size: int = SEGM
         begin = 0
         while begin < batch.num_rows:
             before = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, before + size, side="right")))
+            end = min(begin + rows, max(begin + 1, int(np.searchsorted(ends, before + size, side="right"))))
             yield batch.slice(begin, end - begin)
             begin = end
 

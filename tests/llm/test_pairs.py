@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import addresses, components, line_duplicates, near_duplicates, personal_data, vector_search
@@ -104,6 +105,19 @@ def test_repeated_lines_equal_brute_force(spark):
         assert cleaned[doc]["removed"] == "own"
 
 
+def test_lines_of_different_words_stay(spark):
+    """Among so many one-word lines some words would agree in 32 bits of a hash."""
+    texts = ["\n".join(f"word{i}" for i in range(at, at + 50_000)) for at in range(0, 250_000, 50_000)]
+    found = line_duplicates.repeated_lines(documents(spark, [*texts, "word7\nWORD8\nnew"])).where("size(removed) > 0").collect()
+    assert [(r["doc_id"], r["removed"]) for r in found] == [(5, [0, 1])]
+
+
+def test_lines_beyond_four_million_keep_their_words():
+    text = pa.array(["a b c\n" + "\n" * 4_300_000 + "d e f"])
+    sets = line_duplicates.line_sets(text, np.zeros(line_duplicates.FREQUENCY_BUCKETS, np.int16), None).values
+    assert np.flatnonzero(sets.field("size").to_numpy()).tolist() == [0, 4_300_001]
+
+
 def choices(choice: random.Random) -> list[int]:
     return [choice.randrange(1, 13) for _ in range(8)]
 
