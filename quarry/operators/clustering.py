@@ -12,7 +12,7 @@ Ties between equally near centres go to the lowest ``cluster_id``.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -205,22 +205,21 @@ def within_ss(points: DataFrame, centres: list[Centre], centre_ids: DataFrame,
     )
 
 
-def seed_centres(points: DataFrame, k: int, seed: int, id_col: str = "point_id",
+def seed_centres(points: DataFrame, k: int, seed: int, ids: Sequence[str] = ("point_id",),
                  features: str = "features") -> DataFrame:
-    """``k`` distinct points chosen by a seeded hash, numbered 1..k.
+    """``k`` distinct points chosen by a seeded hash, numbered 1..k, with their ``ids``.
 
     Ordering by a hash of (seed, id) and keeping ``k`` rows is a distributed
     top-k: each task keeps its ``k`` smallest hashes, so no task sees more
     than ``k`` rows from the others.
     """
-    h = F.xxhash64(F.lit(int(seed)), F.col(id_col))
-    chosen = points.select(h.alias("_h"), F.col(id_col).alias("_id"), F.col(features).alias("center"))
-    top = chosen.orderBy("_h", "_id").limit(k)
-    order = Window.orderBy("_h", "_id")
+    h = F.xxhash64(F.lit(int(seed)), *ids)
+    top = points.select(h.alias("_h"), *ids, F.col(features).alias("center")).orderBy("_h", *ids).limit(k)
+    order = Window.orderBy("_h", *ids)
     return top.select(
         F.row_number().over(order).cast("int").alias("cluster_id"),
         F.lit(0).cast("bigint").alias("n_points"),
-        "center",
+        "center", *ids,
     )
 
 
@@ -229,6 +228,7 @@ class KMeansResult:
     """Outcome of a k-means run."""
 
     labels: DataFrame
+    seeds: DataFrame | None = None
     history: list[list[Centre]] = field(default_factory=list)
     rounds: int = 0
     costs: list[float] = field(default_factory=list)
@@ -407,3 +407,23 @@ def kmeans(
     # Without any member there are no points to label.
     labels = assign(points, label_centres or start, features).drop("distance")
     return KMeansResult(labels=labels, history=history, rounds=len(history), costs=[r.cost for r in done])
+
+
+def principal_plane(points: DataFrame, dim: int, features: str = "features") -> DataFrame:
+    """Add ``x`` and ``y``: coordinates on the first two principal axes of all (valid) points.
+
+    Points are centred but not rescaled. Each axis points to where its largest
+    component is positive, the first one on a tie. With one coordinate ``y`` is 0.
+    """
+    at = [F.get(features, F.lit(d)) for d in range(dim)]
+    means = [m or 0.0 for m in points.agg(*(F.avg(x) for x in at)).first()]
+    moved = [x - m for x, m in zip(at, means, strict=True)]
+    pairs = [(i, j) for i in range(dim) for j in range(i, dim)]
+    spread = np.zeros((dim, dim))
+    for (i, j), total in zip(pairs, points.agg(*(F.sum(moved[i] * moved[j]) for i, j in pairs)).first(), strict=True):
+        spread[i, j] = spread[j, i] = total or 0.0
+    axes = np.linalg.eigh(spread)[1].T[::-1][:2]
+    # Rounding must not decide between components of equal size.
+    axes = [axis * np.sign(axis[np.argmax(np.abs(axis) >= np.abs(axis).max() * (1 - 1e-9))]) for axis in axes]
+    drawn = [sum((m * float(w) for m, w in zip(moved, axis, strict=True)), F.lit(0.0)) for axis in axes]
+    return points.withColumns(dict(zip(("x", "y"), [*drawn, F.lit(0.0)], strict=False)))

@@ -13,10 +13,10 @@ Everything reduces to small aggregates:
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.running import running_totals
 from quarry.plans.common import materialize
 from quarry.session import scratch_dir
 
@@ -177,35 +177,41 @@ def _areas(totals: DataFrame) -> DataFrame:
     )
 
 
-def _curve_terms(df: DataFrame, label: str, score: str, n_ranges: int) -> DataFrame:
-    """Per distinct score: counts and its ROC and PR area terms.
+def threshold_counts(df: DataFrame, label: str = "label", score: str = "score", n_ranges: int = SCORE_RANGES) -> DataFrame:
+    """Per distinct score ``s``: positives ``pos`` and negatives ``neg`` with it, and with it or a higher one (``*_so_far``).
 
     The counts are written once, so a model whose scores they count runs once.
-    Scores are cut into ``n_ranges`` ranges, each the work of one task.
     """
     y = F.col(label).cast("double") == 1.0
     counts = df.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
-    groups = materialize(counts, scratch_dir(df.sparkSession, "score-counts"))
-    bounds = groups.approxQuantile("s", [i / n_ranges for i in range(1, n_ranges)], 0.5 / n_ranges)
-    splits = [-float("inf")] + sorted(set(bounds)) + [float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="s", outputCol="b", handleInvalid="keep").transform(groups)
-    # Totals of each score range, and of all ranges above it (higher scores).
-    per_range = ranged.groupBy("b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    above = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        "b",
-        F.coalesce(F.sum("bp").over(above), F.lit(0)).alias("op"),
-        F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("on"),
-    )
-    within = Window.partitionBy("b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    running = ranged.select(
-        "b", "s", "pos", "neg",
-        F.sum("pos").over(within).alias("cp"), F.sum("neg").over(within).alias("cn"),
-    ).join(F.broadcast(offsets), "b")
-    tp = (F.col("cp") + F.col("op")).cast("double")
-    fp = (F.col("cn") + F.col("on")).cast("double")
+    return running_totals(materialize(counts, scratch_dir(df.sparkSession, "score-counts")), "s", ["pos", "neg"], n_ranges)
+
+
+def threshold_curve(df: DataFrame, label: str = "label", score: str = "score", n_ranges: int = SCORE_RANGES) -> DataFrame:
+    """Confusion counts and rates at every score taken as the threshold from which 1 is predicted.
+
+    A rate without any example to count is 0.
+    """
+    counts = threshold_counts(df, label, score, n_ranges)
+    # One row: the sizes of both classes.
+    total = counts.agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    tp, fp, p, n = F.col("pos_so_far"), F.col("neg_so_far"), F.col("_p"), F.col("_n")
+    at = counts.join(F.broadcast(total)).select(F.col("s").alias("threshold"), tp.alias("tp"), fp.alias("fp"), (p - tp).alias("fn"), (n - fp).alias("tn"))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    return at.withColumns({"recall": share(tp, tp + fn), "false_positive_rate": share(fp, fp + tn), "precision": share(tp, tp + fp),
+                           "f1": share(2 * tp, 2 * tp + fp + fn)})
+
+
+def _curve_terms(df: DataFrame, label: str, score: str, n_ranges: int) -> DataFrame:
+    """Per distinct score: counts and its ROC and PR area terms."""
+    running = threshold_counts(df, label, score, n_ranges)
+    tp, fp = (F.col(c).cast("double") for c in ("pos_so_far", "neg_so_far"))
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     prev_tp, prev_fp = tp - pos, fp - neg
     prec = tp / (tp + fp)

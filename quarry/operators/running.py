@@ -8,10 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64
 
-
-def running_totals(df: DataFrame, by: str, columns: Sequence[str], ranges: int = RANGES) -> DataFrame:
+def running_totals(df: DataFrame, by: str, columns: Sequence[str], ranges: int) -> DataFrame:
     """Add ``<column>_so_far`` for each column: its sum over all rows whose ``by`` is at least as high.
 
     Values of ``by`` are cut into ranges, each the work of one task; the totals of

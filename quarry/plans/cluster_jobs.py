@@ -125,6 +125,11 @@ TEXT_POINTS_KMEANS_SQL = _kmeans_rounds_sql(
     ROUNDS, f"SELECT path, line_no, features FROM ({POINT_LINES_SQL}) t WHERE len(features) = 6", "path, line_no"
 ) + f"SELECT path, line_no, cluster_id FROM a{ROUNDS}"
 
+COST_BY_K_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_kmeans_rounds_sql(ROUNDS).replace('FROM start_centres', f'FROM start_centres WHERE cluster_id <= {k}')}"
+    f"SELECT {k} AS k, CAST((SELECT count(*) FROM c{ROUNDS}) AS INTEGER) AS n_clusters, sum(d2) AS cost FROM (SELECT p.point_id, min({_SQ_DIST}) AS d2 "
+    f"FROM v p, c{ROUNDS} c GROUP BY p.point_id))" for k in range(2, 11))
+
 CENTRE_LINES_SQL = """
 SELECT cluster_id, n_points, center,
        CAST(cluster_id AS VARCHAR) || ',' || CAST(n_points AS VARCHAR) || ','
@@ -220,10 +225,11 @@ def run_kmeans(
     ``<input line><TAB><cluster id>``. Points of the wrong length or holding
     NULL or NaN are skipped and counted in the log.
     """
+    seeds = None
     if centres is None:
         if k is None or dim is None:
             raise ValueError("give starting centres, or k and the number of coordinates")
-        centres = K.seed_centres(_valid(points, dim), k, seed)
+        centres = seeds = materialize(K.seed_centres(_valid(points, dim), k, seed, id_cols), f"{output}/seeds")
     start = K.collect_centres(centres)
     dim = len(start[0].center)
     valid = K.valid_points(points, dim)
@@ -239,7 +245,7 @@ def run_kmeans(
         saved.select(F.concat(F.col("_text"), F.lit("\t"), F.col("cluster_id").cast("string")).alias("line")),
         f"{output}/labelled",
     )
-    result.labels = saved.drop("_text")
+    result.labels, result.seeds = saved.drop("_text"), seeds
     return result
 
 
@@ -297,7 +303,7 @@ def kmeans_converge(spark: SparkSession, tables: str, max_rounds: int = 100) ->
 
 def kmeans_seed(spark: SparkSession, tables: str, k: int = 10, seed: int = 42) -> DataFrame:
     """``k`` starting centres drawn from the valid points by a seeded hash."""
-    return K.seed_centres(_valid(_points(spark, tables)), k, seed)
+    return K.seed_centres(_valid(_points(spark, tables)), k, seed).drop("point_id")
 
 
 def kmeans_assign(spark: SparkSession, tables: str) -> DataFrame:
@@ -377,3 +383,36 @@ def kmeans_from_text_points(spark: SparkSession, tables: str, output: str | None
         spark, parsed, out, ROUNDS, _centres(spark, tables), line="line", id_cols=("path", "line_no")
     )
     return result.labels.select("path", "line_no", "cluster_id")
+
+
+def kmeans_text_seeded_job(spark: SparkSession, tables: str, output: str | None = None, k: int = 10, seed: int = 42) -> DataFrame:
+    """Five-round k-means over point lines from ``k`` of them; ``start_id`` marks these.
+
+    Malformed lines are kept under ``output/points``.
+    """
+    out = output_or_scratch(spark, output, "kmeans-text-seeded")
+    lines = lines_under(read_table(spark, tables, "text_files"), "points/")
+    points = save_parsed(parse_points(lines, keep_line=True), f"{out}/points", "point scan").valid
+    keys = ("path", "line_no")
+    result = run_kmeans(spark, points, out, ROUNDS, k=k, dim=DIM, seed=seed, line="line", id_cols=keys)
+    starts = result.seeds.select(*keys, F.col("cluster_id").alias("start_id"))
+    return result.labels.join(starts, list(keys), "left").select(*keys, "start_id", "cluster_id")
+
+
+def kmeans_cost_by_k(spark: SparkSession, tables: str, most: int = 10) -> DataFrame:
+    """Centres left and cost after five rounds from the first 2, 3, ... ``most`` starting centres.
+
+    All runs share one pass over the points per round, and a sixth for the final costs.
+    """
+    centres = K.collect_centres(_centres(spark, tables))
+    starts = {k: [c for c in centres if c.cluster_id <= k] for k in range(2, most + 1)}
+    history = K.run_rounds(_valid(_points(spark, tables)), starts, ROUNDS + 1, DIM)
+    rows = [(k, len(done[ROUNDS - 1].centres), done[ROUNDS].cost) if len(done) > ROUNDS else (k, 0, 0.0) for k, done in history.items()]
+    return local_frame(spark, rows, "k int, n_clusters int, cost double")
+
+
+def cluster_plot_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid point on the plane of greatest variance, with its label of the five-round job."""
+    points = _valid(_points(spark, tables))
+    labels = K.kmeans(points, K.collect_centres(_centres(spark, tables)), ROUNDS, DIM).labels
+    return K.principal_plane(labels, DIM).select("point_id", "x", "y", "cluster_id")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import matrix as mx
@@ -86,6 +88,39 @@ def tag_products(cells: DataFrame, dense: bool) -> DataFrame:
     )
 
 
+def shape_of(name: str) -> tuple[int, int]:
+    """Rows and columns from a matrix's name."""
+    found = re.fullmatch(r".*_([0-9]+)_([0-9]+)", name, re.DOTALL)
+    if not found:
+        raise ValueError(f"no shape in the name {name!r}")
+    return int(found[1]), int(found[2])
+
+
+def multiply_files(left: DataFrame, right: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
+    """Multiply pairs of matrix files: every cell ``(path, i, k, v)``, zeros included, for each left ``path``.
+
+    ``left`` and ``right`` hold lines (``path``, ``line_no``, ``line``), ``pairs`` the ``path`` of each
+    left file, once, and the ``right_path`` to multiply it by. Shapes come from the file
+    names; the job fails if inner sizes differ. Malformed lines are kept under ``output``, and
+    the cells are written there as ``i,k<TAB>v`` lines, in a folder per left path.
+    """
+    def cells(lines: DataFrame, side: str) -> DataFrame:
+        stored = save_parsed(parse_matrix(lines), f"{output}/{side}", f"{side} matrix scan").flagged
+        return stored.where("is_valid").select(F.col("_src_path").alias("path"), "i", "j", "v")
+
+    def size(path: str, place: int) -> Column:
+        return F.regexp_extract(path, r"_([0-9]+)_([0-9]+)\z", place).cast("int")
+
+    fits = F.assert_true(size("path", 2) == size("right_path", 1), F.concat(F.lit("inner sizes differ for "), "path"))
+    shapes = materialize(pairs.select("path", "right_path", size("path", 1).alias("n_rows"), size("right_path", 2).alias("n_cols"), fits.alias("fits")),
+                         f"{output}/pairs").drop("fits")
+    names = shapes.select(F.col("path").alias("left_path"), F.col("right_path").alias("path"))
+    n = cells(right, "right").join(names, "path").select(F.col("left_path").alias("path"), "i", "j", "v")
+    saved = materialize(mx.multiply(cells(left, "left"), n, ["path"], shapes), f"{output}/table")
+    sinks.write_lines(sinks.key_value_line(saved, ["i", "k"], "v").select("path", "line"), f"{output}/text", partition_by="path")
+    return saved
+
+
 def run_matrix_product(
     spark: SparkSession, cells_path: str, left: str, right: str, output: str, dense: bool = True,
     source: str = "parquet",
@@ -93,30 +128,20 @@ def run_matrix_product(
     """Multiply two named matrices of a cell table; write ``i,k<TAB>v`` lines.
 
     The names carry the shapes (``<name>_<rows>_<cols>``); the inner sizes
-    must agree. With ``source="text"`` the cells come from text files of these
+    must agree. A matrix without cells is all zeros. With ``source="text"`` the cells come from text files of these
     names, and malformed lines are kept under ``output/cells``.
     """
+    rows, inner, right_inner, columns = (*shape_of(left), *shape_of(right))
+    if inner != right_inner:
+        raise ValueError(f"inner sizes differ: {left!r} x {right!r}")
     if source == "text":
         named = read_lines(spark, cells_path).where(base_name(F.col("path")).isin(left, right))
         table = save_parsed(parse_matrix(named), f"{output}/cells", "matrix scan").valid.select("matrix", "i", "j", "v")
     else:
         table = spark.read.parquet(cells_path)
-    cells = mx.within_shape(mx.with_shape(table))
-    shape_rows = cells.where(F.col("matrix").isin(left, right)).select("matrix", "n_rows", "n_cols").distinct()
-    shapes = {r["matrix"]: (r["n_rows"], r["n_cols"]) for r in shape_rows.collect()}
-    if left not in shapes or right not in shapes:
-        raise ValueError(f"matrix {left!r} or {right!r} not found")
-    if shapes[left][1] != shapes[right][0]:
-        raise ValueError(f"inner sizes differ: {shapes[left]} x {shapes[right]}")
-    m = cells.where(F.col("matrix") == left)
-    n = cells.where(F.col("matrix") == right)
-    dense_shape = None
-    if dense:
-        dense_shape = local_frame(
-            spark,
-            [(shapes[left][0], shapes[right][1])], "n_rows int, n_cols int"
-        )
-    product = mx.multiply(m, n, [], dense_shape)
+    m, n = (mx.within_shape(mx.with_shape(table.where(F.col("matrix") == name))) for name in (left, right))
+    shape = local_frame(spark, [(rows, columns)], "n_rows int, n_cols int")
+    product = mx.multiply(m, n, [], shape, dense)
     saved = materialize(product, f"{output}/table")
     sinks.write_lines(sinks.key_value_line(saved, ["i", "k"], "v"), f"{output}/text")
     return saved

@@ -93,6 +93,20 @@ SELECT file_name,
        || coalesce(CAST(age AS VARCHAR), '') || ',' || coalesce(CAST(weight AS VARCHAR), '') AS line
 FROM roster_rows
 """
+RELATION_B_DELIMITED_SQL = """
+SELECT CAST(id AS VARCHAR) || ',' || coalesce(CAST(gender AS VARCHAR), '') || ',' || coalesce(CAST(height AS VARCHAR), '') AS line
+FROM body_stats
+"""
+OVER_EIGHTY_KILOS_SQL = f"SELECT id, name, age, weight FROM ({RELATION_A_LINES_SQL}) WHERE weight > 80"
+CHANGES_R_TO_S_SQL = """
+WITH d AS (SELECT id, name, age, weight, bool_or(file_name = 'R') AS old, bool_or(file_name = 'S') AS new
+           FROM roster_rows WHERE file_name IN ('R', 'S') GROUP BY ALL),
+c AS (SELECT id, count(*) FILTER (old AND new) AS n_kept, count(*) FILTER (NOT new) AS n_removed, count(*) FILTER (NOT old) AS n_added
+      FROM d GROUP BY id)
+SELECT id, CASE WHEN n_kept + n_removed = 0 THEN 'added' WHEN n_kept + n_added = 0 THEN 'removed'
+                WHEN n_removed + n_added = 0 THEN 'unchanged' ELSE 'changed' END AS status, n_kept, n_removed, n_added
+FROM c
+"""
 OVER_SIXTY_WITH_MEASUREMENTS_SQL = """
 SELECT DISTINCT a.id, a.name, b.gender, b.height
 FROM roster_rows a JOIN body_stats b ON a.id = b.id WHERE a.age > 60
@@ -326,3 +340,34 @@ def text_relation_difference(spark: SparkSession, tables: str, output: str | Non
     r = rows.where(F.col("path") == F.lit(r_path)).select(*A_COLUMNS)
     others = rows.where(F.col("path") != F.lit(r_path)).select(*A_COLUMNS)
     return write_rows(rel.difference(r, others), out, A_COLUMNS)
+
+
+def text_selection_job(spark: SparkSession, tables: str, output: str | None = None,
+                       column: str = "weight", op: str = "more", value=80) -> DataFrame:
+    """Rows of all relation A text files whose ``column`` compares as asked with ``value`` (weight > 80)."""
+    out = output_or_scratch(spark, output, "text-selection")
+    rows = scan_with_quarantine(relation_a_lines(read_table(spark, tables, "text_files")), f"{out}/relation", "relation A scan")
+    return write_rows(rel.select(rows.select(*A_COLUMNS), column, op, value), out, A_COLUMNS)
+
+
+def relation_b_delimited_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every relation B row as a comma-separated line."""
+    out = output_or_scratch(spark, output, "relation-b-export")
+    saved = materialize(sinks.delimited_line(read_table(spark, tables, "body_stats"), B_COLUMNS).select("line"), f"{out}/table")
+    sinks.write_lines(saved, f"{out}/text")
+    return saved
+
+
+def relation_change_report(spark: SparkSession, tables: str, old: str = "R", new: str = "S") -> DataFrame:
+    """What became of every person between two relation files.
+
+    Different records of a person are counted as kept, removed or added. A file's
+    repeated rows count once, and equal nulls and NaNs are equal values.
+    """
+    rows = _relation_a(spark, tables).where(F.col("file_name").isin(old, new))
+    records = rows.groupBy(*A_COLUMNS).agg(F.bool_or(F.col("file_name") == old).alias("old"), F.bool_or(F.col("file_name") == new).alias("new"))
+    counts = {"n_kept": F.col("old") & F.col("new"), "n_removed": ~F.col("new"), "n_added": ~F.col("old")}
+    people = records.groupBy("id").agg(*(F.count_if(which).alias(name) for name, which in counts.items()))
+    status = (F.when(F.col("n_kept") + F.col("n_removed") == 0, "added").when(F.col("n_kept") + F.col("n_added") == 0, "removed")
+              .when(F.col("n_removed") + F.col("n_added") == 0, "unchanged").otherwise("changed"))
+    return people.select("id", status.alias("status"), *counts)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from helpers import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
 from quarry.functions import vectors as V
+from quarry.functions.nearest import nearest
 from quarry.operators import clustering as K
 from quarry.plans import cluster_jobs as CJ
 
@@ -26,6 +28,7 @@ SQL_CASES = [
     ("kmeans_from_text_points", CJ.TEXT_POINTS_KMEANS_SQL),
     ("centre_table_round_trip", CJ.CENTRE_LINES_SQL),
     ("vector_arithmetic", CJ.VECTOR_ARITHMETIC_SQL),
+    ("kmeans_cost_by_k", CJ.COST_BY_K_SQL),
 ]
 
 
@@ -192,3 +195,39 @@ def test_thousands_of_centres(spark):
     centres = [K.Centre(i, 1, (float(i), 0.5)) for i in range(5000)]
     found = K.assign(spark.createDataFrame([(1, [4321.4, 0.5]), (2, [7.5, 0.5]), (3, [None, 0.5])], "point_id bigint, features array<double>"), centres)
     assert [r["cluster_id"] for r in found.orderBy("point_id").collect()] == [4321, 7, None]
+
+
+def test_seeded_text_job_starts_from_marked_lines(spark, odd_tables, workdir):
+    rows = {(r["path"], r["line_no"]): r for r in CJ.kmeans_text_seeded_job(spark, odd_tables, output=workdir).collect()}
+    starts = {r["start_id"]: key for key, r in rows.items() if r["start_id"]}
+    assert sorted(starts) == list(range(1, 11))
+    points = {(r["path"], r["line_no"]): np.array(r["features"]) for r in spark.read.parquet(f"{workdir}/points/lines").where("is_valid = 'true'").selectExpr(
+        "path", "line_no", "features").collect() if len(r["features"]) == CJ.DIM}
+    assert set(points) == set(rows)
+    centres, keys = {i: points[key] for i, key in starts.items()}, list(points)
+    for _ in range(CJ.ROUNDS):
+        labels = [min(centres, key=lambda i, k=k: (((points[k] - centres[i]) ** 2).sum(), i)) for k in keys]
+        centres = {i: np.mean([points[k] for k, own in zip(keys, labels, strict=True) if own == i], 0) for i in sorted(set(labels))}
+    assert {k: r["cluster_id"] for k, r in rows.items()} == dict(zip(keys, labels, strict=True))
+
+
+def test_principal_plane(spark):
+    random = np.random.default_rng(3)
+    data = random.normal(size=(200, 4)) @ np.diag([1, 5, 0.5, 3]) + [7, -4, 0, 100]
+    drawn = K.principal_plane(_points(spark, data.tolist()), 4).orderBy("point_id").select("x", "y").collect()
+    left, size, axes = np.linalg.svd(data - data.mean(0), full_matrices=False)
+    want = [left[:, i] * size[i] * np.sign(axes[i][np.abs(axes[i]).argmax()]) for i in (0, 1)]
+    assert np.allclose(np.array(drawn), np.array(want).T)
+
+
+@pytest.mark.parametrize("dim,k", [(1, 1), (3, 7), (40, 300)])
+def test_nearest_equals_the_direct_formula(dim, k):
+    random = np.random.default_rng(dim)
+    centres = random.integers(-3, 4, (k, dim)).astype(float) + 1e6
+    points = np.concatenate([random.integers(-3, 4, (500, dim)) + 1e6, random.normal(0, 1e9, (50, dim)), np.full((1, dim), np.inf)])
+    place, squared, others = nearest(points, centres)
+    with np.errstate(invalid="ignore"):
+        exact = ((points[:, None] - centres) ** 2).cumsum(2)[:, :, -1]
+    assert (place == exact.argmin(1)).all() and (squared == exact.min(1)).all()
+    if k > 1:
+        assert (others[:-1] <= np.partition(exact[:-1], 1, axis=1)[:, 1]).all()

@@ -134,3 +134,12 @@ def test_dense_job_writes_key_value_lines(spark, tiny_tables, workdir):
     assert lines.count() == result.count()
     first = result.orderBy("tag", "i", "k").first()
     assert lines.where(lines.value == f"{first['i']},{first['k']}\t{first['v']}").count() >= 1
+
+
+def test_files_are_multiplied_by_name_and_may_be_empty(spark, workdir):
+    lines = [("m/A_2_1", 1, "1,1\t3"), ("m/A_2_1", 2, "2,1\t-2"), ("m/A_2_1", 3, "5,1\t9"), ("m/Z_1_2", 1, "no cell")]
+    right = [("m/B_1_2", 1, "1,2\t4"), ("m/Y_2_1", 1, "1,1\t4")]
+    schema = "path string, line_no bigint, line string"
+    pairs = spark.createDataFrame([("m/A_2_1", "m/B_1_2"), ("m/Z_1_2", "m/Y_2_1")], "path string, right_path string")
+    made = MJ.multiply_files(spark.createDataFrame(lines, schema), spark.createDataFrame(right, schema), pairs, workdir)
+    assert rows_of(made) == sorted([("m/A_2_1", 1, 1, 0), ("m/A_2_1", 1, 2, 12), ("m/A_2_1", 2, 1, 0), ("m/A_2_1", 2, 2, -8), ("m/Z_1_2", 1, 1, 0)])

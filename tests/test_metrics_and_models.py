@@ -200,3 +200,13 @@ def test_score_report_agrees_with_separate_metrics(spark):
     assert report["area_pr"] == pytest.approx(areas["area_pr"])
     for c in ("accuracy", "weighted_precision", "weighted_recall"):
         assert report[c] == pytest.approx(labels_row[c])
+
+
+def test_threshold_curve_equals_brute_force(spark):
+    labels, scores = [1, 0, 0, 1, 1, 0, 0], [3.0, 3.0, 5.0, -1.0, 8.0, 8.0, 0.0]
+    got = M.threshold_curve(_scored(spark, labels, scores), n_ranges=3).orderBy("threshold").collect()
+    assert [r["threshold"] for r in got] == sorted({float(s) for s in scores})
+    for r in got:
+        tp, fp = (sum(y == side and s >= r["threshold"] for y, s in zip(labels, scores, strict=True)) for side in (1, 0))
+        assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (tp, fp, 3 - tp, 4 - fp)
+        assert [r["recall"], r["false_positive_rate"], r["precision"], r["f1"]] == pytest.approx([tp / 3, fp / 4, tp / (tp + fp), 2 * tp / (tp + fp + 3)])

@@ -28,6 +28,9 @@ SQL_CASES = [
     ("text_natural_join", J.TEXT_JOIN_SQL),
     ("text_relation_difference", J.TEXT_DIFFERENCE_SQL),
     ("delimited_text_export", J.DELIMITED_LINES_SQL),
+    ("text_selection_job", J.OVER_EIGHTY_KILOS_SQL),
+    ("relation_b_delimited_export", J.RELATION_B_DELIMITED_SQL),
+    ("relation_change_report", J.CHANGES_R_TO_S_SQL),
 ]
 
 
