@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 14
+#: Share of unwanted addresses to expect before looking at one.
+BLOCKED_SHARE = 0.1
 
 
 def host_and_path(url: F.Column) -> tuple[F.Column, F.Column]:
@@ -48,13 +50,22 @@ def with_letters(pages: DataFrame) -> DataFrame:
     return pages.withColumn("letters", F.split(F.concat(F.lit("^"), host, path, F.lit("$")), ""))
 
 
-def fit_addresses(labelled: DataFrame) -> PipelineModel:
-    """Fit on a small table of ``url`` and ``blocked`` (0 or 1); rows with nulls are left out."""
+def fit_addresses(labelled: DataFrame, blocked_share: float = BLOCKED_SHARE) -> PipelineModel:
+    """Fit on a small table of ``url`` and ``blocked`` (0 or 1); rows with nulls are left out.
+
+    Rows are weighted as if ``blocked_share`` of them were blocked, whatever the
+    table holds. So an address unlike all labelled ones is allowed unless most are blocked.
+    """
     grams = [NGram(n=n, inputCol="letters", outputCol=f"grams{n}") for n in (3, 4)]
     hashed = [HashingTF(numFeatures=FEATURES, binary=True, inputCol=f"grams{n}", outputCol=f"hashed{n}") for n in (3, 4)]
     together = VectorAssembler(inputCols=["hashed3", "hashed4"], outputCol="features")
-    model = LogisticRegression(labelCol="blocked", regParam=0.01, maxIter=50)
+    model = LogisticRegression(labelCol="blocked", weightCol="weight", regParam=0.01, maxIter=50)
     rows = with_letters(labelled.where("url is not null and blocked is not null").coalesce(1))
+    share = rows.agg(F.avg("blocked")).first()[0] or 0.0
+    if 0 < share < 1:
+        rows = rows.withColumn("weight", F.when(F.col("blocked") == 1, blocked_share / share).otherwise((1 - blocked_share) / (1 - share)))
+    else:
+        rows = rows.withColumn("weight", F.lit(1.0))
     return Pipeline(stages=[*grams, *hashed, together, model]).fit(rows)
 
 

@@ -4,18 +4,20 @@ Four kinds are always reported when their pattern and check fit: e-mail
 addresses, IPv4 addresses, payment cards (Luhn) and international phone
 numbers. Bank accounts (IBAN, mod 97) are confirmed by their checksum. Weaker
 finds, such as phone numbers without a country code or national identity
-numbers, need a telling word nearby.
+numbers, need a telling word nearby. Every find has a score from 0 to 1, which
+such words raise.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "identity", "local_phone")
@@ -38,16 +40,26 @@ IBAN_FORM = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){%s}(?![A-Za-z0-9])"
 IBANS = {country: re.compile(IBAN_FORM % (length - 4)) for country, length in IBAN_LENGTHS.items()}
 OTHER_IBAN = re.compile(IBAN_FORM % "11,30")
 IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
-
-#: Words that make a weaker find likely, and the score they add.
-CONTEXT = {
-    "identity": re.compile(r"\b(?:ssn|social security|identity|id number)\b", re.I),
-    "local_phone": re.compile(r"\b(?:phone|tel|call|mobile|fax|telefon|teléfono|téléphone)\b", re.I),
-}
-START_SCORE = {"identity": 0.4, "local_phone": 0.3}
+# Three, three and four digits, or any grouping of a whole number such as 01 23 45 67 89, 912 345 678 or 030 12345678.
+LOCAL_PHONE = re.compile(
+    r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
+    r"|(?<![0-9+])(?<![0-9][ .-])\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,8}){1,4}(?![ .-]?[0-9])")
+
+#: How sure a find is without a telling word nearby.
+START_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "identity": 0.4, "local_phone": 0.3}
 CONTEXT_SCORE = 0.4
+#: Finds outside BASE_KINDS need this score.
 LEAST_SCORE = 0.6
+_CALLING = r"\b(?:phone|t[eé]l|call|mobile?|fax|handy|m[oó]vil|cellulare|rufnummer|t[eé]l[eé]fono?|telefone|t[eé]l[eé]phone|portable)\b"
+CONTEXT = {kind: re.compile(words, re.I) for kind, words in {
+    "email": r"\b(?:e-?mail|mail|contact|write to|correo|courriel)\b",
+    "ip": r"\b(?:ip|address|server|host|login|logged)\b",
+    "card": r"\b(?:card|visa|mastercard|amex|credit|debit|payment|karte|carte|tarjeta)\b",
+    "phone": _CALLING,
+    "iban": r"\b(?:iban|account|bank|konto|compte|cuenta)\b",
+    "identity": r"\b(?:ssn|social security|identity|id number)\b",
+    "local_phone": _CALLING,
+}.items()}
 NEARBY = 40
 
 
@@ -83,14 +95,33 @@ def digits_of(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
-def in_context(kind: str, text: str, start: int, end: int) -> bool:
+def score_of(kind: str, text: str, start: int, end: int) -> float:
+    """Start score of the kind, raised by a telling word within NEARBY characters."""
     near = text[max(0, start - NEARBY):start] + "\n" + text[end:end + NEARBY]
-    return START_SCORE[kind] + CONTEXT_SCORE * bool(CONTEXT[kind].search(near)) >= LEAST_SCORE
+    return round(min(1.0, START_SCORE[kind] + CONTEXT_SCORE * bool(CONTEXT[kind].search(near))), 2)
+
+
+def is_free(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether no span overlaps ``start`` to ``end``; spans ascend and do not overlap each other."""
+    before = bisect_right(spans, (start, end))
+    return (before == 0 or spans[before - 1][1] <= start) and (before == len(spans) or spans[before][0] >= end)
 
 
-def find_spans(text: str) -> list[tuple[int, str, int]]:
-    """All finds as (start, kind, end), by start and then by the order of KINDS. Ends are exclusive."""
+def covered(found: list[tuple[int, str, int]]) -> list[tuple[int, int]]:
+    """The parts of a text that finds cover, ascending and apart."""
+    parts: list[tuple[int, int]] = []
+    for start, _, end in sorted(found):
+        if parts and start < parts[-1][1]:
+            parts[-1] = (parts[-1][0], max(end, parts[-1][1]))
+        else:
+            parts.append((start, end))
+    return parts
+
+
+def find_spans(text: str) -> list[tuple[int, str, int, float]]:
+    """All finds as (start, kind, end, score), by start and then by the order of KINDS. Ends are exclusive."""
     found = [(start, "email", end) for start, end in emails(text)]
+    weak = []
     for run in NUMBER_RUN.finditer(text):
         low, high = run.span()
         if low >= 2 and text[low - 1].isupper():
@@ -110,23 +141,28 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
         for m in PHONE.finditer(text, low, high):
             if 9 <= len(digits_of(m[0])) <= 15:
                 found.append((m.start(), "phone", m.end()))
-        taken = [(s, e) for s, _, e in found if e > low]
-        for kind, pattern in (("identity", IDENTITY), ("local_phone", LOCAL_PHONE)):
-            for m in pattern.finditer(text, max(0, low - 1), high):
-                free = all(e <= m.start() or s >= m.end() for s, e in taken)
-                if free and in_context(kind, text, *m.span()):
-                    found.append((m.start(), kind, m.end()))
-    return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
+        weak += [(m.start(), "identity", m.end()) for m in IDENTITY.finditer(text, max(0, low - 1), high)]
+        weak += [(m.start(), "local_phone", m.end()) for m in LOCAL_PHONE.finditer(text, max(0, low - 1), high) if 9 <= len(digits_of(m[0])) <= 11]
+    scored = [(start, kind, end, score_of(kind, text, start, end)) for start, kind, end in found]
+    taken, done = covered(found) if weak else [], 0
+    for start, kind, end in sorted(weak):
+        if start >= done and is_free(taken, start, end):
+            score = score_of(kind, text, start, end)
+            if score >= LEAST_SCORE:
+                scored.append((start, kind, end, score))
+                done = end
+    return sorted(scored, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())]))
+SPANS = ArrayType(StructType([
+    StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("score", DoubleType())]))
 
 
 @F.arrow_udf(SPANS)
 def personal_spans(texts: pa.Array) -> pa.Array:
-    """Spans of personal data in each text, in code points; none for null."""
-    rows = [[{"kind": k, "start": s, "end": e} for s, k, e in find_spans(text.as_py() or "")] for text in texts]
-    return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+    """Spans of personal data in each text, in code points, with their scores; none for null."""
+    rows = [[{"kind": k, "start": s, "end": e, "score": p} for s, k, e, p in find_spans(text.as_py() or "")] for text in texts]
+    return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))
 
 
 @F.arrow_udf(StringType())
@@ -135,7 +171,7 @@ def masked_text(texts: pa.Array) -> pa.Array:
     made = []
     for text in texts:
         text, parts, done = text.as_py(), [], 0
-        for start, kind, end in find_spans(text or ""):
+        for start, kind, end, _ in find_spans(text or ""):
             if end > done:
                 parts += [text[done:start], f"<{kind}>"] if start >= done else []
                 done = end
@@ -157,10 +193,11 @@ def joined(spans: F.Column) -> F.Column:
 
 
 def document_personal_data(spark, tables_dir: str) -> DataFrame:
-    """Count and list the personal data of every document."""
+    """Count and list the personal data of every document, with a score for each find."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     found = docs.select("doc_id", personal_spans("text").alias("found"))
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
+                        F.col("found.score").alias("scores"))

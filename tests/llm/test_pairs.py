@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +152,57 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[0] == "write to <email> now" and masked[12] is None and masked[5] == FINDS[5][0]
 
 
+def base_finds(text):
+    """The four kinds that are always reported, straight from their patterns."""
+    def number(found):
+        return re.sub("[^0-9]", "", found)
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(number(m)) <= 19 and luhn(number(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(number(m)) <= 15),
+    }
+    return {(m.start(), kind, m.end()) for kind, (pattern, fits) in rules.items() for m in re.finditer(pattern, text) if fits(m[0])}
+
+
+def test_base_kinds_match_their_patterns_on_random_texts():
+    chance = np.random.default_rng(5)
+    pieces = ["1", "25", "300", "0", ".", ".", " ", "-", "+", "(", ")", "@", "a", "b.c", "4111 1111 1111 1111", "10.0.0.1", "tel ", "é", "\n"]
+    for _ in range(20_000):
+        text = "".join(chance.choice(pieces, chance.integers(1, 25)))
+        assert {s[:3] for s in personal_data.find_spans(text) if s[1] in personal_data.BASE_KINDS} == base_finds(text), text
+
+
+# Invented numbers.
+@pytest.mark.parametrize("text, found", [
+    ("tél. 01 23 45 67 89", "01 23 45 67 89"), ("teléfono 912 345 678", "912 345 678"), ("Telefon: 030 12345678", "030 12345678"),
+    ("call (555) 123-4567 today", "(555) 123-4567"), ("phone 555-123-4567 in 2024", "555-123-4567"), ("01 23 45 67 89", None),
+    ("call 12 34 56 78 90 12 34 56", None), ("call on 2024-10-11", None)])
+def test_local_phones_need_a_telling_word(text, found):
+    assert [text[s:e] for s, kind, e, _ in personal_data.find_spans(text) if kind == "local_phone"] == ([found] if found else [])
+
+
+def test_context_raises_the_score():
+    plain, told = (personal_data.find_spans(t)[0][3] for t in ("so 10.0.0.1 it is", "server 10.0.0.1"))
+    assert 0 < plain < told <= 1
+
+
+def test_time_grows_with_the_number_of_finds():
+    """Twenty times the finds would take four hundred times as long if all were compared."""
+    def seconds(n):
+        text = "10.0.0.1 tel 555-123-4567 " * n
+        begin = time.process_time()
+        assert len(personal_data.find_spans(text)) == 2 * n
+        return time.process_time() - begin
+
+    seconds(100)
+    assert seconds(40_000) < 100 * max(seconds(2_000), 0.005)
+
+
 def test_address_rules_and_classifier(spark):
     # Invented hosts.
     labelled = [(f"https://{n}.example/{i}", float(n.startswith("bad"))) for i in range(5) for n in ("badluck", "badbets", "goodnews", "gardens")]
@@ -189,5 +241,8 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.without_near_duplicates(none).count() == 0
     assert line_duplicates.without_repeated_lines(none).count() == 0
+    assert personal_data.without_personal_data(none).count() == 0
+    model = addresses.fit_addresses(spark.createDataFrame([("http://a.example/", 0.0), ("http://b.example/", 1.0)], "url string, blocked double"))
+    assert addresses.judge_addresses(spark.createDataFrame([], "page_id long, url string"), model).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.highest_products(vectors, vectors["vec_id"] % 20 == 0).count() == 0
