@@ -237,6 +237,18 @@ def test_vector_search_equals_brute_force(spark, size):
         assert sorted({(-s, i) for s, i in zip(own["score"], own["vec_id"], strict=True)}) == sorted(set(best))
 
 
+def test_words_of_lines_are_ordered_exactly():
+    chance = np.random.default_rng(3)
+    line = np.sort(chance.integers(0, 1 << 20, 3000) // 30_000)
+    steps = chance.integers(0, 1024, 3000).astype(np.int16) // 200
+    words = chance.integers(0, 1 << 63, 3000).astype(np.uint64)
+    for hashes in (words, words % np.uint64(50), np.where(words % np.uint64(2) == 0, words[0], words)):
+        for lines in (line, line * 0, line << 45, line[:0]):
+            order = line_duplicates.rare_first(lines, steps[:len(lines)], hashes[:len(lines)])
+            exact = np.lexsort((hashes[:len(lines)], steps[:len(lines)], lines))
+            assert np.array_equal(hashes[order], hashes[exact]) and np.array_equal(steps[order], steps[exact])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.without_near_duplicates(none).count() == 0
