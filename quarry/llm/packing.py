@@ -6,10 +6,10 @@ lengths, which has at most as many rows as a sequence has places:
 
 1. The configuration linear program asks how often to use each way of filling
    a sequence so that all pieces are covered. Multiplicative weights solve it:
-   each step prices the lengths, finds the most valuable filling by knapsack
-   dynamic programming, uses it, and lowers the prices of what it covered.
-2. The solution is rounded down; what remains goes, longest first, where it
-   fits best.
+   each round prices the lengths by what is left of them, finds by knapsack dynamic
+   programming the most valuable filling around every length, and uses these, until
+   the pieces left allow no more.
+2. The few pieces that remain go, longest first, where they fit best.
 
 Spark numbers the pieces of each length, and a piece's number decides its
 sequence and its place there. Busy lengths are numbered in separate shares.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,8 @@ def cut_documents(docs: DataFrame, capacity: int, vocabulary: str | None = None)
         run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def best_filling(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """The most valuable multiset of lengths that fits, by dynamic programming."""
+def valuable_fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Callable[[int], dict[int, int]]:
+    """By dynamic programming, the most valuable multiset of lengths that fits a given room."""
     value = np.zeros(capacity + 1)
     last = np.full(capacity + 1, -1)
     for room in range(int(lengths[0]), capacity + 1):
@@ -80,47 +81,66 @@ def best_filling(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict
             value[room], last[room] = options[best], best
         else:
             value[room] = value[room - 1]
-    chosen: dict[int, int] = defaultdict(int)
-    room = capacity
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
-        else:
-            length = int(lengths[last[room]])
-            chosen[length] += 1
-            room -= length
-    return dict(chosen)
 
+    def filling(room: int) -> dict[int, int]:
+        chosen: dict[int, int] = defaultdict(int)
+        while room > 0:
+            if last[room] < 0:
+                room -= 1
+            else:
+                length = int(lengths[last[room]])
+                chosen[length] += 1
+                room -= length
+        return chosen
+
+    return filling
 
-def solve_fillings(histogram: dict[int, int], capacity: int, steps: int) -> list[tuple[dict[int, int], float]]:
+
+def solve_fillings(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Multiplicative weights on the configuration program: fillings and how often to use each.
 
-    Prices start above proportion for long pieces, which fit in fewer ways.
+    Prices start above proportion for long pieces, which fit in fewer ways. Each round
+    fills up a sequence around every length that is left, and the rounds go on until
+    no filling can be made of the pieces that are left.
     """
-    lengths = np.array(sorted(histogram))
-    counts = np.array([histogram[n] for n in lengths.tolist()], float)
-    index = {n: i for i, n in enumerate(lengths.tolist())}
-    covered = np.zeros(len(lengths))
-    uses: dict[tuple, float] = defaultdict(float)
-    for _ in range(steps):
-        if (covered >= counts).all():
+    left = dict(histogram)
+    uses: dict[tuple, int] = defaultdict(int)
+    used = True
+    while used:
+        used = False
+        lengths = np.array(sorted(n for n, c in left.items() if c), np.int64)
+        if not len(lengths):
             break
-        prices = (lengths / capacity) ** 1.5 * np.exp(-2.0 * covered / counts) * (covered < counts)
-        filling = best_filling(lengths, prices, capacity)
-        # As often as half of its scarcest length allows, so that no price jumps.
-        times = max(1.0, min(counts[index[n]] / k for n, k in filling.items()) / 2)
-        uses[tuple(sorted(filling.items()))] += times
-        for n, k in filling.items():
-            covered[index[n]] += k * times
+        share = np.array([left[n] / histogram[n] for n in lengths.tolist()])
+        fill = valuable_fillings(lengths, (lengths / capacity) ** 1.5 * np.exp(2.0 * (share - 1)), capacity)
+        for length in lengths[::-1].tolist():
+            filling = fill(capacity - length)
+            filling[length] += 1
+            possible = min(left[n] // k for n, k in filling.items())
+            if possible:
+                # Half of what its scarcest length allows, so that no price jumps.
+                times = -(-possible // 2)
+                uses[tuple(sorted(filling.items()))] += times
+                for n, k in filling.items():
+                    left[n] -= k * times
+                used = True
     return [(dict(f), t) for f, t in uses.items()]
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, steps: int = 100) -> list[tuple[dict[int, int], int]]:
-    """Fillings with whole numbers of uses that together hold exactly the histogram's pieces."""
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Fillings with whole numbers of uses that together hold exactly the histogram's pieces.
+
+    Of the program's fillings and best fit alone, the plan with fewer sequences counts.
+    """
     left = {n: c for n, c in histogram.items() if c}
     done = [({capacity: 1}, left.pop(capacity))] if capacity in left else []
-    if not left:
-        return done
+    plans = [fit_rest(left, capacity, fillings) for fillings in (solve_fillings(left, capacity), [])]
+    return done + min(plans, key=lambda plan: sum(uses for _, uses in plan))
+
+
+def fit_rest(histogram: dict[int, int], capacity: int, fillings: list[tuple[dict[int, int], int]]) -> list[tuple[dict[int, int], int]]:
+    """Use ``fillings``, and put the other pieces, longest first, where they fit best."""
+    left = dict(histogram)
     open_by_room: dict[int, list] = defaultdict(list)
     rooms: list[int] = []
 
@@ -131,8 +151,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int, steps: int = 100) -
                 insort(rooms, room)
             open_by_room[room].append((filling, uses))
 
-    for filling, times in sorted(solve_fillings(left, capacity, steps), key=lambda x: -x[1]):
-        uses = min(int(times), *(left[n] // k for n, k in filling.items()))
+    for filling, uses in fillings:
         put(filling, uses)
         for n, k in filling.items():
             left[n] -= k * uses
@@ -155,7 +174,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int, steps: int = 100) -
             if filling:
                 put(filling, uses - full - bool(rest))
             left[n] -= full * each + rest
-    return done + [group for groups in open_by_room.values() for group in groups]
+    return [group for groups in open_by_room.values() for group in groups]
 
 
 def places(plan: list[tuple[dict[int, int], int]]) -> np.ndarray:

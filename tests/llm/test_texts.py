@@ -68,6 +68,15 @@ def test_plan_holds_all_pieces_in_few_sequences():
         assert sum(uses for _, uses in plan) <= 1.15 * least + 1
 
 
+def test_fillings_are_planned_for_nearly_all_pieces():
+    """Best fit alone needs more sequences for pieces of a quarter to half of one."""
+    histogram = Counter(np.random.default_rng(0).integers(125, 275, 5000).tolist())
+    fillings = packing.solve_fillings(histogram, 512)
+    assert sum(k * uses for filling, uses in fillings for k in filling.values()) > 0.95 * 5000
+    plain = packing.fit_rest(histogram, 512, [])
+    assert sum(uses for _, uses in packing.plan_sequences(histogram, 512)) < 0.98 * sum(uses for _, uses in plain)
+
+
 def test_packed_pieces_fill_sequences_without_gaps(odd):
     rows = packing.pack_documents(odd, capacity=64).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()
