@@ -106,6 +106,19 @@ def test_repeated_lines_equal_brute_force(spark):
         assert cleaned[doc]["removed"] == "own"
 
 
+def test_all_links_between_similar_lines_count(spark):
+    choice = random.Random(12)
+    words = prose(choice, 60)
+    groups = [words[at:at + 14] for at in (0, 20, 40)]
+    texts = ["\n".join(" ".join([*choice.choice(groups), *prose(choice, choice.randrange(4))]) for _ in range(3)) for _ in range(15)]
+    sets = [{frozenset(line.split()) for line in text.split("\n")} for text in texts]
+    different = set().union(*sets)
+    expected = {doc: sum(a != b and len(a & b) >= 0.8 * len(a | b) - 1e-9 for a in own for b in different) for doc, own in enumerate(sets)}
+    found = {r["doc_id"]: (r["n_links"], r["removed"]) for r in line_duplicates.repeated_lines(documents(spark, texts)).collect()}
+    repeated = repeated_by_force(texts)
+    assert found == {doc: (n, repeated.get(doc, [])) for doc, n in expected.items()} and max(expected.values()) > 20
+
+
 def test_lines_of_different_words_stay(spark):
     """Among so many one-word lines some words would agree in 32 bits of a hash."""
     texts = ["\n".join(f"word{i}" for i in range(at, at + 50_000)) for at in range(0, 250_000, 50_000)]
