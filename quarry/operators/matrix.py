@@ -1,12 +1,12 @@
 """Sparse integer matrix products in coordinate form.
 
 A matrix is a table of cells ``(i, j, v)`` (1-based; absent cells are 0). For
-``P = M N`` the cells are packed into square blocks. Blocks that share an inner
-range meet in a join and are multiplied whole, and the partial cells of the
-output are added up. So a busy inner index costs one matrix product for each pair
-of blocks rather than a row for each pair of cells. Long strips of blocks are cut,
-and each piece meets a copy of the others, so no task has more than a fixed number
-of block pairs for one inner range.
+``P = M N`` the cells are packed into blocks, short in the outer index and long in
+the inner one. Every block of M meets those of N with the same inner range in a join and
+is multiplied whole, and the partial cells of the output are added up. So a busy inner
+index costs one matrix product for each pair of blocks rather than a row for each
+pair of cells, an output cell has few partial ones, and no pair has more
+than a square of them. The number of tasks grows with that of the pairs.
 
 Arithmetic is exact: values are multiplied in digits whose sums fit in a double,
 sums are carried as two halves so they cannot wrap, and only a cell's final value
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.common import materialize
@@ -28,9 +28,11 @@ from quarry.session import scratch_dir
 # Names "<letter><tag>_<rows>_<cols>", e.g. "M3_3000_4000".
 MATRIX_NAME = r"^([A-Za-z])(.*)_([0-9]+)_([0-9]+)\z"
 
-#: Rows and columns of a block, and blocks in a strip.
+#: Rows of M and columns of N in a block, and how many times as many inner indices.
 SIDE = 512
-STRIP = 16
+STRIP = 8
+#: Output cells that a task makes at most, roughly.
+TASK_CELLS = 1 << 20
 #: Bits of a digit: the products of two, added up over a block, stay below 2**53.
 DIGIT = 20
 
@@ -133,12 +135,21 @@ def block_product(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -
     }
 
 
+def _places(outer: str, inner: str) -> list[Column]:
+    """The ``_inner`` range and the ``_block`` of the outer index that a cell lies in."""
+    return [F.floor((F.col(inner) - 1) / (SIDE * STRIP)).alias("_inner"), F.floor((F.col(outer) - 1) / SIDE).alias("_block")]
+
+
 def _blocks(cells: DataFrame, g: list[str], outer: str, inner: str) -> DataFrame:
-    """Cells packed by ``_inner`` range and ``_strip`` of blocks of the ``outer`` index."""
+    """Cells packed by ``_inner`` range and ``_block`` of the ``outer`` index."""
     combined = combine_repeats(cells.select(*g, "i", "j", "v"), [*g, "i", "j"])
-    block = {name: F.floor((F.col(c) - 1) / SIDE) for name, c in (("_inner", inner), ("_block", outer))}
-    return (combined.select(*g, *(place.alias(name) for name, place in block.items()), F.struct("i", "j", "v").alias("_cell"))
-            .groupBy(*g, *block).agg(F.collect_list("_cell").alias("_cells")).withColumn("_strip", F.floor(F.col("_block") / STRIP)))
+    return (combined.select(*g, *_places(outer, inner), F.struct("i", "j", "v").alias("_cell"))
+            .groupBy(*g, "_inner", "_block").agg(F.collect_list("_cell").alias("_cells")))
+
+
+def _tasks(spark: SparkSession, cells: int) -> int:
+    """Number of tasks for so many output cells."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(cells) // TASK_CELLS))
 
 
 def multiply(m: DataFrame, n: DataFrame, group: Sequence[str] = (), shape: DataFrame | None = None, dense: bool | None = None) -> DataFrame:
@@ -154,18 +165,20 @@ def multiply(m: DataFrame, n: DataFrame, group: Sequence[str] = (), shape: DataF
     g = [*group, "_all"]
     m, n = (x.withColumn("_all", F.lit(0)) for x in (m, n))
 
-    def strips(cells: DataFrame, outer: str, size: str) -> DataFrame:
+    def across(cells: DataFrame, outer: str, size: str) -> DataFrame:
         known = shape.select(*group, F.lit(0).alias("_all"), size) if shape else cells.groupBy(*g).agg(F.max(outer).alias(size))
-        return known.select(*g, F.sequence(F.lit(0).cast("long"), F.floor((F.col(size) - 1) / (SIDE * STRIP))).alias("_others"))
-
-    # Each side is copied to all strips of the other, so that a task meets few blocks of a long inner range.
-    left = _blocks(m, g, "i", "j").join(strips(n, "j", "n_cols"), g).select(
-        *g, "_inner", F.col("_strip").alias("_rows"), F.explode("_others").alias("_columns"), F.col("_cells").alias("_left"))
-    right = _blocks(n, g, "j", "i").join(strips(m, "i", "n_rows"), g).select(
-        *g, "_inner", F.explode("_others").alias("_rows"), F.col("_strip").alias("_columns"), F.col("_cells").alias("_right"))
+        return known.select(*g, F.sequence(F.lit(0).cast("long"), F.floor((F.col(size) - 1) / SIDE)).alias("_others"))
+
+    # Each block is copied to all blocks across, so that every pair is a piece of work of its own.
+    rows, columns = across(m, "i", "n_rows"), across(n, "j", "n_cols")
+    left = _blocks(m, g, "i", "j").join(columns, g).select(
+        *g, "_inner", F.col("_block").alias("_rows"), F.explode("_others").alias("_columns"), F.col("_cells").alias("_left"))
+    right = _blocks(n, g, "j", "i").join(rows, g).select(
+        *g, "_inner", F.explode("_others").alias("_rows"), F.col("_block").alias("_columns"), F.col("_cells").alias("_right"))
     meet = [*g, "_inner", "_rows", "_columns"]
     # The work lies in the blocks, which are few: they are dealt out by key and not by size.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = m.select(*g, *_places("i", "j")).distinct().join(columns, g).agg(F.sum(F.size("_others"))).first()[0] or 0
+    parts = _tasks(spark, expected * SIDE * SIDE)
     pairs = left.repartition(parts, *meet).join(right.repartition(parts, *meet), meet).select(*group, "_left", "_right")
 
     def run(batches):
