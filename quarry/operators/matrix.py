@@ -207,7 +207,9 @@ def _grid(shapes: DataFrame, g: list[str]) -> DataFrame:
     no single task produces a whole large grid.
     """
     rows = shapes.select(*g, F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("i"), "n_cols")
-    spread = rows.repartition(*[F.col(c) for c in g], F.col("i"))
+    size = shapes.agg(F.sum(F.col("n_rows").cast("double") * F.col("n_cols"))).first()[0] or 0
+    # With a given number, adaptive execution does not put the short rows together before they grow.
+    spread = rows.repartition(_tasks(shapes.sparkSession, size), *[F.col(c) for c in g], F.col("i"))
     cells = spread.select(*g, "i", F.explode(F.sequence(F.lit(1), F.col("n_cols"))).alias("k"))
     return cells.select(
         *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"),

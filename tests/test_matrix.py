@@ -7,6 +7,7 @@ import pytest
 from helpers import assert_matches_sql, rows_of
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quarry.operators import matrix as mx
 from quarry.plans import matrix_jobs as MJ
@@ -70,6 +71,13 @@ def test_products_beyond_64_bits_may_cancel(spark):
     assert rows_of(mx.multiply(_cells(spark, [[big, big, 1]]), _cells(spark, [[big], [-big], [7]]))) == [(1, 1, 7)]
 
 
+def test_a_large_grid_is_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mx, "TASK_CELLS", 100)
+    grid = mx._grid(local_frame(spark, [(60, 60)], "n_rows int, n_cols int"), [])
+    sizes = [r["count"] for r in grid.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 3600 and len(sizes) > 8
+
+
 def test_long_strips_of_blocks_are_cut_and_copied(spark, monkeypatch):
     monkeypatch.setattr(mx, "SIDE", 3)
     monkeypatch.setattr(mx, "STRIP", 2)
