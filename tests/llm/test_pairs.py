@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import time
@@ -9,8 +10,10 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import addresses, components, line_duplicates, near_duplicates, personal_data, vector_search
+from quarry.plans.common import SHUFFLE_CLEANUP_CONF, materialize
 
 DOCS = "doc_id long, text string, n_chars long, node string, removed string"
 
@@ -119,6 +122,36 @@ def test_all_links_between_similar_lines_count(spark):
     assert found == {doc: (n, repeated.get(doc, [])) for doc, n in expected.items()} and max(expected.values()) > 20
 
 
+def test_links_are_the_same_if_few_pairs_are_compared_at_a_time(spark, monkeypatch):
+    choice = random.Random(13)
+    group = prose(choice, 14)
+    docs = documents(spark, [" ".join([*group, *prose(choice, choice.randrange(3))]) for _ in range(30)])
+    whole = sorted(line_duplicates.repeated_lines(docs).collect())
+    monkeypatch.setattr(line_duplicates, "LEAST_PAIRS", 1)
+    assert sorted(line_duplicates.repeated_lines(docs).collect()) == whole and max(r["n_links"] for r in whole) > 10
+
+
+def test_finished_steps_of_repeated_lines_leave_no_files(spark, monkeypatch, tmp_path):
+    made = iter(range(100))
+    monkeypatch.setattr(line_duplicates, "scratch_dir", lambda spark, purpose: f"{tmp_path}/{purpose}-{next(made)}")
+    found = line_duplicates.repeated_lines(documents(spark, ["a b c d e f", "a b c d e f g", "other"]))
+    assert [p.name.rsplit("-", 1)[0] for p in tmp_path.iterdir()] == ["repeated-lines"]
+    assert {r["doc_id"]: r["removed"] for r in found.collect()} == {0: [], 1: [0], 2: []}
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
+    """Shuffle files lie in the folders of Spark's block manager."""
+    folders = [str(f) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffled() -> set[str]:
+        return {f for folder in folders for _, _, files in os.walk(folder) for f in files if f.startswith("shuffle_")}
+
+    before = shuffled()
+    counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), f"{tmp_path}/counts")
+    assert not shuffled() - before
+    assert counts.count() == 7 and spark.conf.get(SHUFFLE_CLEANUP_CONF) == "false"
+
+
 def test_lines_of_different_words_stay(spark):
     """Among so many one-word lines some words would agree in 32 bits of a hash."""
     texts = ["\n".join(f"word{i}" for i in range(at, at + 50_000)) for at in range(0, 250_000, 50_000)]
