@@ -12,12 +12,14 @@ these sums, from the highest bit down, gives the full inner product exactly.
 
 Anchors and candidates are packed into blocks, and each block of candidates meets
 each block of anchors: once for the positives and once, with the scores that
-these set, for the negatives.
+these set, for the negatives. A task that sees several blocks of candidates keeps
+only the best of all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,10 @@ GROUP = 8
 BLOCK_ROWS = 4096
 #: Anchors that a task scores at once; its tables have 256 sums for each of them and group.
 TOGETHER = 128
+#: Candidates scored in one step, so that their scores stay in a core's cache.
+STEP = 512
+#: The candidates are dealt into at most so many shares. Each anchor's lists leave a task once a share, however many rows it has.
+SHARES = 32
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
 
 
@@ -56,19 +62,26 @@ def bit_planes(vectors: np.ndarray) -> np.ndarray:
 def exact_scores(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """Inner products (vectors x anchors) from tabled sums and bit planes."""
     total = np.zeros((planes.shape[1], sums.shape[2]), sums.dtype)
-    for weight in range(len(planes) - 1, -1, -1):
-        under = sums[0][planes[weight, :, 0]]
-        for group in range(1, len(sums)):
-            under += sums[group][planes[weight, :, group]]
-        total = total * 2 + under if weight < len(planes) - 1 else -under
+    room = np.empty((min(STEP, len(total)), sums.shape[2]), sums.dtype)
+    for low in range(0, len(total), STEP):
+        mine = total[low:low + STEP]
+        under = room[:len(mine)]
+        for weight in range(len(planes) - 1, -1, -1):
+            for group in range(len(sums)):
+                np.take(sums[group], planes[weight, low:low + STEP, group], axis=0, out=under, mode="clip")
+                mine += under
+            # The highest bit is the sign's and counts below zero.
+            mine *= (-1 if weight == len(planes) - 1 else 1) * (2 if weight else 1)
     return total
 
 
 def whole_numbers(anchors: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both as 64-bit integers if a hundred times any score fits in these, else as Python's."""
+    """Both as integers of 32 or 64 bits if any score fits in these, else as Python's."""
     largest = [float(np.abs(x).max(initial=0)) for x in (anchors, vectors)]
-    if (largest[0] + 1) * (largest[1] + 1) * anchors.shape[1] * 200 < 2.0 ** 62:
-        return anchors.astype(np.int64), vectors.astype(np.int64)
+    bound = (largest[0] + 1) * (largest[1] + 1) * anchors.shape[1] * 2
+    for kind in (np.int32, np.int64):
+        if bound < np.iinfo(kind).max / 2:
+            return anchors.astype(kind), vectors.astype(kind)
     exact = np.vectorize(int, otypes=[object])
     return exact(anchors), exact(vectors)
 
@@ -100,69 +113,109 @@ def unpacked(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(block["ids"], np.int64), np.frombuffer(block["labels"], np.int64), data
 
 
-def first_positives(candidates: dict, anchors: dict, count: int) -> Iterator[tuple]:
-    """``place`` and id of each anchor, id and score of its highest rows of the same label in a block, without its own id."""
-    (ids, labels, data), (anchor_ids, anchor_labels, anchor_data) = unpacked(candidates), unpacked(anchors)
-    for label in np.intersect1d(anchor_labels, labels):
-        mine, asked = np.flatnonzero(labels == label), np.flatnonzero(anchor_labels == label)
+def runs(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` of them, in one row."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+@dataclass
+class Lists:
+    """The lists that a block of anchors asks for: whose each is (ascending), and the range of its scores."""
+
+    place: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+
+def highest_in_range(scores: np.ndarray, barred: np.ndarray, column: np.ndarray, lowest: np.ndarray, highest: np.ndarray,
+                     count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For lists that each take a column of ``scores``: list and row of the ``count`` highest scores in its range that are not ``barred``."""
+    rows, columns = scores.shape
+    if scores.dtype == object or (float(scores.max()) - float(scores.min()) + 3) * rows * columns > 2.0 ** 62:
+        values, scores = np.unique(scores, return_inverse=True)
+        scores = scores.reshape(rows, columns)
+        lowest, highest = np.searchsorted(values, lowest), np.searchsorted(values, highest, side="right") - 1
+    top, bottom = int(scores.max()), int(scores.min())
+    # Sorted numbers lead from high to low scores, then through the rows in their order; barred rows come last.
+    depth = (top - bottom + 2) * rows
+    keys = np.where(barred.T, depth - rows, (top - scores.T.astype(np.int64)) * rows) + np.arange(rows)
+    keys += np.arange(columns)[:, None] * depth
+    keys.sort(axis=1)
+    keys = keys.ravel()
+    begin = np.searchsorted(keys, (top - np.clip(highest, bottom - 1, top).astype(np.int64)) * rows + column * depth)
+    end = np.searchsorted(keys, (top + 1 - np.clip(lowest, bottom, top + 1).astype(np.int64)) * rows + column * depth)
+    size = np.clip(end - begin, 0, count)
+    return np.repeat(np.arange(len(column)), size), keys[runs(begin, size)] % rows
+
+
+def highest_rows(candidates: tuple, anchors: tuple, lists: Lists, count: int, same_label: bool) -> np.ndarray:
+    """List, id and score (three rows) of the highest candidates of each list, of the anchor's label without its own id or of other labels."""
+    (ids, labels, data), (anchor_ids, anchor_labels, anchor_data) = candidates, anchors
+    groups = [(np.arange(len(anchor_labels)), np.arange(len(labels)))]
+    if same_label:
+        groups = [(np.flatnonzero(anchor_labels == x), np.flatnonzero(labels == x)) for x in np.intersect1d(anchor_labels, labels)]
+    found = [np.zeros((3, 0), np.int64)]
+    for asked, mine in groups:
+        wanted, vectors = whole_numbers(anchor_data[asked], data[mine])
+        planes = bit_planes(vectors)
         for at in range(0, len(asked), TOGETHER):
             places = asked[at:at + TOGETHER]
-            wanted, vectors = whole_numbers(anchor_data[places], data[mine])
-            scores = exact_scores(subset_sums(wanted), bit_planes(vectors))
-            for place, score in zip(places, scores.T, strict=True):
-                others = np.flatnonzero(ids[mine] != anchor_ids[place])
-                # Rows are in the order of their ids, so a stable sort gives ties to the smaller one.
-                for row in others[np.argsort(-score[others], kind="stable")[:count]]:
-                    yield int(place), int(anchor_ids[place]), int(ids[mine[row]]), max(LEAST, min(MOST, int(score[row])))
-
-
-def first_negatives(candidates: dict, anchors: dict, count: int, lowest: int, highest: int) -> Iterator[tuple]:
-    """``place`` and number of each positive of a block of anchors, id and score of the highest rows of other labels in its range."""
-    (ids, labels, data), (_, anchor_labels, anchor_data) = unpacked(candidates), unpacked(anchors)
-    bars: dict[int, list] = {}
-    for positive in anchors["positives"]:
-        bars.setdefault(positive["place"], []).append((positive["number"], positive["positive_score"]))
-    for at in range(0, len(anchor_labels), TOGETHER):
-        wanted, vectors = whole_numbers(anchor_data[at:at + TOGETHER], data)
-        scores = exact_scores(subset_sums(wanted), bit_planes(vectors))
-        for place, score in enumerate(scores.T, at):
-            rows = np.flatnonzero(labels != anchor_labels[place])
-            rows = rows[np.argsort(-score[rows], kind="stable")]
-            falling = -100 * score[rows]
-            for number, bar in bars.get(place, ()):
-                begin = np.searchsorted(falling, -highest * bar)
-                end = min(np.searchsorted(falling, -lowest * bar, side="right"), begin + count)
-                for row in rows[begin:end]:
-                    yield place, number, int(ids[row]), max(LEAST, min(MOST, int(score[row])))
+            scores = exact_scores(subset_sums(wanted[at:at + TOGETHER]), planes)
+            barred = ids[mine, None] == anchor_ids[places] if same_label else labels[mine, None] == anchor_labels[places]
+            first = np.searchsorted(lists.place, places)
+            size = np.searchsorted(lists.place, places, side="right") - first
+            own, column = runs(first, size), np.repeat(np.arange(len(places)), size)
+            which, row = highest_in_range(scores, barred, column, lists.lowest[own], lists.highest[own], count)
+            found.append(np.stack([own[which], ids[mine[row]], np.clip(scores[row, column[which]], LEAST, MOST).astype(np.int64)]))
+    return np.concatenate(found, axis=1)
+
+
+def first_of_lists(found: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` highest scores of each list, ties to the smaller id."""
+    which, ids, scores = found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
+    return found[:, np.arange(len(which)) - np.searchsorted(which, which) < count]
 
 
 def meetings(candidates: DataFrame, anchors: DataFrame) -> DataFrame:
     """Every block of candidates with every block of anchors of its width, as structs ``candidates`` and ``anchors``.
 
-    Blocks are few and small next to the work on them, so they are dealt out by number.
+    The candidates are dealt into at most SHARES shares, and the meetings of a share with
+    the same anchors lie in one partition.
     """
     spark = candidates.sparkSession
-    parts = min(4 * candidates.count() + 1, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    names = candidates.groupBy("width").agg(F.collect_list("block").alias("with"))
-    sent = anchors.join(names, "width").select(F.explode("with").alias("block"), F.struct(*anchors.columns).alias("anchors"))
-    dealt = candidates.select("block", F.struct(*candidates.columns).alias("candidates")).repartition(parts, "block")
-    return dealt.join(sent, "block").select("candidates", "anchors")
-
-
-def _each_meeting(met: DataFrame, work, fields: str) -> DataFrame:
-    """Rows that ``work`` makes of each meeting, led by the anchors' block."""
-    names = [f.split()[0] for f in fields.split(", ")]
-
+    shares = max(1, min(SHARES, candidates.count()))
+    parts = max(1, min(4 * shares * anchors.count(), 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    # A block's number is made of its partition and its place there; their sum deals both out evenly.
+    share = (F.shiftright("block", 33) + F.col("block").bitwiseAND(F.lit((1 << 33) - 1))) % shares
+    names = anchors.groupBy("width").agg(F.collect_list("block").alias("with"))
+    dealt = (candidates.join(names, "width").select(F.explode("with").alias("with"), share.alias("share"), F.struct(*candidates.columns).alias("candidates"))
+             .repartition(parts, "with", "share"))
+    sent = anchors.select(F.col("block").alias("with"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"),
+                          F.struct(*anchors.columns).alias("anchors"))
+    return dealt.join(sent.hint("merge"), ["with", "share"]).select("candidates", "anchors")
+
+
+def _best_of_meetings(met: DataFrame, asked: Callable[[dict], Lists], count: int, same_label: bool) -> DataFrame:
+    """The highest rows of every list that ``asked`` makes of a block of anchors, ``count`` for each share.
+
+    Returns ``block``, ``list``, ``anchor_id``, ``id`` and ``score``.
+    """
     def run(batches):
+        known, best = {}, {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                candidates, anchors = (batch.column(c)[row].as_py() for c in ("candidates", "anchors"))
-                found = list(work(candidates, anchors))
-                columns = zip(*found, strict=True) if found else [[]] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array([anchors["block"]] * len(found), pa.int64()), *(pa.array(c, pa.int64()) for c in columns)],
-                                                 ["block", *names])
+            candidates, anchors = batch.column("candidates"), batch.column("anchors")
+            for row, block in enumerate(anchors.field("block").to_pylist()):
+                if block not in known:
+                    own = anchors[row].as_py()
+                    known[block], best[block] = (unpacked(own), asked(own)), np.zeros((3, 0), np.int64)
+                found = highest_rows(unpacked(candidates[row].as_py()), *known[block], count, same_label)
+                best[block] = first_of_lists(np.concatenate([best[block], found], axis=1), count)
+        for block, found in best.items():
+            (ids, *_), lists = known[block]
+            columns = np.full(found.shape[1], block), found[0], ids[lists.place[found[0]]], found[1], found[2]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "list", "anchor_id", "id", "score"])
 
-    return met.mapInArrow(run, f"block long, {fields}")
+    return met.mapInArrow(run, "block long, list long, anchor_id long, id long, score long")
 
 
 def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10,
@@ -191,14 +244,26 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     candidates = blocks(usable, "candidates")
     anchors = blocks(asked.repartition(-(-asked.count() // BLOCK_ROWS) or 1), "anchors")
-    near = _each_meeting(meetings(candidates, anchors), lambda c, a: first_positives(c, a, positives), "place long, anchor_id long, positive_id long, positive_score long")
+
+    def all_scores(block: dict) -> Lists:
+        size = len(block["ids"]) // 8
+        return Lists(np.arange(size), np.full(size, -np.inf, object), np.full(size, np.inf, object))
+
+    def below_positives(block: dict) -> Lists:
+        place, bars = np.array(block["place"]), np.array(block["positive_score"], object)
+        return Lists(place, -(-lowest * bars // 100), highest * bars // 100)
+
+    near = _best_of_meetings(meetings(candidates, anchors), all_scores, positives, True)
     order = Window.partitionBy("block", "place").orderBy(F.desc("positive_score"), "positive_id")
-    chosen = materialize(near.withColumn("number", F.row_number().over(order)).where(F.col("number") <= positives), scratch_dir(spark, "positives"))
-    bars = chosen.groupBy("block").agg(F.collect_list(F.struct("place", "number", "positive_score")).alias("positives"))
-    found = _each_meeting(meetings(candidates, anchors.join(bars, "block")), lambda c, a: first_negatives(c, a, negatives, lowest, highest),
-                          "place long, number long, negative_id long, negative_score long")
-    order = Window.partitionBy("block", "place", "number").orderBy(F.desc("negative_score"), "negative_id")
+    near = near.select("block", F.col("list").alias("place"), "anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
+    chosen = near.withColumn("number", F.row_number().over(order)).where(F.col("number") <= positives)
+    # A block's positives in the order of its anchors. Each asks for a list, which is numbered by its place among them.
+    bars = materialize(chosen.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "number", "positive_id", "positive_score"))).alias("bars")),
+                       scratch_dir(spark, "positives"))
+    asking = anchors.join(bars.select("block", F.col("bars.place").alias("place"), F.col("bars.positive_score").alias("positive_score")), "block")
+    found = _best_of_meetings(meetings(candidates, asking), below_positives, negatives, False)
+    order = Window.partitionBy("block", "list").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
-    return ranked.join(chosen, ["block", "place", "number"]).select(
-        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
-
+    return ranked.join(bars.select("block", F.posexplode("bars").alias("list", "bar")), ["block", "list"]).select(
+        "anchor_id", F.col("bar.positive_id").alias("positive_id"), "rank", F.col("id").alias("negative_id"),
+        F.col("bar.positive_score").alias("positive_score"), F.col("score").alias("negative_score"))

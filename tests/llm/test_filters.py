@@ -95,6 +95,21 @@ def test_hard_negatives_match_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == mined(rows, anchors)
 
 
+def test_hard_negatives_of_many_blocks_leave_tasks_once_a_share(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, i % 2, [float(x) for x in random.normal(0.5, 1, 6)]) for i in range(1200)]
+    vectors = spark.createDataFrame(rows, VECTORS).repartition(3 * hard_negatives.SHARES)
+    whole = vectors.select("vec_id", F.col("label").cast("long").alias("label"), F.transform("embedding", lambda x: F.floor(x * 256).cast("double")).alias("vector"))
+    candidates, anchors = (hard_negatives.packed(x).withColumn("block", F.monotonically_increasing_id()).localCheckpoint()
+                           for x in (whole, whole.where("vec_id = 0").coalesce(1)))
+    everything = hard_negatives.Lists(np.zeros(1, int), np.array([-np.inf], object), np.array([np.inf], object))
+    found = hard_negatives._best_of_meetings(hard_negatives.meetings(candidates, anchors), lambda _: everything, 10, False)
+    assert candidates.count() > 2 * hard_negatives.SHARES
+    assert found.count() <= 10 * hard_negatives.SHARES
+    got = hard_negatives.mine_negatives(vectors, F.col("vec_id") == 0)
+    assert sorted(map(tuple, got.collect())) == mined(rows, {0})
+
+
 def test_hard_negatives_of_no_rows(spark):
     assert hard_negatives.mine_negatives(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
