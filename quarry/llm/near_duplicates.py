@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from quarry.llm.arrays import GOLDEN, mix, portions, shingles, utf8, word_hashes
+from quarry.llm.arrays import ROWS as TEXTS
 from quarry.llm.components import connected_components
 from quarry.llm.filters import likely_members
 from quarry.plans.common import materialize
@@ -199,7 +200,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     """
     spark = docs.sparkSession
     texts = docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-    banded = materialize(texts.select("node", F.length("text").alias("size"), band_keys("text").alias("bands")), scratch_dir(spark, "bands"))
+    banded = materialize(texts.select("node", F.length("text").alias("size"), band_keys("text").alias("bands")), scratch_dir(spark, "bands"), TEXTS)
     pairs = materialize(candidate_pairs(banded), scratch_dir(spark, "pairs"))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     kept = materialize(likely_members(texts, "node", involved).join(involved, "node", "left_semi").dropDuplicates(["node"]), scratch_dir(spark, "texts"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.llm.arrays import portions
+from quarry.llm.arrays import ROWS, portions
 from quarry.llm.bpe import codec, read_vocabulary
 from quarry.plans.common import materialize
 from quarry.session import scratch_dir
@@ -212,7 +212,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
     A null or empty text is its closing id alone. Repeated rows are packed
     again; a null ``doc_id`` stays null. An empty table gives no rows.
     """
-    pieces = materialize(cut_documents(docs, capacity, vocabulary), scratch_dir(docs.sparkSession, "pieces"))
+    pieces = materialize(cut_documents(docs, capacity, vocabulary), scratch_dir(docs.sparkSession, "pieces"), ROWS)
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     table = places(plan_sequences(histogram, capacity))
     keys = (table[:, 0] << 40) + table[:, 1]

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import addresses, components, line_duplicates, near_duplicates, personal_data, vector_search
-from quarry.plans.common import SHUFFLE_CLEANUP_CONF, materialize
+from quarry.plans.common import BATCH_ROWS_CONF, SHUFFLE_CLEANUP_CONF, materialize
 
 DOCS = "doc_id long, text string, n_chars long, node string, removed string"
 
@@ -152,6 +152,17 @@ def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
     assert counts.count() == 7 and spark.conf.get(SHUFFLE_CLEANUP_CONF) == "false"
 
 
+def test_written_steps_hand_python_few_rows_at_a_time(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    before = spark.conf.get(BATCH_ROWS_CONF)
+    found = materialize(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long"), f"{tmp_path}/sizes", 1024)
+    assert sorted(r["n"] for r in found.collect()) == [904, 1024, 1024, 1024, 1024]
+    assert spark.conf.get(BATCH_ROWS_CONF) == before
+
+
 def test_lines_of_different_words_stay(spark):
     """Among so many one-word lines some words would agree in 32 bits of a hash."""
     texts = ["\n".join(f"word{i}" for i in range(at, at + 50_000)) for at in range(0, 250_000, 50_000)]
