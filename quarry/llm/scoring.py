@@ -33,7 +33,10 @@ LEAST_CLASSES = 256
 RARE_PART = 8
 WINDOW = (-2, -1, 1, 2)
 WIDTH = 16
-BLOCK = 4096
+#: So few positions at a time that the scores of all classes stay in the processor's cache.
+BLOCK = 512
+#: Exponentials of higher scores might not fit into 32 bits.
+HIGHEST_SCORE = 40
 
 
 @dataclass
@@ -62,26 +65,44 @@ class WindowNetwork:
         return cls(vectors.reshape(len(WINDOW), classes, WIDTH), output.reshape(WIDTH, classes), bias)
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of all classes; ``around`` is (window, positions)."""
-        hidden = self.vectors[0][around[0]]
+        """Hidden values and scores of all classes, without the bias; ``around`` is (window, positions).
+
+        Hidden values lie between -1 and 1, so the output layer bounds the scores. Only
+        if that bound is too high for their exponentials, each row is shifted to end at 0.
+        """
+        hidden = self.vectors[0].take(around[0], 0)
         for table, column in zip(self.vectors[1:], around[1:], strict=True):
-            hidden += table[column]
+            hidden += table.take(column, 0)
         np.tanh(hidden, out=hidden)
-        scores = hidden @ self.output + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        scores = hidden @ self.output
+        if np.abs(self.output).sum(0).max() > HIGHEST_SCORE:
+            scores -= scores.max(1, keepdims=True)
+        return hidden, scores
+
+    def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log-probability of each position's own class."""
+        _, scores = self.forward(around)
+        own = scores[np.arange(len(target)), target] + self.bias[target]
+        return own - np.log(np.exp(scores, out=scores) @ np.exp(self.bias))
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
-        """One gradient step on a block of masked positions."""
-        hidden, logs = self.forward(around)
-        error = np.exp(logs)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
-        back = (error @ self.output.T) * (1 - hidden ** 2)
-        self.output -= rate * (hidden.T @ error)
-        self.bias -= rate * error.sum(0)
-        cells = (around.astype(np.int64)[:, :, None] * WIDTH + np.arange(WIDTH)) + (np.arange(len(WINDOW)) * len(self.bias) * WIDTH)[:, None, None]
-        change = np.bincount(cells.ravel(), np.broadcast_to(back, cells.shape).ravel(), self.vectors.size)
+        """One gradient step on a block of masked positions.
+
+        The error of a class is its probability, less 1 for the position's own. Factors of
+        whole rows and columns are applied to the small matrices, not to that of all classes.
+        """
+        hidden, scores = self.forward(around)
+        prior = np.exp(self.bias)
+        error = np.exp(scores, out=scores)
+        total = error @ prior
+        error[np.arange(len(target)), target] -= total / prior[target]
+        share = (1 / (total * len(target)))[:, None]
+        back = (error @ (self.output * prior).T) * share * (1 - hidden ** 2)
+        self.output -= rate * (error.T @ (hidden * share)).T * prior
+        self.bias -= rate * (share[:, 0] @ error) * prior
+        rows = around + (np.arange(len(WINDOW)) * len(self.bias))[:, None]
+        cells = (rows * WIDTH)[:, :, None] + np.arange(WIDTH)
+        change = np.bincount(cells.ravel(), np.broadcast_to(back.astype(float), cells.shape).ravel(), self.vectors.size)
         self.vectors -= rate * change.reshape(self.vectors.shape).astype(np.float32)
 
 
@@ -161,8 +182,8 @@ def train_round(classes: DataFrame, network: WindowNetwork, turn: int, rounds: i
         for part in portions(batches):
             row, words, owner = laid_out(part.column(0).to_pylist())
             masked = masked_words(words, owner, turn, rounds)
-            for low in range(0, len(masked), 512):
-                at = masked[low:low + 512]
+            for low in range(0, len(masked), BLOCK):
+                at = masked[low:low + BLOCK]
                 own.learn(np.stack([row[at + step] for step in WINDOW]), row[at], rate)
             seen += len(masked)
         if seen:
@@ -184,8 +205,8 @@ def log_likelihood(network: WindowNetwork, texts: list[bytes]) -> np.ndarray:
     total = np.zeros(len(texts))
     for low in range(0, len(words), BLOCK):
         at = words[low:low + BLOCK]
-        _, logs = network.forward(np.stack([row[at + step] for step in WINDOW]))
-        total += np.bincount(owner[low:low + BLOCK], logs[np.arange(len(at)), row[at]], len(texts))
+        logs = network.log_probabilities(np.stack([row[at + step] for step in WINDOW]), row[at])
+        total += np.bincount(owner[low:low + BLOCK], logs, len(texts))
     return total
 
 

@@ -172,6 +172,28 @@ def test_every_word_is_learned_in_one_round():
         assert sorted(learned) == words.tolist()
 
 
+@pytest.mark.parametrize("strength", [1, 200])
+def test_network_step_follows_the_gradient_of_the_log_probabilities(strength):
+    random, classes = np.random.default_rng(3), 40
+    network = scoring.WindowNetwork.new(random.integers(0, 1000, classes))
+    network.output *= strength  # scores up to hundreds, whose exponentials overflow
+    around, target = random.integers(0, classes, (4, 30)).astype(np.uint16), random.integers(0, classes, 30).astype(np.uint16)
+    vectors, output, bias = (x.astype(float) for x in (network.vectors, network.output, network.bias))
+    hidden = np.tanh(sum(vectors[i][around[i]] for i in range(4)))
+    scores = hidden @ output + bias
+    logs = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+    np.testing.assert_allclose(network.log_probabilities(around, target), logs[np.arange(30), target], rtol=1e-4, atol=1e-4)
+
+    error = (np.exp(logs) - np.eye(classes)[target]) / 30
+    back = (error @ output.T) * (1 - hidden ** 2)
+    for i in range(4):
+        np.subtract.at(vectors[i], around[i], 0.5 * back)
+    network.learn(around, target, 0.5)
+    np.testing.assert_allclose(network.output, output - 0.5 * hidden.T @ error, rtol=1e-4, atol=1e-4)
+    np.testing.assert_allclose(network.bias, bias - 0.5 * error.sum(0), rtol=1e-4, atol=1e-4)
+    np.testing.assert_allclose(network.vectors, vectors, rtol=1e-3, atol=1e-3)
+
+
 def test_classes_grow_with_the_vocabulary():
     assert scoring.class_count(10) < scoring.class_count(10**6) < scoring.class_count(10**8)
 
