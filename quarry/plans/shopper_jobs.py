buyer_behaviour_features: count distinct days and sellers in one aggregation

Symptom: the query moved 246 MB between tasks for a 0.09 GB input, nearly three times what it read.
Evidence: the log was grouped by shopper, day and seller, which hardly shortens it, shuffled, and then shuffled again by shopper and seller with a set of days in every row.
Fix: one aggregation per shopper counts different days and different sellers, so only short rows per shopper and day and per shopper and seller are shuffled, already combined in each task.
Effect: at 1 GB of input CPU 633 -> 323 s, shuffle 2.26 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 2653 -> 1352 s, shuffle 16.19 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 630 -> 337 s, shuffle 2.26 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -135,13 +135,13 @@ def seller_repeat_buyer_report(spark: SparkSession, tables: str) -> DataFrame:
 def behaviour_features(log: DataFrame) -> DataFrame:
     """Per shopper: actions of each kind, event days and sellers.
 
-    Rows are first added up per shopper, day and seller, which leaves little of a busy shopper.
+    Spark counts different values from one row per shopper and day and one per shopper and seller,
+    which leaves little of a busy shopper.
     """
     kinds = {"n_clicks": ACTION_CLICK, "n_carts": ACTION_CART, "n_purchases": ACTION_PURCHASE, "n_favourites": ACTION_FAVOURITE}
-    visits = log.groupBy("user_id", "month", "day", "seller_id").agg(*(F.count_if(F.col("action") == code).alias(name) for name, code in kinds.items()))
-    # A year has few days, so a set of them stays small.
-    return visits.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in kinds), F.size(F.collect_set(F.struct("month", "day"))).cast("long").alias("n_days"),
-                                         F.count_distinct("seller_id").alias("n_sellers"))
+    # As a pair, a day counts even if its month or day is null.
+    return log.groupBy("user_id").agg(*(F.count_if(F.col("action") == code).alias(name) for name, code in kinds.items()),
+                                      F.count_distinct(F.struct("month", "day")).alias("n_days"), F.count_distinct("seller_id").alias("n_sellers"))
 
 
 def buyer_behaviour_features(spark: SparkSession, tables: str) -> DataFrame:

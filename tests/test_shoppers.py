@@ -44,3 +44,16 @@ def test_a_basket_of_two_thousand_items(spark):
 def test_no_such_day_in_a_common_year(spark):
     rows = spark.createDataFrame([("1", "1"), ("2", "29"), ("12", "31"), ("13", "1"), ("0", "4"), ("x", "4"), ("11", None), ("3", "0")], "month string, day string")
     assert [r[0] for r in rows.select(SJ.day_of_year()).collect()] == [1, None, 365, None, None, None, None, None]
+
+
+def test_features_of_odd_log_rows(spark):
+    rows = [("u", "1", "2", "s", "0"), ("u", "1", "2", "s", "0"), ("u", "1", None, None, "2"), ("u", None, None, "t", None),
+            ("u", "01", "2", "s", "3"), ("v", None, None, None, "9"), (None, "1", "2", "s", "1")]
+    made = SJ.behaviour_features(spark.createDataFrame(rows, "user_id string, month string, day string, seller_id string, action string"))
+    assert {r[0]: tuple(r[1:]) for r in made.collect()} == {"u": (2, 0, 1, 1, 4, 2), "v": (0, 0, 0, 0, 1, 0), None: (0, 1, 0, 0, 1, 1)}
+    assert made.where("false").count() == 0
+
+
+def test_features_need_two_shuffles(spark, tiny_tables):
+    plan = SJ.behaviour_features(SJ._log(spark, tiny_tables))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
