matrix_product_dense: make the zero cells where the products arrive

Symptom: the query moved 238 MB between tasks for matrices of 5 MB.
Evidence: every cell of the output grid was shuffled once as a zero and once as a product, 9.0 million rows and 92 MB for 4.5 million cells.
Fix: products are dealt out by output row and block of columns, and the zeros of such a piece are made in the task that gets it. The sum then needs no shuffle of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 659 s, shuffle 2.56 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.50 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 2954 -> 2238 s, shuffle 15.39 -> 6.33 GB, spill 3.67 -> 1.50 GB, read 3.76 -> 2.74 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1409 -> 1577 MB; with hot keys, at 1 GB of input CPU 659 -> 586 s, shuffle 2.56 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -194,27 +194,34 @@ def multiply(m: DataFrame, n: DataFrame, group: Sequence[str] = (), shape: DataF
     keys = [*group, "i", "k"]
     if shape is None or dense is False:
         return exact_sum(products, keys, F.col("p"), ("high", "low")).where("v <> 0")
-    # Every cell of the grid enters the same aggregation as a zero term, so
-    # the dense result needs no join against the sparse one.
-    terms = products.unionByName(_grid(shape, list(group)), allowMissingColumns=True)
-    return exact_sum(terms, keys, F.col("p"), ("high", "low"))
+    # Every cell of the grid enters the same aggregation as a zero term, so the dense result needs no join
+    # against the sparse one. Zeros are made in the task that gets the products of their place, and don't travel.
+    place, tasks = [*group, "i", "_columns"], _grid_tasks(shape)
+    dealt = products.withColumn("_columns", F.floor((F.col("k") - 1) / SIDE)).repartition(tasks, *place)
+    terms = dealt.unionByName(_grid(shape, list(group), tasks), allowMissingColumns=True)
+    return exact_sum(terms, [*place, "k"], F.col("p"), ("high", "low")).select(*keys, "v")
 
 
-def _grid(shapes: DataFrame, g: list[str]) -> DataFrame:
-    """Zero terms for every cell ``(i, k)`` of each product's shape.
+def _grid_tasks(shapes: DataFrame) -> int:
+    """Number of tasks for all cells of the products' shapes."""
+    size = shapes.agg(F.sum(F.col("n_rows").cast("double") * F.col("n_cols"))).first()[0] or 0
+    return _tasks(shapes.sparkSession, size)
+
+
+def _grid(shapes: DataFrame, g: list[str], tasks: int | None = None) -> DataFrame:
+    """Zero terms for every cell ``(i, k)`` of each product's shape, and the block ``_columns`` that ``k`` lies in.
 
-    Rows of the grid are spread over tasks before columns are generated, so
-    no single task produces a whole large grid.
+    Rows of the grid, cut at the blocks, are spread over tasks before their cells are
+    generated, so no single task produces a whole large grid or a very long row.
     """
-    rows = shapes.select(*g, F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("i"), "n_cols")
-    size = shapes.agg(F.sum(F.col("n_rows").cast("double") * F.col("n_cols"))).first()[0] or 0
-    # With a given number, adaptive execution does not put the short rows together before they grow.
-    spread = rows.repartition(_tasks(shapes.sparkSession, size), *[F.col(c) for c in g], F.col("i"))
-    cells = spread.select(*g, "i", F.explode(F.sequence(F.lit(1), F.col("n_cols"))).alias("k"))
-    return cells.select(
-        *g, F.col("i").cast("int").alias("i"), F.col("k").cast("int").alias("k"),
-        F.lit(0).cast("bigint").alias("p"),
-    )
+    rows = shapes.where("n_cols is not null").select(*g, F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("i"), "n_cols")
+    last = F.floor(F.greatest(F.col("n_cols") - 1, F.lit(0)) / SIDE)
+    pieces = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_columns"))
+    # With a given number, adaptive execution does not put the short pieces together before they grow.
+    spread = pieces.repartition(tasks or _grid_tasks(shapes), *g, "i", "_columns")
+    start = F.col("_columns") * SIDE
+    cells = F.sequence((start + 1).cast("int"), F.least(start + SIDE, "n_cols").cast("int"))
+    return spread.select(*g, "i", "_columns", F.explode(cells).alias("k"), F.lit(0).cast("bigint").alias("p"))
 
 
 def cells_of(cells: DataFrame, names: DataFrame) -> DataFrame:

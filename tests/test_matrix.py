@@ -78,6 +78,22 @@ def test_a_large_grid_is_made_by_many_tasks(spark, monkeypatch):
     assert sum(sizes) == 3600 and len(sizes) > 8
 
 
+def test_zeros_of_the_grid_are_not_shuffled(spark):
+    plan = _dense(spark, [[1, 2]], [[3], [4]], (1, 1))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Union")]
+
+
+def test_dense_rows_longer_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(mx, "SIDE", 3)
+    got = rows_of(_dense(spark, [[2], [0]], [[0, 1, 0, 0, 0, 0, 5, 0]], (2, 8)))
+    assert got == [(i, k, {(1, 2): 2, (1, 7): 10}.get((i, k), 0)) for i in (1, 2) for k in range(1, 9)]
+
+
+def test_a_grid_of_unknown_width_has_no_cells(spark):
+    shapes = spark.createDataFrame([("a", 2, None), ("b", 1, 2)], "tag string, n_rows int, n_cols int")
+    assert rows_of(mx._grid(shapes, ["tag"]).select("tag", "i", "k", "p")) == [("b", 1, 1, 0), ("b", 1, 2, 0)]
+
+
 def test_long_strips_of_blocks_are_cut_and_copied(spark, monkeypatch):
     monkeypatch.setattr(mx, "SIDE", 3)
     monkeypatch.setattr(mx, "STRIP", 2)
