matrix_product_sparse: shuffle each copy of a block once, as plain lists

Symptom: the query moved 201 MB between tasks for matrices of 5 MB.
Evidence: the copies of the blocks, 59 MB, were shuffled twice. They were dealt out by a constant column too, which the join has not among its keys, so Spark dealt them out again for the join. A cell took 15 bytes in a copy.
Fix: blocks are dealt out by the keys of the join only, and hold their cells as sorted lists of rows, columns and values instead of a list of records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 614 s, shuffle 2.10 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 2297 -> 1961 s, shuffle 12.59 -> 6.88 GB, spill 1.17 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 1107 -> 638 MB; with hot keys, at 1 GB of input CPU 566 -> 638 s, shuffle 2.10 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -141,10 +141,15 @@ def _places(outer: str, inner: str) -> list[Column]:
 
 
 def _blocks(cells: DataFrame, g: list[str], outer: str, inner: str) -> DataFrame:
-    """Cells packed by ``_inner`` range and ``_block`` of the ``outer`` index."""
+    """Cells packed by ``_inner`` range and ``_block`` of the ``outer`` index.
+
+    ``_cells`` holds a list each of ``i``, ``j`` and ``v``. Lists of plain numbers in order take little room
+    in the copies that are made of a block.
+    """
     combined = combine_repeats(cells.select(*g, "i", "j", "v"), [*g, "i", "j"])
     return (combined.select(*g, *_places(outer, inner), F.struct("i", "j", "v").alias("_cell"))
-            .groupBy(*g, "_inner", "_block").agg(F.collect_list("_cell").alias("_cells")))
+            .groupBy(*g, "_inner", "_block").agg(F.sort_array(F.collect_list("_cell")).alias("_cells"))
+            .select(*g, "_inner", "_block", F.struct("_cells.i", "_cells.j", "_cells.v").alias("_cells")))
 
 
 def _tasks(spark: SparkSession, cells: int) -> int:
@@ -175,7 +180,8 @@ def multiply(m: DataFrame, n: DataFrame, group: Sequence[str] = (), shape: DataF
         *g, "_inner", F.col("_block").alias("_rows"), F.explode("_others").alias("_columns"), F.col("_cells").alias("_left"))
     right = _blocks(n, g, "j", "i").join(rows, g).select(
         *g, "_inner", F.explode("_others").alias("_rows"), F.col("_block").alias("_columns"), F.col("_cells").alias("_right"))
-    meet = [*g, "_inner", "_rows", "_columns"]
+    # The constant is left out: the join has no such key, and would have the blocks dealt out a second time.
+    meet = [*group, "_inner", "_rows", "_columns"]
     # The work lies in the blocks, which are few: they are dealt out by key and not by size.
     expected = m.select(*g, *_places("i", "j")).distinct().join(columns, g).agg(F.sum(F.size("_others"))).first()[0] or 0
     parts = _tasks(spark, expected * SIDE * SIDE)
@@ -184,7 +190,7 @@ def multiply(m: DataFrame, n: DataFrame, group: Sequence[str] = (), shape: DataF
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                sides = [[x.to_numpy() for x in batch.column(c)[row].values.flatten()] for c in ("_left", "_right")]
+                sides = [[x.values.to_numpy() for x in batch.column(c)[row].values()] for c in ("_left", "_right")]
                 found = block_product(*sides)
                 size = len(found["i"])
                 yield pa.RecordBatch.from_pydict({**{c: pa.repeat(batch.column(c)[row], size) for c in group}, **found})

@@ -78,6 +78,12 @@ def test_a_large_grid_is_made_by_many_tasks(spark, monkeypatch):
     assert sum(sizes) == 3600 and len(sizes) > 8
 
 
+def test_copies_of_blocks_are_shuffled_once(spark):
+    plan = mx.multiply(_cells(spark, [[1, 2]]), _cells(spark, [[3], [4]]))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan[plan.index("SortMergeJoin"):].splitlines() if "Exchange hashpartitioning" in line]
+    assert "REPARTITION_BY_NUM" in shuffles[0] and sum("REPARTITION_BY_NUM" in line for line in shuffles) == 2
+
+
 def test_zeros_of_the_grid_are_not_shuffled(spark):
     plan = _dense(spark, [[1, 2]], [[3], [4]], (1, 1))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Union")]
